@@ -6,14 +6,10 @@ The folder holding sf0.001, sf0.01 and sf0.1 comes from TEST_DATA_DIR.
 from __future__ import annotations
 
 import os
-import sys
-from pathlib import Path
 
 import pytest
 
-sys.path.insert(0, str(Path(__file__).resolve().parents[1]))
-
-from vecatlas.session import get_spark  # noqa: E402
+from vecatlas.session import get_spark
 
 
 def data_root() -> str:

@@ -29,9 +29,9 @@ def _norm(v, places=6):
     if isinstance(v, float):
         if math.isnan(v):
             return "NaN"
-        return round(v, places) + 0.0
+        return float(f"{round(v, places):.11g}") + 0.0
     if isinstance(v, decimal.Decimal):
-        return round(float(v), places)
+        return float(f"{round(float(v), places):.11g}")
     if isinstance(v, dt.datetime):
         if v.tzinfo is not None:
             v = v.astimezone(dt.timezone.utc).replace(tzinfo=None)

@@ -1,0 +1,143 @@
+"""Nearest points in the plane, within tiles, by a widening grid join.
+
+A tile can hold every point of the map, so grouping a tile into one task (to
+build a KD-tree, say) would not scale. Instead each probe is joined to the
+points of the 3 x 3 grid buckets around it. Any point within one bucket width
+of the probe lies in those buckets, so an answer whose distance is at most the
+width is exact. Probes without such an answer try again with the width
+doubled; only they take part in the next round.
+
+Points at the same position are merged first and carry a multiplicity, so a
+pile of coincident points costs one candidate, not a quadratic number of
+pairs.
+"""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Starting width is a quarter of the width at which a uniformly spread tile
+# would put about 2k points in a bucket; dense spots resolve in early rounds.
+_START_FRACTION = 0.25
+_MIN_WIDTH = 1e-6
+_MAX_WIDTH = 512.0
+
+
+
+def _neighbours():
+    """The nine bucket offsets of a 3 x 3 neighbourhood."""
+    return F.array(*[F.struct(F.lit(dx).alias("dx"), F.lit(dy).alias("dy"))
+                     for dx in (-1, 0, 1) for dy in (-1, 0, 1)])
+
+
+def _tile_stats(cands: DataFrame, tile: list[str], k: int) -> DataFrame:
+    stats = cands.groupBy(*tile).agg(
+        F.sum("m").alias("_n"), F.min("x").alias("_x0"), F.max("x").alias("_x1"),
+        F.min("y").alias("_y0"), F.max("y").alias("_y1"))
+    dx, dy = F.col("_x1") - F.col("_x0"), F.col("_y1") - F.col("_y0")
+    area_width = F.sqrt(F.lit(2.0 * k) * dx * dy / F.col("_n"))
+    line_width = F.greatest(dx, dy) * F.lit(2.0 * k) / F.col("_n")
+    w0 = F.greatest(F.greatest(area_width, line_width) * F.lit(_START_FRACTION),
+                    F.lit(_MIN_WIDTH))
+    return stats.select(*tile, "_x0", "_x1", "_y0", "_y1", w0.alias("_w0"))
+
+
+def _bucket(col: str, origin: str, width):
+    return F.floor((F.col(col).cast("double") - F.col(origin)) / width).cast("long")
+
+
+def _kth(nbrs: str, k: int):
+    """Distance at which the cumulative multiplicity of sorted nbrs reaches k."""
+    start = F.struct(F.lit(0).cast("long").alias("n"), F.lit(None).cast("double").alias("r"))
+    return F.aggregate(
+        nbrs, start,
+        lambda acc, e: F.struct(
+            (acc["n"] + e["m"]).alias("n"),
+            F.when(acc["r"].isNull() & (acc["n"] + e["m"] >= k), e["d"])
+            .otherwise(acc["r"]).alias("r")))["r"]
+
+
+def grid_neighbours(probes: DataFrame, cands: DataFrame, k: int, tile: list[str]) -> DataFrame:
+    """The nearest candidates of every probe, exact up to the k-th by multiplicity.
+
+    ``probes``: ``pid, <tile>, px, py``. ``cands``: ``<tile>, x, y, m, cid``
+    (m = multiplicity of the position, cid = its id). Returns ``pid, nbrs``:
+    the candidates of the resolving round as an array of ``struct(d, cid, m)``
+    sorted by distance, then id. It holds every candidate nearer than the k-th
+    (by multiplicity), or the whole tile when the tile holds fewer. Probes of
+    tiles without candidates are dropped.
+    """
+    cands = cands.select(*tile, F.col("x").cast("double").alias("x"),
+                         F.col("y").cast("double").alias("y"), "m", "cid")
+    stats = _tile_stats(cands, tile, k).checkpoint(eager=True)
+    pending = (probes.select("pid", *tile, F.col("px").cast("double").alias("px"),
+                             F.col("py").cast("double").alias("py"))
+               .join(stats, tile, "inner"))
+    placed = cands.join(stats, tile, "inner")
+    done = []
+    scale = 1.0
+    while True:
+        width = F.col("_w0") * F.lit(scale)
+        bx, by = _bucket("px", "_x0", width), _bucket("py", "_y0", width)
+        # The 3 x 3 buckets cover the whole tile: whatever is found is final.
+        covered = ((bx - 1) * width <= 0) & ((bx + 2) * width > F.col("_x1") - F.col("_x0")) \
+            & ((by - 1) * width <= 0) & ((by + 2) * width > F.col("_y1") - F.col("_y0"))
+        p = (pending.select("pid", *tile, "px", "py", width.alias("_w"), covered.alias("_all"),
+                            bx.alias("_pbx"), by.alias("_pby"))
+             .withColumn("_nb", F.explode(_neighbours()))
+             .select("pid", *tile, "px", "py", "_w", "_all",
+                     (F.col("_pbx") + F.col("_nb.dx")).alias("_bx"),
+                     (F.col("_pby") + F.col("_nb.dy")).alias("_by")))
+        c = placed.select(*tile, "x", "y", "m", "cid",
+                          _bucket("x", "_x0", width).alias("_bx"),
+                          _bucket("y", "_y0", width).alias("_by"))
+        pairs = p.join(c, [*tile, "_bx", "_by"], "inner").select(
+            "pid", "_w", "_all", F.sqrt((F.col("px") - F.col("x")) ** 2
+                                        + (F.col("py") - F.col("y")) ** 2).alias("d"), "cid", "m")
+        found = pairs.groupBy("pid").agg(
+            F.first("_w").alias("_w"), F.first("_all").alias("_all"),
+            F.sort_array(F.collect_list(F.struct("d", "cid", "m"))).alias("nbrs"))
+        r = _kth("nbrs", k)
+        found = (found.withColumn("_ok", (r.isNotNull() & (r <= F.col("_w"))) | F.col("_all"))
+                 .where("_ok").select("pid", "nbrs").checkpoint(eager=True))
+        done.append(found)
+        pending = pending.join(found.select("pid"), "pid", "left_anti").checkpoint(eager=True)
+        if pending.isEmpty():
+            break
+        scale *= 2.0
+    out = done[0]
+    for d in done[1:]:
+        out = out.unionByName(d)
+    return out
+
+
+def kth_distance(points: DataFrame, k: int, tile: list[str], key: str = "ix") -> DataFrame:
+    """Distance from each point to its k-th nearest point of the same tile.
+
+    The point itself counts (at distance 0), and so do coincident points.
+    Returns ``key, r``; r is null when the tile holds fewer than k points.
+    """
+    positions = (points.groupBy(*tile, "x", "y")
+                 .agg(F.count(F.lit(1)).alias("m"), F.min(key).alias("cid")))
+    probes = positions.select(F.col("cid").alias("pid"), *tile,
+                              F.col("x").alias("px"), F.col("y").alias("py"))
+    nb = grid_neighbours(probes, positions, k, tile)
+    kth = _kth("nbrs", k)
+    r = nb.select(F.col("pid").alias("cid"), kth.alias("r"))
+    with_cid = positions.join(r, "cid", "left").select(*tile, "x", "y", "r")
+    return points.join(with_cid, [*tile, "x", "y"], "inner").select(key, "r")
+
+
+def nearest_point(probes: DataFrame, points: DataFrame, tile: list[str],
+                  key: str = "ix") -> DataFrame:
+    """For each probe ``pid, <tile>, px, py``: the nearest point of its tile.
+
+    Ties go to the smaller key; coincident points are separate candidates (the
+    smaller key wins). Returns ``pid, key, dist``.
+    """
+    positions = (points.groupBy(*tile, "x", "y")
+                 .agg(F.lit(1).cast("long").alias("m"), F.min(key).alias("cid")))
+    nb = grid_neighbours(probes, positions, 1, tile)
+    first = F.element_at("nbrs", 1)
+    return nb.select("pid", first["cid"].alias(key), first["d"].alias("dist"))
