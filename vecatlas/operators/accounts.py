@@ -36,16 +36,19 @@ BILLING_FIRST, BUILD_SECOND = 0, 1
 
 
 def classify_plan_events(events: DataFrame, free_price: str = FREE_PRICE,
-                         pro_price: str = PRO_PRICE, kind: str | None = UPDATE_KIND) -> DataFrame:
+                         pro_price: str = PRO_PRICE, kind: str | None = UPDATE_KIND,
+                         dedupe: bool = True) -> DataFrame:
     """One row per distinct subscription update event with its derived fields.
 
     Returns ``event_id, ts, customer, error, tier, period_end, renewal, switch``.
     ``error`` is ``'malformed'`` when the object, customer, items or first item
-    is missing; the derived fields are then null.
+    is missing; the derived fields are then null. ``dedupe=False`` keeps
+    redelivered copies (for consumers whose result a copy cannot change).
     """
     if kind is not None:
         events = events.where(F.col("kind") == kind)
-    events = events.dropDuplicates(["event_id"])
+    if dedupe:
+        events = events.dropDuplicates(["event_id"])
     obj = F.col("data.object")
     items = obj["items"]["data"]
     first = F.get(items, 0)

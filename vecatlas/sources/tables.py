@@ -55,6 +55,15 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return reader.parquet(table_path(folder, name))
 
 
+def stream_path(folder: str, name: str) -> str:
+    """A file-stream source path for table ``name`` of ``folder``.
+
+    A table may be one ``name.parquet`` file or a folder of that name; a file
+    stream needs a folder or a glob, so the name is given as a glob.
+    """
+    return f"{folder.rstrip('/')}/{name}.parque[t]"
+
+
 def stream_table(spark: SparkSession, folder: str, name: str,
                  max_files_per_trigger: int | None = None) -> DataFrame:
     """Read a folder of Parquet files of one table as a stream (schema declared)."""
