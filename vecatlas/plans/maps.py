@@ -17,6 +17,8 @@ from pyspark.sql import functions as F
 from ..operators import layout as L
 from ..operators import pyramid as Y
 from ..operators import stats as ST
+from ..operators import umap as U
+from ..sources import ingest as I
 from ..sources import tiles as TS
 
 STATUS_SCHEMA = ("projection_id string, status string, number_points bigint, "
@@ -46,7 +48,8 @@ def _status(spark: SparkSession, path: str, projection_id: str, status: str,
     spark.createDataFrame(row, STATUS_SCHEMA).coalesce(1).write.mode("append").json(path)
 
 
-def publish_map(points: DataFrame, root: str, projection_id: str) -> dict:
+def publish_map(points: DataFrame, root: str, projection_id: str,
+                record_start: bool = True) -> dict:
     """Store tiles, deciles and manifest under ``root``; record the status.
 
     Returns ``{"status", "number_points", "points", "manifest"}``; on error
@@ -56,7 +59,8 @@ def publish_map(points: DataFrame, root: str, projection_id: str) -> dict:
     root = root.rstrip("/")
     paths = {"points": f"{root}/points", "manifest": f"{root}/manifest",
              "status": f"{root}/status"}
-    _status(spark, paths["status"], projection_id, "creating", 0, None)
+    if record_start:
+        _status(spark, paths["status"], projection_id, "creating", 0, None)
     try:
         TS.write_tiles(points, paths["points"])
         stored = spark.read.parquet(paths["points"])
@@ -75,3 +79,30 @@ def publish_map(points: DataFrame, root: str, projection_id: str) -> dict:
 def read_status(spark: SparkSession, root: str) -> DataFrame:
     """The status log of a published map, latest last."""
     return spark.read.schema(STATUS_SCHEMA).json(f"{root.rstrip('/')}/status").orderBy("logged_at")
+
+
+def build_map(items: DataFrame, root: str, projection_id: str, key: str = "item_id",
+              vec: str = "embedding", cap: int = Y.DEFAULT_CAP, shards: int = 8,
+              seed: int = 42) -> dict:
+    """Turn a vector table into a published map under ``root``.
+
+    Validates the source (a failing check fails the build), snapshots it in
+    key-hash shards, lays the vectors out in 2-D by their neighbour graph,
+    tiles the layout with the attributes, and publishes tiles, deciles and
+    manifest. The status log under ``root/status`` goes from ``creating`` to
+    ``live``, or to ``failed`` with the error, which is then raised.
+    """
+    spark = items.sparkSession
+    root = root.rstrip("/")
+    status = f"{root}/status"
+    _status(spark, status, projection_id, "creating", 0, None)
+    try:
+        report = I.require_valid(I.validate_source(items, key))
+        I.snapshot_table(items, key, f"{root}/snapshot", shards)
+        source = I.read_snapshot(spark, f"{root}/snapshot", items.schema).drop("shard")
+        layout = U.vector_layout(source, key, vec, report["dimension"], seed).checkpoint(eager=True)
+        points = map_points(source, layout, key, vec, cap, seed, report["dimension"])
+    except Exception as exc:
+        _status(spark, status, projection_id, "failed", 0, str(exc)[:1000])
+        raise
+    return publish_map(points, root, projection_id, record_start=False)
