@@ -14,7 +14,7 @@ pairs.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 # Starting width is a quarter of the width at which a uniformly spread tile
@@ -22,6 +22,8 @@ from pyspark.sql import functions as F
 _START_FRACTION = 0.25
 _MIN_WIDTH = 1e-6
 _MAX_WIDTH = 512.0
+# Width growth between rounds: fewer rounds for probes in empty space.
+_GROWTH = 2.0
 
 
 
@@ -64,9 +66,9 @@ def grid_neighbours(probes: DataFrame, cands: DataFrame, k: int, tile: list[str]
     ``probes``: ``pid, <tile>, px, py``. ``cands``: ``<tile>, x, y, m, cid``
     (m = multiplicity of the position, cid = its id). Returns ``pid, nbrs``:
     the candidates of the resolving round as an array of ``struct(d, cid, m)``
-    sorted by distance, then id. It holds every candidate nearer than the k-th
-    (by multiplicity), or the whole tile when the tile holds fewer. Probes of
-    tiles without candidates are dropped.
+    sorted by distance, then id: the k nearest candidates, which reach the
+    k-th by multiplicity (or the whole tile when the tile holds fewer). Probes
+    of tiles without candidates are dropped.
     """
     cands = cands.select(*tile, F.col("x").cast("double").alias("x"),
                          F.col("y").cast("double").alias("y"), "m", "cid")
@@ -95,7 +97,12 @@ def grid_neighbours(probes: DataFrame, cands: DataFrame, k: int, tile: list[str]
         pairs = p.join(c, [*tile, "_bx", "_by"], "inner").select(
             "pid", "_w", "_all", F.sqrt((F.col("px") - F.col("x")) ** 2
                                         + (F.col("py") - F.col("y")) ** 2).alias("d"), "cid", "m")
-        found = pairs.groupBy("pid").agg(
+        # Only the k nearest candidates of a probe can hold its k-th (every
+        # candidate has multiplicity >= 1); the window limit is applied before
+        # the shuffle, so a probe inside a dense cluster ships k rows, not all.
+        nearest = Window.partitionBy("pid").orderBy("d", "cid")
+        top = pairs.withColumn("_rn", F.row_number().over(nearest)).where(F.col("_rn") <= k)
+        found = top.groupBy("pid").agg(
             F.first("_w").alias("_w"), F.first("_all").alias("_all"),
             F.sort_array(F.collect_list(F.struct("d", "cid", "m"))).alias("nbrs"))
         r = _kth("nbrs", k)
@@ -105,7 +112,7 @@ def grid_neighbours(probes: DataFrame, cands: DataFrame, k: int, tile: list[str]
         pending = pending.join(found.select("pid"), "pid", "left_anti").checkpoint(eager=True)
         if pending.isEmpty():
             break
-        scale *= 2.0
+        scale *= _GROWTH
     out = done[0]
     for d in done[1:]:
         out = out.unionByName(d)
