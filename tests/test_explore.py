@@ -115,3 +115,15 @@ def test_show_query_on_map(spark, sf001):
     sel = [r for r in rows if r["selected"]]
     assert sel and all(r["colour_kind"] == "category" and r["slot"] is not None for r in sel)
     assert all(r["colour_kind"] == "faded" for r in rows if not r["selected"])
+
+
+def test_read_tiles_by_table_equals_by_list(spark, sf001):
+    path = work_path(spark, "tiles-by-table")
+    TS.write_tiles(E.the_map(spark, sf001), path)
+    wanted = [(0, 0, 0), (1, 0, 1), (3, 7, 7)]
+    by_list = TS.read_tiles(spark, path, tiles=wanted)
+    by_table = TS.read_tiles(spark, path, tiles=spark.createDataFrame(wanted, "z int, tx int, ty int"))
+    assert sorted(by_list.collect()) == sorted(by_table.collect())
+    by_level = TS.read_tiles(spark, path, levels=[0])
+    assert "PartitionFilters: [isnotnull(z" in by_level._jdf.queryExecution().executedPlan().toString() \
+        or by_level.where("z <> 0").count() == 0

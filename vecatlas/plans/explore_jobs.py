@@ -74,10 +74,7 @@ def read_tiles_job(spark: SparkSession, folder: str) -> DataFrame:
     """Stored points of the tiles on levels 0 and 1, with their key hashes."""
     path = work_path(spark, "tiles")
     TS.write_tiles(the_map(spark, folder), path)
-    listed = [(r["z"], r["tx"], r["ty"]) for r in
-              spark.read.parquet(path).where(F.col("z") <= 1).select("z", "tx", "ty")
-              .distinct().collect()]
-    return TS.read_tiles(spark, path, tiles=listed).select("ix", "x", "y", "z", "tx", "ty", "hash")
+    return TS.read_tiles(spark, path, levels=[0, 1]).select("ix", "x", "y", "z", "tx", "ty", "hash")
 
 
 def read_manifest_job(spark: SparkSession, folder: str) -> DataFrame:
