@@ -123,7 +123,8 @@ def test_read_tiles_by_table_equals_by_list(spark, sf001):
     wanted = [(0, 0, 0), (1, 0, 1), (3, 7, 7)]
     by_list = TS.read_tiles(spark, path, tiles=wanted)
     by_table = TS.read_tiles(spark, path, tiles=spark.createDataFrame(wanted, "z int, tx int, ty int"))
-    assert sorted(by_list.collect()) == sorted(by_table.collect())
+    assert by_list.count() > 0
+    assert by_list.exceptAll(by_table).count() == 0 and by_table.exceptAll(by_list).count() == 0
     by_level = TS.read_tiles(spark, path, levels=[0])
     assert "PartitionFilters: [isnotnull(z" in by_level._jdf.queryExecution().executedPlan().toString() \
         or by_level.where("z <> 0").count() == 0
