@@ -16,7 +16,7 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.hashing import uniform
@@ -50,14 +50,46 @@ def local_density(points: DataFrame, k: int = DENSITY_K, tile=TILE) -> DataFrame
     return r.withColumn("density", F.lit(1.0) / (F.lit(math.pi) * F.col("r") ** 2 + F.lit(1e-12)))
 
 
-def _top_per_tile(df: DataFrame, order_col, m: int, tile, rank: str | None = None) -> DataFrame:
+def _expected_margin(m) -> Column:
+    """Rows to keep beyond m so that a random cut rarely keeps fewer than m (6 sigma)."""
+    m = m if isinstance(m, Column) else F.lit(m)
+    return m + F.lit(6.0) * F.sqrt(m) + F.lit(64.0)
+
+
+def _top_per_tile(df: DataFrame, order_col, m, tile, rank: str | None = None,
+                  cut: Column | None = None) -> DataFrame:
     """The m rows with the smallest ``order_col`` per tile (ties by ix).
 
-    The literal limit lets Spark cut each tile to m rows per partition before
-    the shuffle, so a tile holding most points never lands on one task whole.
+    ``m`` is a number or a column (per-tile need). The literal-limit window lets
+    Spark cut each tile to m rows per partition before the shuffle. With
+    ``cut``, a condition that keeps a random subset expected to exceed m rows
+    per tile, the window sees only that subset, so the one task that ranks a
+    large tile gets about m rows rather than m per input partition. Tiles where
+    the cut kept fewer than ``min(m, tile rows)`` are ranked again in full, so
+    the result is the same as without the cut.
     """
     w = Window.partitionBy(*tile).orderBy(order_col, "ix")
-    out = df.withColumn("_rn", F.row_number().over(w)).where(F.col("_rn") <= m)
+    limit = m if isinstance(m, Column) else F.lit(m)
+
+    def top(frame: DataFrame) -> DataFrame:
+        ranked = frame.withColumn("_rn", F.row_number().over(w))
+        if isinstance(m, int):
+            return ranked.where(F.col("_rn") <= m)
+        return ranked.where(F.col("_rn") <= limit)
+
+    if cut is None:
+        out = top(df)
+    else:
+        df = df.checkpoint(eager=True)
+        first = top(df.where(cut)).checkpoint(eager=True)
+        sizes = df.groupBy(*tile).agg(F.count(F.lit(1)).alias("_rows"),
+                                      F.first(limit).alias("_want"))
+        got = first.groupBy(*tile).agg(F.count(F.lit(1)).alias("_got"))
+        short = (sizes.join(got, list(tile), "left")
+                 .where(F.coalesce("_got", F.lit(0)) < F.least("_rows", "_want"))
+                 .select(*tile))
+        redo = top(df.join(short, list(tile), "left_semi"))
+        out = first.join(short, list(tile), "left_anti").unionByName(redo)
     return out.withColumnRenamed("_rn", rank) if rank else out.drop("_rn")
 
 
@@ -66,12 +98,21 @@ def density_sample(points: DataFrame, densities: DataFrame, m: int, seed: int =
     """m distinct points per tile, drawn without replacement with weight
     ``(1 - beta) + beta * density^-alpha`` (Efraimidis and Spirakis: the m
     smallest ``-ln(u) / weight``). A tile with at most m points gives all.
-    Returns ``ix`` plus the tile columns."""
+    Returns ``ix`` plus the tile columns.
+
+    Every weight is at least ``1 - beta``, so ``key <= -ln(1 - q) / (1 - beta)``
+    holds with probability at least ``q`` per row; with ``q`` set for a little
+    more than m rows, that cut spares the ranking of large tiles.
+    """
     weight = F.lit(1.0 - beta) + F.lit(beta) * F.pow(F.col("density"), F.lit(-alpha))
     u = uniform("weighted", "ix", *tile, seed=seed)
+    counts = points.groupBy(*tile).agg(F.count(F.lit(1)).alias("_n"))
     keyed = (points.select("ix", *tile).join(densities.select("ix", "density"), "ix")
+             .join(counts, list(tile))
              .withColumn("_key", -F.log(u) / weight))
-    return _top_per_tile(keyed, "_key", m, tile).select("ix", *tile)
+    q = _expected_margin(m) / F.col("_n")
+    cut = (q >= 1) | (F.col("_key") <= -F.log(F.lit(1.0) - q) / F.lit(1.0 - beta))
+    return _top_per_tile(keyed, "_key", m, tile, cut=cut).select("ix", *tile)
 
 
 def uniform_probes(points: DataFrame, m: int, seed: int = 42, tile=TILE) -> DataFrame:
@@ -123,9 +164,12 @@ def tile_sample(points: DataFrame, cap: int, seed: int = 42, tile=TILE) -> DataF
     have = chosen.groupBy(*tile).agg(F.count(F.lit(1)).alias("_have"))
     unused = (big.join(chosen.select("ix"), "ix", "left_anti")
               .withColumn("_u", uniform("fill", "ix", *tile, seed=seed)))
-    fill = (_top_per_tile(unused, "_u", cap, tile, rank="_rank")
-            .join(have, list(tile), "left")
-            .where(F.col("_rank") <= F.lit(cap) - F.coalesce("_have", F.lit(0)))
+    left = unused.groupBy(*tile).agg(F.count(F.lit(1)).alias("_left"))
+    unused = (unused.join(have, list(tile), "left").join(left, list(tile))
+              .withColumn("_need", F.lit(cap) - F.coalesce("_have", F.lit(0))))
+    # The fill draws are uniform: keep those below the need's share, plus a margin.
+    cut = F.col("_u") <= _expected_margin(F.col("_need").cast("double")) / F.col("_left")
+    fill = (_top_per_tile(unused, "_u", F.col("_need"), tile, cut=cut)
             .select("ix", *tile))
     return small.unionByName(chosen).unionByName(fill)
 
