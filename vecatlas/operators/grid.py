@@ -9,7 +9,8 @@ doubled; only they take part in the next round.
 
 Points at the same position are merged first and carry a multiplicity, so a
 pile of coincident points costs one candidate, not a quadratic number of
-pairs.
+pairs. A probe inside a dense cluster starts at a finer width, chosen from
+the point count of its bucket, so a cluster does not turn into all its pairs.
 """
 
 from __future__ import annotations
@@ -22,8 +23,8 @@ from pyspark.sql import functions as F
 _START_FRACTION = 0.25
 _MIN_WIDTH = 1e-6
 _MAX_WIDTH = 512.0
-# Width growth between rounds: fewer rounds for probes in empty space.
-_GROWTH = 2.0
+# Finest starting width is w0 / 2^_MAX_LEVEL (for probes inside dense clusters).
+_MAX_LEVEL = 20
 
 
 
@@ -69,37 +70,62 @@ def grid_neighbours(probes: DataFrame, cands: DataFrame, k: int, tile: list[str]
     sorted by distance, then id: the k nearest candidates, which reach the
     k-th by multiplicity (or the whole tile when the tile holds fewer). Probes
     of tiles without candidates are dropped.
+
+    Each probe starts at its own width: ``w0 / 2^level``, where the level
+    comes from how many points share the probe's bucket at the tile's base
+    width ``w0``, so that a probe inside a dense cluster starts with about
+    ``2k`` points per bucket instead of the whole cluster. Widths double each
+    round. Candidates are bucketed at every width in use in a round.
     """
     cands = cands.select(*tile, F.col("x").cast("double").alias("x"),
                          F.col("y").cast("double").alias("y"), "m", "cid")
     stats = _tile_stats(cands, tile, k).checkpoint(eager=True)
+    placed = cands.join(stats, tile, "inner")
+    crowd = (placed.select(*tile, _bucket("x", "_x0", F.col("_w0")).alias("_cbx"),
+                           _bucket("y", "_y0", F.col("_w0")).alias("_cby"), "m")
+             .groupBy(*tile, "_cbx", "_cby").agg(F.sum("m").alias("_crowd")))
+    level = F.least(F.lit(_MAX_LEVEL), F.greatest(F.lit(0), F.ceil(
+        F.log2(F.sqrt(F.coalesce(F.col("_crowd"), F.lit(0)) / F.lit(2.0 * k))))))
     pending = (probes.select("pid", *tile, F.col("px").cast("double").alias("px"),
                              F.col("py").cast("double").alias("py"))
-               .join(stats, tile, "inner"))
-    placed = cands.join(stats, tile, "inner")
+               .join(stats, tile, "inner")
+               .withColumn("_cbx", _bucket("px", "_x0", F.col("_w0")))
+               .withColumn("_cby", _bucket("py", "_y0", F.col("_w0")))
+               .join(crowd, [*tile, "_cbx", "_cby"], "left")
+               .withColumn("_lvl", level.cast("int"))
+               .drop("_cbx", "_cby", "_crowd")
+               .checkpoint(eager=True))
     done = []
-    scale = 1.0
+    step = 0
     while True:
-        width = F.col("_w0") * F.lit(scale)
+        # Width exponents in use (relative to w0): -level in the first round, +1
+        # per round. No exponent left means no probe is pending.
+        exps = sorted(r[0] for r in pending.select((F.lit(step) - F.col("_lvl")).alias("_e"))
+                      .distinct().collect())
+        if not exps:
+            break
+        width = F.col("_w0") * F.pow(F.lit(2.0), F.col("_e"))
         bx, by = _bucket("px", "_x0", width), _bucket("py", "_y0", width)
         # The 3 x 3 buckets cover the whole tile: whatever is found is final.
         covered = ((bx - 1) * width <= 0) & ((bx + 2) * width > F.col("_x1") - F.col("_x0")) \
             & ((by - 1) * width <= 0) & ((by + 2) * width > F.col("_y1") - F.col("_y0"))
-        p = (pending.select("pid", *tile, "px", "py", width.alias("_w"), covered.alias("_all"),
-                            bx.alias("_pbx"), by.alias("_pby"))
+        p = (pending.withColumn("_e", (F.lit(step) - F.col("_lvl")).cast("int"))
+             .select("pid", *tile, "px", "py", "_e", width.alias("_w"), covered.alias("_all"),
+                     bx.alias("_pbx"), by.alias("_pby"))
              .withColumn("_nb", F.explode(_neighbours()))
-             .select("pid", *tile, "px", "py", "_w", "_all",
+             .select("pid", *tile, "px", "py", "_e", "_w", "_all",
                      (F.col("_pbx") + F.col("_nb.dx")).alias("_bx"),
                      (F.col("_pby") + F.col("_nb.dy")).alias("_by")))
-        c = placed.select(*tile, "x", "y", "m", "cid",
-                          _bucket("x", "_x0", width).alias("_bx"),
-                          _bucket("y", "_y0", width).alias("_by"))
-        pairs = p.join(c, [*tile, "_bx", "_by"], "inner").select(
+        c = (placed.withColumn("_e", F.explode(F.array(*[F.lit(int(e)) for e in exps])))
+             .select(*tile, "x", "y", "m", "cid", "_e",
+                     _bucket("x", "_x0", width).alias("_bx"),
+                     _bucket("y", "_y0", width).alias("_by")))
+        pairs = p.join(c, [*tile, "_e", "_bx", "_by"], "inner").select(
             "pid", "_w", "_all", F.sqrt((F.col("px") - F.col("x")) ** 2
                                         + (F.col("py") - F.col("y")) ** 2).alias("d"), "cid", "m")
         # Only the k nearest candidates of a probe can hold its k-th (every
         # candidate has multiplicity >= 1); the window limit is applied before
-        # the shuffle, so a probe inside a dense cluster ships k rows, not all.
+        # the shuffle, so a probe ships at most k rows.
         nearest = Window.partitionBy("pid").orderBy("d", "cid")
         top = pairs.withColumn("_rn", F.row_number().over(nearest)).where(F.col("_rn") <= k)
         found = top.groupBy("pid").agg(
@@ -110,9 +136,10 @@ def grid_neighbours(probes: DataFrame, cands: DataFrame, k: int, tile: list[str]
                  .where("_ok").select("pid", "nbrs").checkpoint(eager=True))
         done.append(found)
         pending = pending.join(found.select("pid"), "pid", "left_anti").checkpoint(eager=True)
-        if pending.isEmpty():
-            break
-        scale *= _GROWTH
+        step += 1
+    if not done:
+        nothing = F.array().cast("array<struct<d:double, cid:bigint, m:bigint>>")
+        return probes.select("pid").where(F.lit(False)).withColumn("nbrs", nothing)
     out = done[0]
     for d in done[1:]:
         out = out.unionByName(d)
