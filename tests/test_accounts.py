@@ -45,6 +45,7 @@ def _item(price, start, end):
 
 
 def _event(event_id, ts, customer, new, old=None, invoice=None):
+    """A subscription update webhook event, made up for the test."""
     obj = {"customer": customer, "items": {"data": new}} if new is not None else None
     prev = {"latest_invoice": invoice, "items": {"data": old} if old is not None else None}
     return (event_id, ts, "customer.subscription.updated", {"object": obj, "previous_attributes": prev})

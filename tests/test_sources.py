@@ -32,6 +32,7 @@ def test_job_matches_sql_on_odd_rows(spark, odd, job, sql):
 
 
 def test_parse_rules(spark):
+    # Export texts made up for the test, several of them deliberately broken.
     texts = [None, "", "[]", " [ ] ", "{1,2,3}", "[1,,2,3]", "[1, 2, NaN]", "[1,2,-infinity]",
              "[1,2]", " [1e-3, -2.5E+1, .5] ", "[+1.,2,3]", "[0,0,0]", "[1 2 3]"]
     df = spark.createDataFrame([(f"k{i}", t) for i, t in enumerate(texts)], "item_key string, vec_text string")
@@ -48,6 +49,7 @@ def _dump(spark, rows):
 
 
 def test_merge_any_split_any_order(spark):
+    # Export rows made up for the test: newer, older, equally new and unparseable ones.
     t1, t2 = dt.datetime(2025, 1, 1), dt.datetime(2025, 2, 1)
     rows = [("a", "[1,1]", "x", t1), ("a", "[2,2]", "x", t2), ("a", "[NaN,1]", "y", dt.datetime(2025, 3, 1)),
             ("b", "[5,5]", "x", t2), ("b", "[3,3]", "y", t2), ("b", "[3,3]", "y", t2), ("c", "bad", "x", t1)]
