@@ -70,7 +70,9 @@ def test_signup_stream_equals_batch(spark, sf001):
 def test_registry_stream_equals_batch(spark, odd):
     table = S.registry_table(tempfile.mkdtemp(prefix="registry-table-"))
     _run_in_two_legs(spark, odd, "map_status_log",
-                     lambda s, c: S.stream_map_registry(s, table, c), parts=6, copies=7)
+                     lambda s, c: S.stream_map_registry(s, table, c, compact_every=2),
+                     parts=6, copies=7)
+    assert any(name.startswith("base=") for name in table._folders(spark))
     assert_same(table.read(spark), duck(odd), AJ.MAP_REGISTRY_SQL)
 
 

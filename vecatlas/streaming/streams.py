@@ -46,17 +46,24 @@ def read_stream(spark: SparkSession, path: str, name: str,
     return reader.parquet(path)
 
 
+COMPACT_EVERY = 50
+
+
 def run_into(stream: DataFrame, table: KeyedTable, checkpoint: str,
              prepare_batch: Callable[[DataFrame, int], DataFrame] | None = None,
-             output_mode: str = "append", available_now: bool = True, wait: bool = True):
+             output_mode: str = "append", available_now: bool = True, wait: bool = True,
+             compact_every: int = COMPACT_EVERY):
     """Upsert each micro-batch of ``stream`` into ``table``; returns the query.
 
     ``prepare_batch(batch, batch_id)`` may turn a micro-batch into table rows
-    (and write side outputs) first.
+    (and write side outputs) first. Every ``compact_every`` batches the table
+    is folded into a new base, so reads never fold more than that many batches.
     """
     def write(batch: DataFrame, batch_id: int) -> None:
         rows = prepare_batch(batch, batch_id) if prepare_batch is not None else batch
         table.upsert(rows, batch_id)
+        if compact_every and (batch_id + 1) % compact_every == 0:
+            table.compact(batch.sparkSession, batch_id)
 
     writer = (stream.writeStream.foreachBatch(write).outputMode(output_mode)
               .option("checkpointLocation", checkpoint))
