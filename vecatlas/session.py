@@ -42,13 +42,17 @@ def get_spark(master: str = "local[8]", app: str = "vecatlas",
 
 
 def prepare(spark: SparkSession) -> SparkSession:
-    """Apply the runtime settings the jobs rely on to an existing session."""
+    """Apply the runtime settings the jobs rely on to an existing session.
+
+    Also makes sure checkpoints have a folder (see :func:`checkpoint_root`).
+    """
     for key, value in JOB_CONF.items():
         if key == "spark.sql.optimizer.windowGroupLimitThreshold":
             current = spark.conf.get(key, "1000")
             if int(current) >= int(value):
                 continue
         spark.conf.set(key, value)
+    checkpoint_root(spark)
     return spark
 
 
