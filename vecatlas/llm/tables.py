@@ -64,3 +64,21 @@ def _lengths(column: pa.Array) -> list:
     import pyarrow.compute as pc
 
     return pc.binary_length(column).to_pylist()
+
+
+def range_splits(df: DataFrame, key: str, parts: int, per_part: int = 30) -> np.ndarray:
+    """``parts - 1`` values of a bigint column that cut it into about equal ranges.
+
+    They come from the keys with the smallest hashes, ``per_part`` for each part,
+    so equal data give equal ranges however they are stored.
+    """
+    taken = df.where(F.col(key).isNotNull()).select(key).orderBy(F.xxhash64(key)).limit(per_part * parts)
+    return np.array(sorted(r[0] for r in taken.collect())[per_part::per_part], np.int64)
+
+
+def range_of(splits: np.ndarray, key: str):
+    """The number of the range that a key lies in; null lies in the first."""
+    def place(keys):
+        return keys.map(lambda k: int(np.searchsorted(splits, k, side="right")) if k == k else 0, na_action=None)
+
+    return F.pandas_udf(place, "int")(key)
