@@ -6,7 +6,7 @@ import numpy as np
 import pytest
 
 from tests.llm.texts import DOCS, documents, sentence
-from vecatlas.llm import substrings
+from vecatlas.llm import chunks, substrings
 
 
 def plain(rows):
@@ -52,7 +52,7 @@ def test_matches_a_search_for_every_string(spark, monkeypatch, chunk):
         rows.append((rng.randint(-5, 2000), rng.choice(["", " "]).join(parts)))
     rows += [rows[-1], (None, shared[0]), (None, None), (5000, "ab" * 4000), (5001, "ba" * 300)]
     rng.shuffle(rows)
-    monkeypatch.setattr(substrings, "CHUNK_BYTES", chunk)
+    monkeypatch.setattr(chunks, "CHUNK_BYTES", chunk)
     monkeypatch.setattr(substrings, "BUCKET_BYTES", max(500, chunk // 8))
     assert sum(r[2] for r in check(spark, rows)) > 10_000
 

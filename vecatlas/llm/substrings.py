@@ -25,12 +25,11 @@ from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
-import zstandard
-from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from .tables import id_or_min, null_if_min, slices, stored
+from . import chunks as ch
+from .tables import id_or_min, null_if_min, stored
 
 LENGTH = 50
 LEAD = 16
@@ -38,20 +37,11 @@ LEAD = 16
 PLACES = LENGTH - LEAD + 1
 BEFORE = LENGTH - LEAD
 CONTEXT = BEFORE + LENGTH
-CHUNK_BYTES = 4 << 20
 BUCKET_BYTES = 12 << 20
 BLOCK = 1 << 20
 SAMPLED_CHUNKS = 2048
 
 
-def _packed(array: np.ndarray) -> bytes:
-    return zstandard.ZstdCompressor(level=1).compress(np.ascontiguousarray(array).tobytes())
-
-
-def _unpacked(blob: bytes, dtype) -> np.ndarray:
-    return np.frombuffer(zstandard.ZstdDecompressor().decompress(blob), dtype)
-
-
 def _words(data: bytes, start: int, n: int) -> np.ndarray:
     """The 8 bytes from each of n places on, as big-endian numbers, so that they sort like bytes."""
     out = np.empty(n + 7, np.uint64)
@@ -103,9 +93,9 @@ def suffixes(data: bytes, ends: np.ndarray) -> tuple[np.ndarray, ...]:
 class Chunk:
     """Some documents' bytes, and the suffixes picked from them."""
 
-    def __init__(self, ids: bytes, ends: bytes, text: bytes):
-        self.ids, self.ends = np.frombuffer(ids, np.int64), np.frombuffer(ends, np.int64)
-        self.data = zstandard.ZstdDecompressor().decompress(text) + b"\0" * 64
+    def __init__(self, row: dict):
+        rows, self.ends, self.data = ch.opened(row)
+        self.ids = rows.column("id").to_numpy()
         self.place, self.first, self.last, lead = suffixes(self.data, self.ends)
         self.owner = self.ids[np.searchsorted(self.ends, self.place, side="right")]
         self.leads, self.which = np.unique(lead, return_inverse=True)
@@ -228,78 +218,24 @@ def resolve(around: np.ndarray, owner: np.ndarray, least: np.ndarray, most: np.n
     return answers
 
 
-def _chunks(docs: DataFrame) -> DataFrame:
-    def gather(batches):
-        part, number = TaskContext.get().partitionId(), 0
-
-        def packed(ids, texts):
-            return pa.RecordBatch.from_arrays(
-                [pa.array([(part << 32) + number]), pa.array([np.array(ids, np.int64).tobytes()]),
-                 pa.array([np.cumsum([len(t) for t in texts]).astype(np.int64).tobytes()]),
-                 pa.array([zstandard.ZstdCompressor(level=3).compress(b"".join(texts))])],
-                names=["chunk", "ids", "ends", "text"])
-
-        ids, texts, size = [], [], 0
-        for batch in slices(batches, "text", CHUNK_BYTES):
-            for i, text in zip(batch.column("id").to_pylist(), batch.column("text").to_pylist(), strict=True):
-                if texts and size + len(text) > CHUNK_BYTES:
-                    yield packed(ids, texts)
-                    ids, texts, size, number = [], [], 0, number + 1
-                ids.append(i)
-                texts.append(text)
-                size += len(text)
-        if texts:
-            yield packed(ids, texts)
-
-    rows = docs.select("id", F.coalesce(F.encode(F.col("text"), "utf-8"), F.lit(b"")).alias("text"))
-    return rows.mapInArrow(gather, "chunk bigint, ids binary, ends binary, text binary")
-
-
-def _by_chunk(answers: DataFrame, name: str) -> DataFrame:
-    """The answers to each chunk in the order of the buckets, as one row per chunk."""
-    return answers.groupBy("chunk").agg(F.sort_array(F.collect_list(F.struct("bucket", "blob"))).alias(name))
-
-
-def _opened(batch: pa.RecordBatch, i: int) -> Chunk:
-    return Chunk(*(batch.column(c)[i].as_py() for c in ("ids", "ends", "text")))
-
-
-def _bits(answers, sizes: int) -> np.ndarray:
-    """Whether each lead of a chunk occurs in another chunk."""
-    parts = [np.unpackbits(np.frombuffer(a["blob"][4:], np.uint8),
-                           count=int.from_bytes(a["blob"][:4], "little")) for a in answers or []]
-    return np.concatenate(parts).astype(bool) if parts else np.zeros(sizes, bool)
+def _leads_elsewhere(chunks: DataFrame, bits: int) -> tuple[DataFrame, DataFrame]:
+    """(whether each lead of a chunk occurs in another one, some leads of every chunk)"""
+    def tell(row):
+        chunk = Chunk(row)
+        arrays = {b: chunk.leads[s].tobytes() for b, s in ch.by_range(chunk.leads, bits).items()}
+        likely = chunk.place[chunk.shared()[chunk.which]][::499]
+        arrays[-1] = b"".join(chunk.data[p:p + LEAD] for p in likely.tolist())
+        yield ch.questions(row["chunk"], arrays)
 
+    def compare(blobs):
+        arrays = [np.frombuffer(b, np.uint64) for b in blobs]
+        _, which, count = np.unique(np.concatenate(arrays), return_inverse=True, return_counts=True)
+        cuts = np.cumsum([a.size for a in arrays])[:-1]
+        return [ch.packed_bits(x) for x in np.split(count[which] > 1, cuts)]
 
-def _leads_elsewhere(chunks: DataFrame, bits: int) -> tuple[DataFrame, DataFrame]:
-    """(answers by chunk, some leads of some chunks)"""
-    def tell(batches):
-        for batch in batches:
-            for i in range(batch.num_rows):
-                chunk = _opened(batch, i)
-                bucket = (chunk.leads >> np.uint64(63 - bits) >> np.uint64(1)).astype(np.int64)
-                cuts = np.r_[0, np.nonzero(np.diff(bucket))[0] + 1, bucket.size]
-                spans = [(a, b) for a, b in pairwise(cuts.tolist()) if a < b]
-                some = chunk.place[np.argsort(chunk.leads[chunk.which], kind="stable")[::997]]
-                sample = b"".join(chunk.data[p:p + LEAD] for p in some.tolist())
-                n = len(spans) + 1
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array([batch.column("chunk")[i].as_py()] * n),
-                     pa.array([*(int(bucket[a]) for a, _ in spans), -1], pa.int64()),
-                     pa.array([*(chunk.leads[a:b].tobytes() for a, b in spans), sample], pa.binary())],
-                    names=["chunk", "bucket", "blob"])
-
-    def compare(table: pa.Table) -> pa.Table:
-        blobs = [np.frombuffer(b.as_py(), np.uint64) for b in table.column("blob")]
-        _, which, count = np.unique(np.concatenate(blobs), return_inverse=True, return_counts=True)
-        cuts = np.cumsum([b.size for b in blobs])[:-1]
-        bits = [len(x).to_bytes(4, "little") + np.packbits(x).tobytes() for x in np.split(count[which] > 1, cuts)]
-        return table.set_column(2, "blob", pa.array(bits, pa.binary()))
-
-    schema = "chunk bigint, bucket bigint, blob binary"
-    told = stored(chunks.mapInArrow(tell, schema), "leads")
-    answers = told.where("bucket >= 0").groupBy("bucket").applyInArrow(compare, schema)
-    return stored(_by_chunk(answers, "elsewhere"), "leads-elsewhere"), told.where("bucket < 0")
+    told = stored(ch.each_chunk(chunks, tell, ch.ROWS), "leads")
+    found = stored(ch.answers(told.where("bucket >= 0"), compare, "elsewhere"), "leads-elsewhere")
+    return found, told.where("bucket < 0")
 
 
 def _splitters(samples: DataFrame, parts: int) -> np.ndarray:
@@ -330,66 +266,51 @@ def remove_repeats(docs: DataFrame, key: str = "doc_id", text: str = "text") ->
     and rows with equal keys don't remove each other's text.
     """
     rows = docs.select(id_or_min(key).alias("id"), F.col(text).cast("string").alias("text"))
-    chunks = stored(_chunks(rows), "chunks")
-    count = chunks.count()
-    parts = max(1, count * CHUNK_BYTES // BUCKET_BYTES)
+    chunks = stored(ch.chunk_rows(rows), "chunks")
+    parts = max(1, chunks.count() * ch.CHUNK_BYTES // BUCKET_BYTES)
     elsewhere, samples = _leads_elsewhere(chunks, parts.bit_length())
     splitters = _splitters(samples, parts)
     joined = chunks.join(elsewhere, "chunk", "left")
 
-    def ask(batches):
-        for batch in batches:
-            for i in range(batch.num_rows):
-                chunk = _opened(batch, i)
-                around = chunk.ask(_bits(batch.column("elsewhere")[i].as_py(), chunk.leads.size))
-                a, owner = chunk.asked, chunk.owner[chunk.asked]
-                least = (chunk.place - chunk.last)[a].astype(np.uint8)
-                most = (chunk.place - chunk.first)[a].astype(np.uint8)
-                out = []
-                cuts = _cuts(big_endian(around[:, BEFORE:BEFORE + LEAD]), splitters)
-                for bucket, (x, y) in enumerate(pairwise(cuts)):
-                    if x < y:
-                        row = np.concatenate([around[x:y], least[x:y, None], most[x:y, None],
-                                              owner[x:y, None].view(np.uint8).reshape(-1, 8)], axis=1)
-                        out.append((bucket, _packed(row)))
-                if out:
-                    yield pa.RecordBatch.from_arrays(
-                        [pa.array([batch.column("chunk")[i].as_py()] * len(out)),
-                         pa.array([b for b, _ in out], pa.int64()), pa.array([r for _, r in out], pa.binary())],
-                        names=["chunk", "bucket", "blob"])
-
-    def answer(table: pa.Table) -> pa.Table:
-        parts = [_unpacked(b.as_py(), np.uint8).reshape(-1, CONTEXT + 10) for b in table.column("blob")]
+    def ask(row):
+        chunk = Chunk(row)
+        around = chunk.ask(ch.unpacked_bits(row["elsewhere"], chunk.leads.size))
+        a = chunk.asked
+        columns = [around, (chunk.place - chunk.last)[a, None].astype(np.uint8),
+                   (chunk.place - chunk.first)[a, None].astype(np.uint8),
+                   chunk.owner[a, None].view(np.uint8).reshape(-1, 8)]
+        cuts = pairwise(_cuts(big_endian(around[:, BEFORE:BEFORE + LEAD]), splitters))
+        yield ch.questions(row["chunk"], {
+            bucket: ch.packed(np.concatenate([c[x:y] for c in columns], axis=1))
+            for bucket, (x, y) in enumerate(cuts) if x < y})
+
+    def answer(blobs):
+        parts = [ch.unpacked(b, np.uint8).reshape(-1, CONTEXT + 10) for b in blobs]
         rows = np.concatenate(parts)
         found = resolve(rows[:, :CONTEXT], np.ascontiguousarray(rows[:, CONTEXT + 2:]).view(np.int64)[:, 0],
                         rows[:, CONTEXT], rows[:, CONTEXT + 1])
-        cuts = np.cumsum([len(p) for p in parts])[:-1]
-        return table.set_column(2, "blob", pa.array([_packed(x) for x in np.split(found, cuts)], pa.binary()))
-
-    schema = "chunk bigint, bucket bigint, blob binary"
-    answers = joined.mapInArrow(ask, schema).groupBy("bucket").applyInArrow(answer, schema)
-    answers = stored(_by_chunk(answers, "answers"), "repeats")
-
-    def remove(batches):
-        for batch in batches:
-            for i in range(batch.num_rows):
-                chunk = _opened(batch, i)
-                chunk.ask(_bits(batch.column("elsewhere")[i].as_py(), chunk.leads.size))
-                found = [_unpacked(a["blob"], np.uint64) for a in batch.column("answers")[i].as_py() or []]
-                gone = chunk.covered(np.concatenate(found) if found else np.zeros(0, np.uint64))
-                data = np.frombuffer(chunk.data, np.uint8)
-                out, start = [], 0
-                for key, end in zip(chunk.ids.tolist(), chunk.ends.tolist(), strict=True):
-                    own = gone[start:end]
-                    edge = np.nonzero(np.diff(own.view(np.int8), prepend=0, append=0))[0].reshape(-1, 2)
-                    out.append((key, end - start, [{"start": int(a), "length": int(b - a)} for a, b in edge],
-                                data[start:end][~own].tobytes()))
-                    start = end
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(c, t) for c, t in zip(zip(*out, strict=True), (
-                        pa.int64(), pa.int64(), pa.list_(pa.struct([("start", pa.int64()), ("length", pa.int64())])),
-                        pa.binary()), strict=True)], names=["id", "n_bytes", "spans", "kept"])
-
-    return (joined.join(answers, "chunk", "left")
-            .mapInArrow(remove, "id bigint, n_bytes bigint, spans array<struct<start:bigint,length:bigint>>, kept binary")
+        return [ch.packed(x) for x in np.split(found, np.cumsum([len(p) for p in parts])[:-1])]
+
+    repeats = stored(ch.answers(ch.each_chunk(joined, ask, ch.ROWS), answer, "repeats"), "repeats")
+
+    def remove(row):
+        chunk = Chunk(row)
+        chunk.ask(ch.unpacked_bits(row["elsewhere"], chunk.leads.size))
+        found = [ch.unpacked(b, np.uint64) for b in row["repeats"] or []]
+        gone = chunk.covered(np.concatenate(found) if found else np.zeros(0, np.uint64))
+        data = np.frombuffer(chunk.data, np.uint8)
+        out, start = [], 0
+        for key, end in zip(chunk.ids.tolist(), chunk.ends.tolist(), strict=True):
+            own = gone[start:end]
+            edge = np.nonzero(np.diff(own.view(np.int8), prepend=0, append=0))[0].reshape(-1, 2)
+            out.append((key, end - start, [{"start": int(a), "length": int(b - a)} for a, b in edge],
+                        data[start:end][~own].tobytes()))
+            start = end
+        spans = pa.list_(pa.struct([("start", pa.int64()), ("length", pa.int64())]))
+        yield pa.RecordBatch.from_arrays(
+            [pa.array(c, t) for c, t in zip(zip(*out, strict=True), (pa.int64(), pa.int64(), spans, pa.binary()),
+                                            strict=True)], names=["id", "n_bytes", "spans", "kept"])
+
+    schema = "id bigint, n_bytes bigint, spans array<struct<start:bigint,length:bigint>>, kept binary"
+    return (ch.each_chunk(joined.join(repeats, "chunk", "left"), remove, schema)
             .select(null_if_min("id").alias(key), "n_bytes", "spans", "kept"))
