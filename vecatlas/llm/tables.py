@@ -60,6 +60,26 @@ def slices(batches: Iterator[pa.RecordBatch], column: str, most_bytes: int) -> I
             yield batch.slice(start, end - start)
 
 
+def whole_keys(batches: Iterator[pa.RecordBatch], key: str) -> Iterator[pa.RecordBatch]:
+    """Regroup record batches that are sorted by ``key`` so that no key is in two of them."""
+    held: list[pa.RecordBatch] = []
+    for batch in batches:
+        if not batch.num_rows:
+            continue
+        keys = ints(batch.column(key))
+        last = int(np.searchsorted(keys, keys[-1]))
+        if last or held and held[0].column(key)[0].as_py() != keys[0]:
+            yield _joined([*held, batch.slice(0, last)] if last else held)
+            held = []
+        held.append(batch.slice(last))
+    if held:
+        yield _joined(held)
+
+
+def _joined(batches: list[pa.RecordBatch]) -> pa.RecordBatch:
+    return batches[0] if len(batches) == 1 else pa.concat_batches(batches)
+
+
 def _lengths(column: pa.Array) -> list:
     import pyarrow.compute as pc
 
