@@ -23,7 +23,8 @@ from pyspark.sql import functions as F
 
 from . import chunks as ch
 from .components import components, roots
-from .tables import id_or_min, null_if_min, stored, whole_keys
+from .tables import id_or_min, stored, whole_keys
+from .words import SpanHashes, Words, mixed
 
 SHINGLE = 5
 SIMILARITY = 0.8
@@ -35,56 +36,21 @@ BANDS, BAND_ROWS = 9, 3
 REACH = 4
 BUCKET_BYTES = 8 << 20
 
-_RANDOM = np.random.default_rng(20)
-_BYTES = _RANDOM.integers(1, 2**63, 256, dtype=np.uint64)
-_BYTES[65:91] = _BYTES[97:123]  # A-Z count as a-z
-_STEP = 0xD1342543DE82EF95
+_RANDOM = np.random.default_rng(21)
 _MULTIPLY = _RANDOM.integers(0, 2**62, BANDS * BAND_ROWS, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 _ADD = _RANDOM.integers(0, 2**63, BANDS * BAND_ROWS, dtype=np.uint64)
-_SPACE = np.zeros(256, bool)
-_SPACE[[9, 10, 11, 12, 13, 32]] = True
 
 
-def _mixed(x: np.ndarray) -> np.ndarray:
-    x = (x ^ (x >> np.uint64(30))) * np.uint64(0xBF58476D1CE4E5B9)
-    x = (x ^ (x >> np.uint64(27))) * np.uint64(0x94D049BB133111EB)
-    return x ^ (x >> np.uint64(31))
-
-
-def _powers(base: int, n: int) -> np.ndarray:
-    """base^0 to base^(n - 1) modulo 2^64."""
-    out = np.ones(1, np.uint64)
-    while out.size < n:
-        out = np.concatenate([out, out * np.uint64(pow(base, out.size, 2**64))])
-    return out[:n]
-
-
-class Words:
-    """The words of a chunk: where they are, their hashes, and the paragraphs they form."""
+class Paragraphs(Words):
+    """The words of a chunk and the paragraphs they form."""
 
     def __init__(self, row: dict):
-        self.rows, self.ends, self.data = ch.opened(row)
+        self.rows, ends, self.data = ch.opened(row)
+        super().__init__(self.data, ends)
         self.ids = self.rows.column("id").to_numpy()
-        total = int(self.ends[-1]) if self.ends.size else 0
-        codes = np.frombuffer(self.data, np.uint8, total)
-        space = _SPACE[codes]
-        inside = ~space
-        starts = inside.copy()
-        starts[1:] &= space[:-1]
-        first = self.ends[:-1][self.ends[:-1] < total]
-        starts[first] |= inside[first]  # a document's first word, whatever came before
-        self.start = np.nonzero(starts)[0]
-        # A word ends before the next space, the end of its document at the latest.
-        stop = np.r_[np.nonzero(space)[0], total]
-        end = stop[np.searchsorted(stop, self.start)] if self.start.size else self.start
-        self.doc = np.searchsorted(self.ends, self.start, side="right")
-        self.end = np.minimum(end, self.ends[self.doc]) if self.start.size else self.start
-        prefix = np.zeros(total + 1, np.uint64)
-        np.cumsum(_BYTES[codes] * _powers(_STEP, total), out=prefix[1:])
-        lower = _powers(pow(_STEP, -1, 2**64), total + 1)
-        self.hash = _mixed((prefix[self.end] - prefix[self.start]) * lower[self.start])
-        breaks = np.cumsum(codes == 10)
-        line = breaks[self.start] + self.doc  # rises with each line break and each document
+        self.hash = self.hashes(self.start, self.end)
+        self.exact = SpanHashes(self.hash)
+        line = np.cumsum(self.codes == 10)[self.start] + self.doc  # rises with each line break and document
         self.first = np.nonzero(np.diff(line, prepend=-1))[0]  # first word of each paragraph
         self.size = np.diff(np.r_[self.first, self.start.size])
         self.line = np.repeat(np.arange(self.first.size), self.size)
@@ -97,23 +63,17 @@ class Words:
         code = np.zeros(at.size, np.uint64)
         for i in range(SHINGLE):
             word = self.hash[np.minimum(at + i, at.size - 1)]
-            code = _mixed(code + np.where(at + i < last, word, np.uint64(i)))
+            code = mixed(code + np.where(at + i < last, word, np.uint64(i)))
         kept = np.nonzero(whole)[0]
         return code[kept], np.searchsorted(kept, self.first)
 
-    def exact(self, first: np.ndarray, last: np.ndarray) -> np.ndarray:
-        """One hash for each span of words."""
-        total = np.r_[np.zeros(1, np.uint64), np.cumsum(self.hash * _powers(_STEP, self.hash.size))]
-        lower = _powers(pow(_STEP, -1, 2**64), self.hash.size + 1)
-        return _mixed((total[last] - total[first]) * lower[first] + (last - first).astype(np.uint64))
-
     def pieces(self) -> tuple[np.ndarray, np.ndarray]:
         """(first word, last word + 1) of the pieces of all paragraphs."""
         n = self.start.size
         if not n:
             return self.first, self.first
         padded = np.r_[np.full(REACH, 2**64 - 1, np.uint64), self.hash, np.full(REACH, 2**64 - 1, np.uint64)]
-        pair = _mixed(padded[:-1] + padded[1:] * np.uint64(3))
+        pair = mixed(padded[:-1] + padded[1:] * np.uint64(3))
         pair = np.r_[pair, np.uint64(2**64 - 1)]
         least = np.lib.stride_tricks.sliding_window_view(pair, 2 * REACH + 1).min(1)
         cut = pair[REACH:REACH + n] == least
@@ -195,7 +155,7 @@ def _similar(paragraphs: DataFrame, sets: DataFrame) -> DataFrame:
 def _repeated_paragraphs(chunks: DataFrame) -> DataFrame:
     """``chunk, lines``: the numbers of the paragraphs that an earlier document has, or one like them."""
     def sign(row):
-        words = Words(row)
+        words = Paragraphs(row)
         kept = np.nonzero(words.size >= MIN_WORDS)[0]
         codes, first = words.shingles()
         if not kept.size:
@@ -204,7 +164,7 @@ def _repeated_paragraphs(chunks: DataFrame) -> DataFrame:
         for i, (m, c) in enumerate(zip(_MULTIPLY, _ADD, strict=True)):
             signature[:, i] = np.minimum.reduceat((codes * m + c) >> np.uint64(8), first)
         signature = signature[kept].reshape(-1, BANDS, BAND_ROWS)
-        bands = _mixed(_mixed(signature[:, :, 0]) + signature[:, :, 1]) * np.uint64(3) + _mixed(signature[:, :, 2])
+        bands = mixed(mixed(signature[:, :, 0]) + signature[:, :, 1]) * np.uint64(3) + mixed(signature[:, :, 2])
         exact = words.exact(words.first[kept], words.first[kept] + words.size[kept])
         yield pa.RecordBatch.from_arrays(
             [pa.array(np.full(kept.size, row["chunk"])), pa.array(kept),
@@ -224,7 +184,7 @@ def _repeated_paragraphs(chunks: DataFrame) -> DataFrame:
                     "paragraphs-to-compare")
 
     def collect(row):
-        words = Words(row)
+        words = Paragraphs(row)
         codes, first = words.shingles()
         last = np.r_[first[1:], codes.size]
         asked = row["wanted"]
@@ -249,7 +209,7 @@ def _known_pieces(chunks: DataFrame) -> DataFrame:
     bits = max(0, (chunks.count() * ch.CHUNK_BYTES // BUCKET_BYTES).bit_length())
 
     def tell(row):
-        keys, least, _ = distinct_pieces(Words(row))
+        keys, least, _ = distinct_pieces(Paragraphs(row))
         yield ch.questions(row["chunk"], {
             b: ch.packed(np.stack([keys[s], least[s].view(np.uint64)])) for b, s in ch.by_range(keys, bits).items()})
 
@@ -264,7 +224,7 @@ def _known_pieces(chunks: DataFrame) -> DataFrame:
     return ch.answers(ch.each_chunk(chunks, tell, ch.ROWS), compare, "known")
 
 
-def distinct_pieces(words: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+def distinct_pieces(words: Paragraphs) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """(hash, smallest id) of a chunk's distinct pieces, and the number of each piece's."""
     keys, which = np.unique(words.exact(*words.pieces()), return_inverse=True)
     least = np.full(keys.size, np.iinfo(np.int64).max)
@@ -290,7 +250,7 @@ def remove_repeated_paragraphs(docs: DataFrame, key: str = "doc_id", text: str =
     known = stored(_known_pieces(chunks), "known-pieces")
 
     def remove(row):
-        words = Words(row)
+        words = Paragraphs(row)
         first, last = words.pieces()
         _, least, which = distinct_pieces(words)
         gone = ch.unpacked_bits(row["known"], least.size)[which]
@@ -336,7 +296,7 @@ def _or_null(texts: pa.Array, null: pa.Array) -> pa.Array:
     return pc.if_else(null, pa.scalar(None, pa.string()), texts)
 
 
-def _without(words: Words, first: int, removed: np.ndarray, begin: int, end: int) -> bytes:
+def _without(words: Paragraphs, first: int, removed: np.ndarray, begin: int, end: int) -> bytes:
     """A document's text without its removed words and the space after each run of them."""
     edges = np.nonzero(np.diff(removed.view(np.int8), prepend=0, append=0))[0].reshape(-1, 2) + first
     out, at = [], begin
