@@ -7,11 +7,11 @@ Each job applies one operator to its whole table.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..session import prepare, work_path
-from . import mixing, packing, simhash, substrings, warc
+from . import language, mixing, packing, paragraphs, simhash, substrings, toxicity, vectors, warc
 from .tables import read
 
 
@@ -32,6 +32,50 @@ def mix_sources(spark: SparkSession, folder: str) -> DataFrame:
         "row.doc_id", "size", "source_size", "target", "taken")
 
 
+def held_out(key: str) -> Column:
+    """A fixed quarter of the documents, by a checksum of the key, that no model learns from."""
+    return F.coalesce(F.pmod(F.crc32(F.col(key).cast("string").cast("binary")), F.lit(4)) == 2, F.lit(False))
+
+
+def identify_language(spark: SparkSession, folder: str) -> DataFrame:
+    """The language of every document, by a field learned from three quarters of the labelled ones."""
+    prepare(spark)
+    docs = read(spark, folder, "documents").select("doc_id", "text", "lang")
+    field = language.train(docs.where(~held_out("doc_id")))
+    return language.predict(docs.select("doc_id", "text"), field).select(
+        "row.doc_id", held_out("row.doc_id").alias("held_out"), F.col("lang").alias("lang_pred"), "score")
+
+
+def toxicity_model(spark: SparkSession, folder: str) -> toxicity.Classifier:
+    """Fitted on the folder's documents and labels but for the held-out quarter."""
+    docs, labels = read(spark, folder, "documents").select("doc_id", "text"), read(spark, folder, "labels")
+    return toxicity.train(docs.where(~held_out("doc_id")), labels.where(~held_out("doc_id")))
+
+
+def score_toxicity(spark: SparkSession, folder: str) -> DataFrame:
+    """A toxicity score of every document and whether it reaches 0.3."""
+    prepare(spark)
+    docs = read(spark, folder, "documents").select("doc_id", "text")
+    return toxicity.score(docs, toxicity_model(spark, folder)).select(
+        "row.doc_id", held_out("row.doc_id").alias("held_out"), "score",
+        (F.col("score") >= toxicity.THRESHOLD).cast("int").alias("predicted"))
+
+
+def group_near_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The links of every embedding to those of its label with a cosine of 0.98 or more."""
+    prepare(spark)
+    return vectors.near_duplicates(read(spark, folder, "embeddings")).select(
+        "vec_id", "n_links", F.col("component").alias("component_id"), "kept")
+
+
+def remove_repeated_paragraphs(spark: SparkSession, folder: str) -> DataFrame:
+    """What is left of every document without the paragraphs and passages that an earlier one has."""
+    prepare(spark)
+    docs = read(spark, folder, "documents").select("doc_id", "text")
+    return paragraphs.remove_repeated_paragraphs(docs).select(
+        "row.doc_id", "n_words", "n_removed", "repeats", "row.text")
+
+
 def pack_documents(spark: SparkSession, folder: str, tokenizer: str | None = None) -> DataFrame:
     """Tokenize all documents and pack them into sequences of at most 2048 tokens."""
     prepare(spark)

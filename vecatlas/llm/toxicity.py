@@ -19,6 +19,8 @@ from .tables import slices
 from .words import NO_LETTER, Words, joined, mixed
 
 BATCH_BYTES = 4 << 20
+# Documents with this score or more count as toxic.
+THRESHOLD = 0.3
 # Most documents of each kind that the classifiers are fitted on.
 FIT_POSITIVE, FIT_UNLABELLED = 8_000, 16_000
 # Positive documents for one of the averaged classifiers, and most of those.
