@@ -11,39 +11,38 @@ from pyspark.sql import functions as F
 
 from vecatlas.llm import mixing, packing, paragraphs, simhash, toxicity
 from vecatlas.llm.jobs import toxicity_model
-from vecatlas.llm.tables import stored
-from vecatlas.session import prepare
+from vecatlas.llm.tables import prepare_for_text, stored
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop documents that score as toxic; learned from the folder's ``documents`` and ``labels``."""
-    prepare(spark)
+    prepare_for_text(spark)
     scored = toxicity.score(docs, toxicity_model(spark, folder))
     return scored.where(F.col("score") < toxicity.THRESHOLD).select("row.*")
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Keep one document of each group of SimHash near duplicates."""
-    prepare(spark)
+    prepare_for_text(spark)
     return simhash.one_per_group(docs)
 
 
 def drop_repeated_passages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Cut paragraphs and passages that an earlier document has; drop documents of which nothing is left."""
-    prepare(spark)
+    prepare_for_text(spark)
     left = paragraphs.remove_repeated_paragraphs(docs)
     return left.where((F.col("n_removed") == 0) | (F.col("n_removed") < F.col("n_words"))).select("row.*")
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Take each source's documents, repeated if needed, up to its share of the words."""
-    prepare(spark)
+    prepare_for_text(spark)
     return mixing.mixed(docs, mixing.word_count("text"))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Tokenize the documents and place them in sequences of at most 2048 tokens."""
-    prepare(spark)
+    prepare_for_text(spark)
     return packing.pack(packing.pieces(docs, packing.default_tokenizer()))
 
 

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from .tables import slices
 
-CHUNK_BYTES = 4 << 20
+CHUNK_BYTES = 2 << 20
 ROWS = "chunk bigint, bucket bigint, blob binary"
 
 

@@ -10,14 +10,14 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..session import prepare, work_path
+from ..session import work_path
 from . import language, mixing, packing, paragraphs, simhash, substrings, toxicity, vectors, warc
-from .tables import read
+from .tables import prepare_for_text, read
 
 
 def archive_pages(spark: SparkSession, folder: str) -> DataFrame:
     """Write all pages as WARC archives, equal payloads once, and list the records read back."""
-    prepare(spark)
+    prepare_for_text(spark)
     archives = work_path(spark, "archives")
     warc.write_archives(read(spark, folder, "pages"), archives)
     return warc.read_archives(spark, archives, payloads=False).select(
@@ -26,7 +26,7 @@ def archive_pages(spark: SparkSession, folder: str) -> DataFrame:
 
 def mix_sources(spark: SparkSession, folder: str) -> DataFrame:
     """The words that a mix by source weights takes of every document."""
-    prepare(spark)
+    prepare_for_text(spark)
     docs = read(spark, folder, "documents").select("doc_id", "source", "text")
     return mixing.mix(docs.select("doc_id", "source", mixing.word_count("text").alias("size")), F.col("size")).select(
         "row.doc_id", "size", "source_size", "target", "taken")
@@ -39,7 +39,7 @@ def held_out(key: str) -> Column:
 
 def identify_language(spark: SparkSession, folder: str) -> DataFrame:
     """The language of every document, by a field learned from three quarters of the labelled ones."""
-    prepare(spark)
+    prepare_for_text(spark)
     docs = read(spark, folder, "documents").select("doc_id", "text", "lang")
     field = language.train(docs.where(~held_out("doc_id")))
     return language.predict(docs.select("doc_id", "text"), field).select(
@@ -54,7 +54,7 @@ def toxicity_model(spark: SparkSession, folder: str) -> toxicity.Classifier:
 
 def score_toxicity(spark: SparkSession, folder: str) -> DataFrame:
     """A toxicity score of every document and whether it reaches 0.3."""
-    prepare(spark)
+    prepare_for_text(spark)
     docs = read(spark, folder, "documents").select("doc_id", "text")
     return toxicity.score(docs, toxicity_model(spark, folder)).select(
         "row.doc_id", held_out("row.doc_id").alias("held_out"), "score",
@@ -63,14 +63,14 @@ def score_toxicity(spark: SparkSession, folder: str) -> DataFrame:
 
 def group_near_vectors(spark: SparkSession, folder: str) -> DataFrame:
     """The links of every embedding to those of its label with a cosine of 0.98 or more."""
-    prepare(spark)
+    prepare_for_text(spark)
     return vectors.near_duplicates(read(spark, folder, "embeddings")).select(
         "vec_id", "n_links", F.col("component").alias("component_id"), "kept")
 
 
 def remove_repeated_paragraphs(spark: SparkSession, folder: str) -> DataFrame:
     """What is left of every document without the paragraphs and passages that an earlier one has."""
-    prepare(spark)
+    prepare_for_text(spark)
     docs = read(spark, folder, "documents").select("doc_id", "text")
     return paragraphs.remove_repeated_paragraphs(docs).select(
         "row.doc_id", "n_words", "n_removed", "repeats", "row.text")
@@ -78,7 +78,7 @@ def remove_repeated_paragraphs(spark: SparkSession, folder: str) -> DataFrame:
 
 def pack_documents(spark: SparkSession, folder: str, tokenizer: str | None = None) -> DataFrame:
     """Tokenize all documents and pack them into sequences of at most 2048 tokens."""
-    prepare(spark)
+    prepare_for_text(spark)
     cut = packing.pieces(read(spark, folder, "documents"), tokenizer or packing.default_tokenizer())
     return packing.pack(cut.withColumn("ids_crc32", F.crc32("ids")).drop("ids")).select(
         "doc_id", "piece", "start", "length", "ids_crc32", "sequence_id", "offset")
@@ -86,7 +86,7 @@ def pack_documents(spark: SparkSession, folder: str, tokenizer: str | None = Non
 
 def group_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
     """SimHash fingerprint of every document and the group of those within 2 bits."""
-    prepare(spark)
+    prepare_for_text(spark)
     return simhash.near_duplicates(read(spark, folder, "documents")).select(
         "doc_id", F.lower(F.lpad(F.hex("print"), 16, "0")).alias("fingerprint"),
         F.col("component").alias("component_id"))
@@ -94,7 +94,7 @@ def group_near_duplicates(spark: SparkSession, folder: str) -> DataFrame:
 
 def remove_repeated_strings(spark: SparkSession, folder: str) -> DataFrame:
     """What is left of every document without the 50-byte strings that a smaller doc_id has."""
-    prepare(spark)
+    prepare_for_text(spark)
     return substrings.remove_repeats(read(spark, folder, "documents")).select(
         "doc_id", "n_bytes", F.expr("aggregate(spans, 0L, (sum, s) -> sum + s.length)").alias("n_removed"),
         F.size("spans").cast("bigint").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"))

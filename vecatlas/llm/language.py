@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from .tables import slices
+from .tables import row_slices
 from .words import NO_LETTER, Words, joined, mixed
 
 BATCH_BYTES = 2 << 20
@@ -221,8 +221,8 @@ def predict(docs: DataFrame, field: Field, text: str = "text") -> DataFrame:
     text has an influence.
     """
     def run(batches):
-        for batch in slices(batches, "text", BATCH_BYTES):
-            texts = batch.column("text")
+        for batch in row_slices(batches, text, BATCH_BYTES):
+            texts = batch.column("row").field(text)
             words, found = label_words(field, texts)
             n, k = batch.num_rows, len(field.languages)
             count = np.bincount(words.doc, minlength=n)
@@ -241,6 +241,6 @@ def predict(docs: DataFrame, field: Field, text: str = "text") -> DataFrame:
                  pa.array(np.where(letters, np.clip(mean.max(1), 0, 1), 0.0)),
                  pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), runs)], names=["row", "lang", "score", "runs"])
 
-    rows = docs.select(F.struct("*").alias("row"), F.col(text).cast("string").alias("text"))
+    rows = docs.withColumn(text, F.col(text).cast("string")).select(F.struct("*").alias("row"))
     return rows.mapInArrow(run, f"row {rows.schema['row'].dataType.simpleString()}, lang string, score double, "
                                 "runs array<struct<lang:string,words:bigint>>")

@@ -16,9 +16,9 @@ from .tables import id_or_min, null_if_min, slices, stored
 
 CAPACITY = 2048
 END_ID = 0
-BATCH_BYTES = 8 << 20
+BATCH_BYTES = 2 << 20
 # Words that a worker remembers the ids of.
-REMEMBERED_WORDS = 500_000
+REMEMBERED_WORDS = 250_000
 # Pieces that one task packs, about.
 GROUP_PIECES = 100_000
 # A run of word characters before ASCII punctuation other than an apostrophe: the tokenizer's own

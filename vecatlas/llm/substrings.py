@@ -38,7 +38,7 @@ PLACES = LENGTH - LEAD + 1
 BEFORE = LENGTH - LEAD
 CONTEXT = BEFORE + LENGTH
 BUCKET_BYTES = 12 << 20
-BLOCK = 1 << 20
+BLOCK = 1 << 19
 SAMPLED_CHUNKS = 2048
 
 

@@ -6,16 +6,31 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..session import work_path
+from ..session import prepare, work_path
 from ..sources.tables import table_path
 
 # Stands for a null id inside NumPy code; smaller than every real id.
 NULL_ID = -(2**63)
 
 
+# Texts are much longer than table rows usually are, so fewer of them go to Python at once.
+TEXT_CONF = {
+    "spark.sql.execution.arrow.maxRecordsPerBatch": "2000",
+    "spark.sql.execution.arrow.maxBytesPerBatch": "8m",
+}
+
+
+def prepare_for_text(spark: SparkSession) -> None:
+    """Set up a session for jobs on long texts."""
+    prepare(spark)
+    for name, value in TEXT_CONF.items():
+        spark.conf.set(name, value)
+
+
 def read(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(folder, name))
 
@@ -50,11 +65,20 @@ def slices(batches: Iterator[pa.RecordBatch], column: str, most_bytes: int) -> I
 
     A single longer value stays whole, in a batch of its own.
     """
+    return _cut(batches, lambda batch: batch.column(column), most_bytes)
+
+
+def row_slices(batches: Iterator[pa.RecordBatch], field: str, most_bytes: int) -> Iterator[pa.RecordBatch]:
+    """:func:`slices` by a field of the struct column ``row``."""
+    return _cut(batches, lambda batch: batch.column("row").field(field), most_bytes)
+
+
+def _cut(batches, column, most_bytes):
     for batch in batches:
         if batch.num_rows == 0:
             continue
-        sizes = np.array([0 if v is None else v for v in _lengths(batch.column(column))])
-        part = np.cumsum(sizes) // most_bytes
+        sizes = pc.fill_null(pc.binary_length(column(batch)), 0).to_numpy(zero_copy_only=False)
+        part = np.cumsum(sizes, dtype=np.int64) // most_bytes
         cuts = np.r_[0, np.nonzero(np.diff(part))[0] + 1, batch.num_rows]
         for start, end in zip(cuts[:-1], cuts[1:], strict=True):
             yield batch.slice(start, end - start)
@@ -80,12 +104,6 @@ def _joined(batches: list[pa.RecordBatch]) -> pa.RecordBatch:
     return batches[0] if len(batches) == 1 else pa.concat_batches(batches)
 
 
-def _lengths(column: pa.Array) -> list:
-    import pyarrow.compute as pc
-
-    return pc.binary_length(column).to_pylist()
-
-
 def range_splits(df: DataFrame, key: str, parts: int, per_part: int = 30) -> np.ndarray:
     """``parts - 1`` values of a bigint column that cut it into about equal ranges.
 

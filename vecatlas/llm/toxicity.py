@@ -15,15 +15,15 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from .tables import slices
+from .tables import row_slices, slices
 from .words import NO_LETTER, Words, joined, mixed
 
-BATCH_BYTES = 4 << 20
+BATCH_BYTES = 2 << 20
 # Documents with this score or more count as toxic.
 THRESHOLD = 0.3
 # Most documents of each kind that the classifiers are fitted on.
 FIT_POSITIVE, FIT_UNLABELLED = 8_000, 16_000
-# Positive documents for one of the averaged classifiers, and most of those.
+# Documents of each kind for one of the averaged classifiers, and most of those.
 MEMBER_POSITIVE, MEMBERS = 1_000, 6
 PREFIXES = (4, 5)
 FILTER_BITS = 20
@@ -165,9 +165,9 @@ def score(docs: DataFrame, model: Classifier, key: str = "doc_id", text: str = "
     any known feature. Keys and other columns have no influence.
     """
     def run(batches):
-        for batch in slices(batches, "text", BATCH_BYTES):
-            yield pa.RecordBatch.from_arrays(
-                [batch.column("row"), pa.array(score_texts(model, batch.column("text")))], names=["row", "score"])
+        for batch in row_slices(batches, text, BATCH_BYTES):
+            row = batch.column("row")
+            yield pa.RecordBatch.from_arrays([row, pa.array(score_texts(model, row.field(text)))], names=["row", "score"])
 
-    rows = docs.select(F.struct("*").alias("row"), F.col(text).cast("string").alias("text"))
+    rows = docs.withColumn(text, F.col(text).cast("string")).select(F.struct("*").alias("row"))
     return rows.mapInArrow(run, f"row {rows.schema['row'].dataType.simpleString()}, score double")

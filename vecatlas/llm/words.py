@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import lru_cache
+
 import numpy as np
 import pyarrow as pa
 
@@ -23,12 +25,17 @@ def mixed(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(31))
 
 
+@lru_cache(4)
+def _all_powers(base: int, bits: int) -> np.ndarray:
+    out = np.ones(1 << bits, np.uint64)
+    for i in range(bits):
+        np.multiply(out[:1 << i], np.uint64(pow(base, 1 << i, 2**64)), out=out[1 << i:2 << i])
+    return out
+
+
 def _powers(base: int, n: int) -> np.ndarray:
     """base^0 to base^(n - 1) modulo 2^64."""
-    out = np.ones(1, np.uint64)
-    while out.size < n:
-        out = np.concatenate([out, out * np.uint64(pow(base, out.size, 2**64))])
-    return out[:n]
+    return _all_powers(base, max(16, (n - 1).bit_length()))[:n]
 
 
 class SpanHashes:
@@ -36,7 +43,8 @@ class SpanHashes:
 
     def __init__(self, values: np.ndarray):
         self.sums = np.zeros(values.size + 1, np.uint64)
-        np.cumsum(values * _powers(_STEP, values.size), out=self.sums[1:])
+        np.multiply(values, _powers(_STEP, values.size), out=self.sums[1:])
+        np.cumsum(self.sums, out=self.sums)
         self.lower = _powers(pow(_STEP, -1, 2**64), values.size + 1)
 
     def __call__(self, start: np.ndarray, end: np.ndarray) -> np.ndarray:
