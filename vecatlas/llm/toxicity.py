@@ -24,7 +24,7 @@ THRESHOLD = 0.3
 # Most documents of each kind that the classifiers are fitted on.
 FIT_POSITIVE, FIT_UNLABELLED = 8_000, 16_000
 # Documents of each kind for one of the averaged classifiers, and most of those.
-MEMBER_POSITIVE, MEMBERS = 1_000, 6
+MEMBER_POSITIVE, MEMBER_UNLABELLED, MEMBERS = 1_000, 3_000, 6
 PREFIXES = (4, 5)
 FILTER_BITS = 20
 
@@ -115,7 +115,7 @@ def train(docs: DataFrame, labels: DataFrame, key: str = "doc_id", text: str = "
     order = F.xxhash64(F.lit(5), "id")
     positive = marked.where("toxic").select("id").distinct()
     chosen = (positive.orderBy(order).limit(most_positive).withColumn("positive", F.lit(True)).unionByName(
-        texts.select("id").orderBy(order).limit(most_unlabelled).withColumn("positive", F.lit(False))))
+        texts.select("id").orderBy(order).limit(min(most_unlabelled, members * MEMBER_UNLABELLED)).withColumn("positive", F.lit(False))))
     sample = texts.join(chosen, "id").withColumn("member", F.pmod(F.xxhash64(F.lit(6), "id"), F.lit(members)))
 
     def learn(table: pa.Table) -> pa.Table:
