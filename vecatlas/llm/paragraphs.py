@@ -14,15 +14,13 @@ exact hash; runs of pieces that an earlier document has are removed too.
 
 from __future__ import annotations
 
-from itertools import combinations
-
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from . import chunks as ch
-from .components import components, roots
+from .components import components
 from .tables import id_or_min, stored, whole_keys
 from .words import SpanHashes, Words, mixed
 
@@ -83,43 +81,44 @@ class Paragraphs(Words):
 
 
 def alike(sets: list[np.ndarray], similarity: float) -> np.ndarray:
-    """For sorted sets: the smallest position that each one reaches over pairs of that similarity.
+    """For sets of hashes: the smallest position that each one reaches over pairs of that similarity.
 
-    A set joins the first leader that it is similar to, or becomes a leader.
-    Members of two groups can only be similar if their leaders' distance is at
-    most three times the allowed one, so few groups are compared member by
-    member, and none that are connected already.
+    A set that no earlier leader is similar to becomes a leader and is compared
+    with all sets. The distance 1 - similarity obeys the triangle inequality, so
+    what a leader's member is similar to lies within twice the allowed distance
+    of the leader. Once all of that is connected, the members need no look.
     """
     n = len(sets)
     sizes = np.array([s.size for s in sets])
-    every = np.concatenate(sets)
-    starts = np.r_[0, np.cumsum(sizes)[:-1]]
-
-    def to_all(i: int) -> np.ndarray:
-        both = np.add.reduceat(np.isin(every, sets[i]), starts, dtype=np.int64)
-        return both / (sizes + sizes[i] - both)
-
-    leader, leaders, near = np.full(n, -1), [], []
-    a, b = [], []
+    values, codes = np.unique(np.concatenate(sets), return_inverse=True)
+    having = np.repeat(np.arange(n), sizes)[np.argsort(codes, kind="stable")]  # sets by the hashes they have
+    first = np.r_[0, np.cumsum(np.bincount(codes, minlength=values.size))]
+    starts = np.r_[0, np.cumsum(sizes)]
+    root = np.arange(n)
+
+    def compare(i: int) -> np.ndarray:
+        """Similarity of set i to all; connects it to those that are similar."""
+        own = codes[starts[i]:starts[i + 1]]
+        both = np.bincount(np.concatenate([having[first[c]:first[c + 1]] for c in own.tolist()]), minlength=n)
+        found = both / (sizes + sizes[i] - both)
+        groups = np.unique(root[found >= similarity])
+        if groups.size > 1:
+            root[np.isin(root, groups)] = groups[0]
+        return found
+
+    leader, close = np.full(n, -1), {}
     for i in range(n):
         if leader[i] < 0:
-            found = to_all(i)
-            same = np.nonzero(found >= similarity)[0]
-            a.append(np.full(same.size, i))
-            b.append(same)
-            leader[same[leader[same] < 0]] = i
-            leaders.append(i)
-            near.append(found[leaders] >= 1 - 3 * (1 - similarity) - 1e-9)
-    root = roots(n, np.concatenate(a), np.concatenate(b))
-    for i, j in combinations(range(len(leaders)), 2):
-        if near[j][i] and root[leaders[i]] != root[leaders[j]]:
-            mine, theirs = np.nonzero(leader == leaders[i])[0], np.nonzero(leader == leaders[j])[0]
-            few, many = sorted((mine, theirs), key=len)
-            for x in few:
-                if (to_all(x)[many] >= similarity).any():
-                    old = sorted((root[leaders[i]], root[leaders[j]]))
-                    root[root == old[1]] = old[0]
-                    break
+            found = compare(i)
+            leader[(found >= similarity) & (leader < 0)] = i
+            close[i] = np.nonzero(found >= 1 - 2 * (1 - similarity) - 1e-9)[0]
+    for i, near in close.items():
+        if (root[near] != root[i]).any():
+            for member in np.nonzero(leader == i)[0].tolist():
+                if member != i:
+                    compare(member)
+                    if (root[near] == root[i]).all():
+                        break
     return root
 
 
