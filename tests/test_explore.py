@@ -62,7 +62,6 @@ def test_viewport_example_with_all_tiles(spark):
 
 
 def test_category_slots():
-    assert [n % 11 if n <= 200 else 11 for n in (1, 10, 11, 200, 201)] == [1, 10, 0, 2, 11]
     assert X.selected_size(10, 60_000) == 8.5 and X.selected_size(10, 20_000) == 6.0
     assert X.selected_size(5000, 60_000) == 2.0 and X.selected_size(10, 100) == 2.0
 
@@ -92,7 +91,7 @@ def test_stored_tiles_round_trip_and_prune(spark):
     assert sorted(back.collect()) == sorted(pts.collect())
     one = TS.read_tiles(spark, path, tiles=[(1, 0, 0)])
     plan = one._jdf.queryExecution().executedPlan().toString()
-    assert "PartitionFilters" in plan and "isnotnull(z" in plan or "z = 1" in plan or "(z#" in plan
+    assert "z#" in plan.split("PartitionFilters: [")[1].split("]")[0]
     assert one.where("z <> 1 or tx <> 0 or ty <> 0").count() == 0
     arrow_root = work_path(spark, "arrow-test")
     sizes = TS.export_arrow_tiles(pts, arrow_root).collect()
@@ -126,5 +125,6 @@ def test_read_tiles_by_table_equals_by_list(spark, sf001):
     assert by_list.count() > 0
     assert by_list.exceptAll(by_table).count() == 0 and by_table.exceptAll(by_list).count() == 0
     by_level = TS.read_tiles(spark, path, levels=[0])
-    assert "PartitionFilters: [isnotnull(z" in by_level._jdf.queryExecution().executedPlan().toString() \
-        or by_level.where("z <> 0").count() == 0
+    plan = by_level._jdf.queryExecution().executedPlan().toString()
+    assert "z#" in plan.split("PartitionFilters: [")[1].split("]")[0]
+    assert by_level.count() > 0 and by_level.where("z <> 0").count() == 0

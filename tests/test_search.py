@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from vecatlas.functions import vectors as V
 from vecatlas.operators import search as S
 from vecatlas.plans import search_jobs as J
+from vecatlas.session import work_path
 
 from .helpers import assert_same, duck
 
@@ -82,3 +84,37 @@ def test_trained_cells_do_not_lose_quality(spark, sf001):
     after = S.mean_squared_distance(items, trained)
     assert after <= before + 1e-9
     assert trained.where(F.exists("centroid", lambda x: F.isnan(x))).count() == 0
+
+
+def _with_unsound_rows(spark, n=1000):
+    rng = np.random.default_rng(2)
+    rows = [(i, rng.normal(size=64).tolist(), "t") for i in range(n)]
+    bad = [(n, [float("nan")] + [0.0] * 63, "t"), (n + 1, [float("inf")] * 64, "t")]
+    schema = "item_id bigint, embedding array<float>, collection string"
+    return spark.createDataFrame(rows, schema).coalesce(1), spark.createDataFrame(rows + bad, schema).coalesce(1)
+
+
+def test_nan_and_infinite_vectors_change_no_other_result(spark):
+    clean, mixed = _with_unsound_rows(spark)
+    queries = clean.limit(5).select(F.col("item_id").alias("query_id"), "embedding", "collection")
+    for search in (S.knn_join, S.hybrid_search):
+        want = sorted(search(clean, queries).collect())
+        assert len(want) == 50 and sorted(search(mixed, queries).collect()) == want
+    centroids = clean.where("item_id < 8").select(F.col("item_id").cast("int").alias("cell_id"),
+                                                  F.col("embedding").alias("centroid"))
+    cells = {r.item_id: r.cell_id for r in S.assign_cells(mixed, centroids).collect()}
+    assert len(cells) == 1002
+    assert [i for i, c in cells.items() if c is None] == [1000, 1001]
+
+
+def test_a_search_reads_only_the_cells_it_probes(spark):
+    clean, mixed = _with_unsound_rows(spark)
+    centroids = clean.where("item_id < 8").select(F.col("item_id").cast("int").alias("cell_id"),
+                                                  F.col("embedding").alias("centroid"))
+    stored = S.store_by_cell(S.assign_cells(mixed, centroids, keep_vector=True), work_path(spark, "cells-test"))
+    query = clean.where("item_id = 3").select(F.col("item_id").alias("query_id"), "embedding")
+    found = S.ann_search(stored, query, centroids, k=5, probes=1)
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    filters = plan.split("PartitionFilters: [")[1].split("]")[0]
+    assert "cell_id" in filters and "= 3" in filters
+    assert found.first().item_id == 3

@@ -98,3 +98,13 @@ def test_validate_rejects_two_vector_columns(spark):
         I.require_valid(I.validate_source(df, "k"))
     few = spark.createDataFrame([(i, [1.0]) for i in range(9)], "k bigint, a array<float>")
     assert I.validate_source(few, "k").first()["passes"] is False
+
+
+def test_text_vectors_of_any_length_and_signed_nan(spark):
+    rows = [(n, "[" + ", ".join(["-1.5e-1"] * n) + "]") for n in (3, 1536, 16_000)]
+    rows += [(0, "[1,2,-nan]"), (1, "[1,\n2 ,+Infinity]"), (2, "[1,,2]"), (4, "[1,2,3]x"), (5, "[1,2,1e]")]
+    frame = spark.createDataFrame(rows, "n int, vec_text string")
+    good = {r.n: r for n in (3, 1536, 16_000) for r in I.load_text_vectors(frame, dim=n).collect() if r.n == n}
+    assert all(r.error is None and len(r.embedding) == n for n, r in good.items())
+    errors = {r.n: r.error for r in I.load_text_vectors(frame, dim=3).collect()}
+    assert [errors[n] for n in (0, 1, 2, 4, 5)] == ["non_finite", "non_finite", "malformed", "malformed", "malformed"]

@@ -2,11 +2,9 @@
 
 from __future__ import annotations
 
-import datetime as dt
 import os
 import tempfile
 
-import pyarrow.compute as pc
 import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
@@ -54,8 +52,11 @@ def _run_in_two_legs(spark, folder, name, start_query, parts=4, order=None, copi
 
 def test_plan_event_stream_equals_batch(spark, sf001):
     table = S.plan_events_table(tempfile.mkdtemp(prefix="plan-table-"))
+    quarantine = tempfile.mkdtemp(prefix="plan-quarantine-")
     _run_in_two_legs(spark, sf001, "billing_events",
-                     lambda s, c: S.stream_plan_events(s, table, c), copies=5)
+                     lambda s, c: S.stream_plan_events(s, table, c, quarantine=quarantine), copies=5)
+    bad = {r.event_id for r in spark.read.parquet(quarantine).collect()}
+    assert bad and bad == {r.event_id for r in table.read(spark).where("error is not null").collect()}
     assert_same(table.read(spark), duck(sf001), AJ.CLASSIFY_PLAN_EVENTS_SQL)
 
 
@@ -88,40 +89,18 @@ def test_vector_dump_stream_equals_batch(spark, odd):
     assert bad.where(F.col("error").isNull()).count() == 0 and bad.count() > 0
 
 
-def test_account_state_stream_equals_batch_across_restart(spark, sf001):
+def test_account_state_stream_keeps_late_events(spark, sf001):
+    """Files out of time order, one source far ahead of the other, and a restart between them."""
     work = tempfile.mkdtemp(prefix="account-stream-")
     accounts = read_table(spark, sf001, "accounts")
     table = S.account_state_table(os.path.join(work, "table"), accounts)
-    checkpoint = os.path.join(work, "checkpoint")
-    # Both sources are cut at the same instants, so their files advance together.
-    billing = pq.read_table(os.path.join(sf001, "billing_events.parquet"))
-    builds = pq.read_table(os.path.join(sf001, "build_requests.parquet"))
-    lo = min(pc.min(billing["ts"]).as_py(), pc.min(builds["requested_at"]).as_py())
-    hi = max(pc.max(billing["ts"]).as_py(), pc.max(builds["requested_at"]).as_py())
-    edges = [lo + (hi - lo) * i / 4 for i in range(5)]
-    edges[-1] = hi + dt.timedelta(seconds=1)
-
-    def window(t, col, i):
-        mask = pc.and_(pc.greater_equal(t[col], edges[i]), pc.less(t[col], edges[i + 1]))
-        return t.filter(mask)
-
+    billing = _split(sf001, "billing_events", 4, [("ts", "descending")], copies=9)
+    builds = _split(sf001, "build_requests", 4, [("requested_at", "ascending")])
     src_b, src_r = os.path.join(work, "billing"), os.path.join(work, "builds")
-    markers = os.path.join(work, "markers")
-
-    def leg(start, stop, close):
-        for i in range(start, stop):
-            _drop({i: window(billing, "ts", i)}, src_b, i, i + 1)
-            _drop({i: window(builds, "requested_at", i)}, src_r, i, i + 1)
-        if close:
-            S.close_marker(spark, markers, dt.datetime(2030, 1, 1))
-        else:
-            os.makedirs(markers, exist_ok=True)
+    for first, last in ((0, 1), (1, 4)):
+        _drop(billing, src_b, first, last)
+        _drop(builds, src_r, first, last)
         plan = A.classify_plan_events(S.read_stream(spark, src_b, "billing_events", 1), dedupe=False)
         events = S.account_events(S.read_stream(spark, src_r, "build_requests", 1), plan, accounts)
-        stream = events.unionByName(spark.readStream.schema(S.EVENT_SCHEMA)
-                                    .parquet(os.path.join(markers, "*", "*.parquet")))
-        S.stream_account_state(stream, table, checkpoint, delay="3 days")
-
-    leg(0, 2, close=False)
-    leg(2, 4, close=True)
+        S.stream_account_state(events, table, os.path.join(work, "checkpoint"), compact_every=2)
     assert_same(table.read(spark), duck(sf001), AJ.ACCOUNT_STATE_SQL)

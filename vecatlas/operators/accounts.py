@@ -84,6 +84,18 @@ def classify_plan_events(events: DataFrame, free_price: str = FREE_PRICE,
         unless_bad(switch).alias("switch"))
 
 
+def quarantine_plan_events(classified: DataFrame, path: str) -> None:
+    """Write the malformed events of :func:`classify_plan_events` to their own table for inspection."""
+    classified.where(F.col("error").isNotNull()).select("event_id", "ts", "customer", "error").write.mode(
+        "overwrite").parquet(path)
+
+
+def append_accounts(fresh: DataFrame, path: str) -> None:
+    """Append the rows of :func:`new_accounts` to the accounts table at ``path``."""
+    fresh.select("auth_id", F.col("first_seen").alias("created_at"), "plan", "monthly_projected_rows",
+                 "monthly_projections").write.mode("append").parquet(path)
+
+
 def new_accounts(events: DataFrame, accounts: DataFrame) -> DataFrame:
     """Accounts for sign-in ids first seen in ``user.created`` events.
 

@@ -21,7 +21,8 @@ Three routings decide which items a query sees:
 Distances are Euclidean, in double. Candidates are first picked with the
 ``|q|^2 + |a|^2 - 2 q.a`` expansion plus a rounding margin, then the distance
 of each candidate is recomputed from the component differences, so results
-and ties (smaller key first) are exact.
+and ties (smaller key first) are exact. A vector with a NaN or infinite
+component has no distance to anything: it is never a result and finds none.
 """
 
 from __future__ import annotations
@@ -49,7 +50,14 @@ def _matrix(list_array: pa.Array, dim: int) -> np.ndarray:
 
 
 def candidates(Q: np.ndarray, A: np.ndarray, k: int):
-    """Pairs (query row, item row, exact distance) that can be in each row's top k."""
+    """Pairs (query row, item row, exact distance) that can be in each row's top k.
+
+    Rows that hold NaN or infinity are in no pair.
+    """
+    sound_q, sound_a = np.isfinite(Q).all(axis=1), np.isfinite(A).all(axis=1)
+    if not (sound_q.all() and sound_a.all()):
+        r, c, d = candidates(Q[sound_q], A[sound_a], k)
+        return np.nonzero(sound_q)[0][r], np.nonzero(sound_a)[0][c], d
     nq, na = Q.shape[0], A.shape[0]
     if nq == 0 or na == 0:
         empty = np.zeros(0, dtype=np.int64)
@@ -228,10 +236,14 @@ def block_topk(items: DataFrame, queries: DataFrame, k: int, dim: int, *,
         Q = np.vstack([np.asarray(v, dtype=np.float64) for v in chunk["embedding"]])
         groups = chunk[query_group_col].tolist() if query_group_col is not None else None
         ranks = query_ranks(chunk) if route == "cells" else None
+        scanned = scan_items
+        if route == "cells":  # a table stored by cell then reads no other cell's files
+            probed = np.nonzero((ranks < max(settings)).any(axis=0))[0].tolist()
+            scanned = scan_items.where(F.col(cell_col).isin(probed))
         fn = _scan_fn(qids, Q, k, dim, key, vec, route, groups, group_col,
                       cell_col, ranks, settings if route == "cells" else (0,),
                       carry_vector)
-        parts.append(scan_items.mapInArrow(fn, out_schema))
+        parts.append(scanned.mapInArrow(fn, out_schema))
     if not parts:
         spark = items.sparkSession
         return spark.createDataFrame([], out_schema + ", rank int")

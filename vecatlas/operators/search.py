@@ -100,7 +100,8 @@ def assign_cells(items: DataFrame, centroids: DataFrame, dim: int = 64,
     """Nearest centroid of every valid vector: ``key, cell_id, dist``.
 
     Ties go to the smaller cell id. Rows whose vector is null or of another
-    length are left out.
+    length are left out; a vector with a NaN or infinite component keeps its row,
+    with a null cell and distance, and no search probes it.
     """
     cell_ids, C = _centroid_matrix(centroids, dim)
     out_fields = [pa.field(key, pa.int64()), pa.field("cell_id", pa.int32()),
@@ -116,9 +117,10 @@ def assign_cells(items: DataFrame, centroids: DataFrame, dim: int = 64,
             A = _matrix(batch.column(vec), dim)
             r, c, d = candidates(A, C, 1)
             keep = top_per_row(r, cell_ids[c], d, 1)
-            order = np.argsort(r[keep], kind="stable")
-            cols = [batch.column(key), pa.array(cell_ids[c[keep][order]].astype(np.int32)),
-                    pa.array(d[keep][order])]
+            cells, dist = np.zeros(len(A), dtype=np.int32), np.zeros(len(A))
+            lost = np.ones(len(A), dtype=bool)
+            cells[r[keep]], dist[r[keep]], lost[r[keep]] = cell_ids[c[keep]], d[keep], False
+            cols = [batch.column(key), pa.array(cells, mask=lost), pa.array(dist, mask=lost)]
             if keep_vector:
                 cols.append(batch.column(vec))
             yield pa.RecordBatch.from_arrays(cols, schema=out_schema)
@@ -132,9 +134,11 @@ def assign_cells(items: DataFrame, centroids: DataFrame, dim: int = 64,
 def store_by_cell(cells: DataFrame, path: str) -> DataFrame:
     """Write vectors grouped by cell (one folder per cell) and read them back.
 
-    A search that probes a few cells then reads only their folders.
+    A search that probes a few cells then reads only their folders. Ranges of
+    (cell, hash of the key) spread a crowded cell over several tasks.
     """
-    (cells.repartition("cell_id").write.mode("errorifexists")
+    spread = F.xxhash64(*[c for c in cells.columns if c != "cell_id"][:1])
+    (cells.repartitionByRange("cell_id", spread).write.mode("errorifexists")
      .option("compression", "zstd").partitionBy("cell_id").parquet(path))
     return cells.sparkSession.read.parquet(path)
 

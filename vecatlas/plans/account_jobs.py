@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from ..operators import accounts as A
-from ..session import prepare
+from ..session import prepare, work_path
 from ..sources.tables import read_table
 
 
@@ -19,13 +19,20 @@ def _t(spark: SparkSession, folder: str, name: str) -> DataFrame:
 
 
 def classify_plan_events_job(spark: SparkSession, folder: str) -> DataFrame:
-    """Subscription updates with tier, period end, renewal flag and tier switch."""
-    return A.classify_plan_events(_t(spark, folder, "billing_events"))
+    """Subscription updates with tier, period end, renewal flag and tier switch; malformed ones are set apart."""
+    classified = A.classify_plan_events(_t(spark, folder, "billing_events"))
+    A.quarantine_plan_events(classified, f"{work_path(spark, 'plan-events')}/quarantine")
+    return classified
 
 
 def new_accounts_job(spark: SparkSession, folder: str) -> DataFrame:
-    """New free accounts for sign-in ids not yet known."""
-    return A.new_accounts(_t(spark, folder, "signup_events"), _t(spark, folder, "accounts"))
+    """New free accounts for sign-in ids not yet known, appended to a copy of the accounts table."""
+    accounts = _t(spark, folder, "accounts")
+    fresh = A.new_accounts(_t(spark, folder, "signup_events"), accounts).checkpoint(eager=True)
+    table = work_path(spark, "accounts")
+    accounts.write.parquet(table)
+    A.append_accounts(fresh, table)
+    return fresh
 
 
 def _replay_inputs(spark, folder):

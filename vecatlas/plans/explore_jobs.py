@@ -50,8 +50,7 @@ def _root_count(points: DataFrame) -> int:
 
 def map_tiles_from_layout_job(spark: SparkSession, folder: str) -> DataFrame:
     """Publish the map (tiles, deciles, manifest, live status); return its points."""
-    points = the_map(spark, folder)
-    out = publish_map(points, work_path(spark, "map"), str(uuid.uuid4()))
+    out = publish_map(lambda: the_map(spark, folder), work_path(spark, "map"), str(uuid.uuid4()), spark=spark)
     return spark.read.parquet(out["points"]).select(*POINT_COLUMNS)
 
 

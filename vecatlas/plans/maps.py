@@ -10,6 +10,7 @@ last and records the map's status as ``live``, or ``failed`` on error.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -48,21 +49,24 @@ def _status(spark: SparkSession, path: str, projection_id: str, status: str,
     spark.createDataFrame(row, STATUS_SCHEMA).coalesce(1).write.mode("append").json(path)
 
 
-def publish_map(points: DataFrame, root: str, projection_id: str,
-                record_start: bool = True) -> dict:
+def publish_map(points: DataFrame | Callable[[], DataFrame], root: str, projection_id: str,
+                record_start: bool = True, spark: SparkSession | None = None) -> dict:
     """Store tiles, deciles and manifest under ``root``; record the status.
 
+    ``points`` may be a function that makes them (then ``spark`` is needed), so
+    that an error on the way to the points is recorded as well.
+
     Returns ``{"status", "number_points", "points", "manifest"}``; on error
     the status is ``failed`` (with the message) and the error is raised.
     """
-    spark = points.sparkSession
+    spark = spark or points.sparkSession
     root = root.rstrip("/")
     paths = {"points": f"{root}/points", "manifest": f"{root}/manifest",
              "status": f"{root}/status"}
     if record_start:
         _status(spark, paths["status"], projection_id, "creating", 0, None)
     try:
-        TS.write_tiles(points, paths["points"])
+        TS.write_tiles(points() if callable(points) else points, paths["points"])
         stored = spark.read.parquet(paths["points"])
         cols = ST.continuous_columns(stored, exclude=("x", "y", "ix", "z", "tx", "ty"))
         stats = ST.column_deciles(stored, cols)
@@ -70,7 +74,7 @@ def publish_map(points: DataFrame, root: str, projection_id: str,
         n = stored.count()
         TS.write_manifest(index, stats, paths["manifest"])
     except Exception as exc:
-        _status(spark, paths["status"], projection_id, "failed", 0, str(exc)[:1000])
+        _status(spark, paths["status"], projection_id, "failed", 0, str(exc))
         raise
     _status(spark, paths["status"], projection_id, "live", n, None)
     return {"status": "live", "number_points": n, **paths}
@@ -103,6 +107,6 @@ def build_map(items: DataFrame, root: str, projection_id: str, key: str = "item_
         layout = U.vector_layout(source, key, vec, report["dimension"], seed).checkpoint(eager=True)
         points = map_points(source, layout, key, vec, cap, seed, report["dimension"])
     except Exception as exc:
-        _status(spark, status, projection_id, "failed", 0, str(exc)[:1000])
+        _status(spark, status, projection_id, "failed", 0, str(exc))
         raise
     return publish_map(points, root, projection_id, record_start=False)

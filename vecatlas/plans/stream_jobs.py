@@ -8,8 +8,6 @@ stream caught up.
 
 from __future__ import annotations
 
-import datetime as dt
-
 from pyspark.sql import DataFrame, SparkSession
 
 from ..operators import accounts as A
@@ -20,8 +18,6 @@ from . import source_jobs as SJ
 
 # Declared dimension of the current vector table fed by text exports.
 DUMP_DIM = 32
-# Worst lateness the account stream accepts before an event counts as late.
-ACCOUNT_DELAY = "3 days"
 
 
 def _stream(spark, folder, name):
@@ -33,7 +29,8 @@ def stream_plan_events_job(spark: SparkSession, folder: str) -> DataFrame:
     prepare(spark)
     root = work_path(spark, "plan-events")
     table = S.plan_events_table(f"{root}/table")
-    S.stream_plan_events(_stream(spark, folder, "billing_events"), table, f"{root}/checkpoint")
+    S.stream_plan_events(_stream(spark, folder, "billing_events"), table, f"{root}/checkpoint",
+                         quarantine=f"{root}/quarantine")
     return table.read(spark)
 
 
@@ -67,19 +64,12 @@ def stream_vector_dump_job(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def stream_account_state_job(spark: SparkSession, folder: str) -> DataFrame:
-    """Account plans and counters kept current from the build and billing streams.
-
-    A close marker at the job's start time makes every event older than the
-    delay final, so the returned table includes all events of the input.
-    """
+    """Account plans and counters kept current from the build and billing streams."""
     prepare(spark)
     root = work_path(spark, "account-state")
     accounts = read_table(spark, folder, "accounts")
     plan = A.classify_plan_events(_stream(spark, folder, "billing_events"), dedupe=False)
     events = S.account_events(_stream(spark, folder, "build_requests"), plan, accounts)
-    S.close_marker(spark, f"{root}/markers", dt.datetime.now(dt.timezone.utc).replace(tzinfo=None))
-    markers = S.read_markers(spark, f"{root}/markers")
     table = S.account_state_table(f"{root}/table", accounts)
-    S.stream_account_state(events.unionByName(markers), table, f"{root}/checkpoint",
-                           delay=ACCOUNT_DELAY)
+    S.stream_account_state(events, table, f"{root}/checkpoint")
     return table.read(spark)

@@ -6,30 +6,24 @@ A keyed table overwrites a replayed batch's folder, so a restart from the
 checkpoint neither loses nor repeats rows, and the table read back equals the
 batch job over the whole input for any split into micro-batches.
 
-* plan events: classified without state; redeliveries are dropped by
-  ``dropDuplicates('event_id')`` (state store) and again by the table's rule.
+* plan events: classified without state; redeliveries are dropped by the
+  table's rule, malformed events also go to a quarantine table.
 * sign-ups: new ids with their earliest creation time; known accounts are
   removed by a stream-static anti join.
 * map registry: per map, the row with the latest ``(logged_at, log_id)``;
   late rows lose against newer ones, and deleted maps drop out of the view.
 * vector export: parsed against a declared dimension, bad rows quarantined
   per batch, good rows merged newest-first.
-* account state: plan events and builds do not commute (a reset zeroes the
-  counters), so events wait in per-account state until the watermark passes
-  them, then apply in ``(time, billing before build, id)`` order.
+* account state: the table keeps each account's events since its last reset
+  and replays them on read, so late events count like any other.
 """
 
 from __future__ import annotations
 
-import datetime as dt
-import json
-import uuid
 from collections.abc import Callable
 
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupStateTimeout
 
 from ..operators import accounts as A
 from ..sources import ingest as I
@@ -84,9 +78,18 @@ def plan_events_table(root: str) -> KeyedTable:
     return KeyedTable(root, PLAN_EVENTS_SCHEMA, lambda rows: rows.dropDuplicates(["event_id"]))
 
 
-def stream_plan_events(events: DataFrame, table: KeyedTable, checkpoint: str, **kw):
-    """Classify a stream of billing events into ``table`` (see module notes)."""
-    return run_into(A.classify_plan_events(events), table, checkpoint, **kw)
+def stream_plan_events(events: DataFrame, table: KeyedTable, checkpoint: str,
+                       quarantine: str | None = None, **kw):
+    """Classify a stream of billing events into ``table`` (see module notes).
+
+    Redelivered events are dropped by the table's merge rule, so the stream keeps
+    no state. With ``quarantine``, malformed events are also written there.
+    """
+    def prepare(batch: DataFrame, batch_id: int) -> DataFrame:
+        if quarantine:
+            A.quarantine_plan_events(batch, f"{quarantine.rstrip('/')}/batch={batch_id:012d}")
+        return batch
+    return run_into(A.classify_plan_events(events, dedupe=False), table, checkpoint, prepare_batch=prepare, **kw)
 
 
 # Sign-ups ------------------------------------------------------------------
@@ -155,15 +158,8 @@ def stream_vector_dump(dump: DataFrame, table: KeyedTable, checkpoint: str, dim:
 
 EVENT_SCHEMA = ("user_id string, ts timestamp, kind int, id bigint, rows bigint, reset boolean, "
                 "plan_change boolean, tier string, period_end timestamp")
-STATE_OUT_SCHEMA = ("user_id string, plan string, subscription_period_end timestamp, "
-                    "monthly_projected_rows bigint, monthly_projections int, applied bigint")
-_STATE_SCHEMA = ("plan string, period_end timestamp, rows bigint, maps bigint, applied bigint, "
-                 "pending string")
 ACCOUNT_STATE_COLUMNS = ["user_id", "plan", "subscription_period_end", "monthly_projected_rows",
                          "monthly_projections"]
-# Account key of close markers: they move event time and touch no account.
-# (A filter on the key would be pushed below the watermark, hiding the marker.)
-MARKER_USER = "\u0000close-marker"
 
 
 def account_events(builds: DataFrame, plan_events: DataFrame, accounts: DataFrame) -> DataFrame:
@@ -189,97 +185,38 @@ def account_events(builds: DataFrame, plan_events: DataFrame, accounts: DataFram
     return built.unionByName(changes)
 
 
-def close_marker(spark: SparkSession, path: str, until: dt.datetime) -> None:
-    """Write a marker row at time ``until``: events up to ``until - delay`` become final.
-
-    A marker carries no account and changes no state; it only moves the
-    watermark, like a heartbeat on a quiet stream.
-    """
-    row = [(MARKER_USER, until, -1, -1, 0, False, False, None, None)]
-    (spark.createDataFrame(row, EVENT_SCHEMA).coalesce(1).write.mode("overwrite")
-     .parquet(f"{path.rstrip('/')}/marker-{uuid.uuid4().hex[:12]}"))
-
-
-def read_markers(spark: SparkSession, path: str) -> DataFrame:
-    """The close markers written under ``path``, as a stream of ``EVENT_SCHEMA`` rows."""
-    return spark.readStream.schema(EVENT_SCHEMA).parquet(f"{path.rstrip('/')}/*/*.parquet")
-
-
-def _us(ts) -> int:
-    if ts is None or pd.isna(ts):
-        return None
-    return int(pd.Timestamp(ts).value // 1000)
-
-
-def _replay(key, pdfs, state):
-    """Buffer an account's events; apply those at or before the watermark, in order."""
-    if key[0] == MARKER_USER:
-        for _ in pdfs:
-            pass
-        return
-    if state.exists:
-        plan, period_end, rows, maps, applied, pending_json = state.get
-        pending = json.loads(pending_json)
-        period_end = _us(period_end)
-    else:
-        plan, period_end, rows, maps, applied, pending = "free", None, 0, 0, 0, []
-    for pdf in pdfs:
-        for r in pdf.itertuples(index=False):
-            pending.append([_us(r.ts), int(r.kind), int(r.id), int(r.rows), bool(r.reset),
-                            bool(r.plan_change), r.tier, _us(r.period_end)])
-    watermark_us = state.getCurrentWatermarkMs() * 1000
-    pending.sort(key=lambda e: (e[0], e[1], e[2]))
-    final = [e for e in pending if e[0] <= watermark_us]
-    pending = [e for e in pending if e[0] > watermark_us]
-    for ts, kind, _id, n_rows, reset, plan_change, tier, pe in final:
-        if plan_change:
-            plan, period_end = tier, pe
-            if reset:
-                rows, maps = 0, 0
-        else:
-            rows, maps = rows + n_rows, maps + 1
-        applied += 1
-    end = None if period_end is None else pd.Timestamp(period_end * 1000)
-    state.update((plan, end, rows, maps, applied, json.dumps(pending)))
-    if pending:
-        state.setTimeoutTimestamp(pending[0][0] // 1000 + 1)
-    yield pd.DataFrame({"user_id": [key[0]], "plan": [plan], "subscription_period_end": [end],
-                        "monthly_projected_rows": [rows], "monthly_projections": [maps],
-                        "applied": [applied]})
+def _since_reset(events: DataFrame) -> DataFrame:
+    """Each account's distinct events from its last reset on; nothing before can still matter."""
+    order = F.struct("ts", "kind", "id")
+    last = (events.where("reset").groupBy(F.col("user_id").alias("owner"))
+            .agg(F.max(order).alias("last_reset")))
+    return (events.dropDuplicates(["user_id", "kind", "id"])
+            .join(last, F.col("user_id") == F.col("owner"), "left")
+            .where(F.col("last_reset").isNull() | (order >= F.col("last_reset")))
+            .select(*events.columns))
 
 
 def account_state_table(root: str, accounts: DataFrame) -> KeyedTable:
-    """Latest emitted state per account, shown for every account (default free)."""
-    def latest(rows: DataFrame) -> DataFrame:
-        best = rows.groupBy("user_id").agg(
-            F.max_by(F.struct(*[c for c in _cols(STATE_OUT_SCHEMA) if c != "user_id"]),
-                     F.col("applied")).alias("s"))
-        return best.select("user_id", "s.*")
-
-    def view(cur: DataFrame) -> DataFrame:
-        joined = accounts.select("user_id").join(cur, "user_id", "left")
-        return joined.select(
-            "user_id", F.coalesce("plan", F.lit("free")).alias("plan"), "subscription_period_end",
-            F.coalesce("monthly_projected_rows", F.lit(0)).cast("bigint").alias("monthly_projected_rows"),
-            F.coalesce("monthly_projections", F.lit(0)).cast("int").alias("monthly_projections"))
-    return KeyedTable(root, STATE_OUT_SCHEMA, latest, view=view)
-
-
-def _cols(schema: str) -> list[str]:
-    return [part.strip().split(" ")[0] for part in schema.split(",")]
-
-
-def stream_account_state(events: DataFrame, table: KeyedTable, checkpoint: str,
-                         delay: str = "3 days", **kw):
-    """Replay a stream of ``account_events`` (plus close markers) into ``table``.
-
-    Events wait in per-account state until the watermark (latest event time
-    minus ``delay``) passes them. Events later than that are dropped by the
-    watermark; choose ``delay`` above the stream's worst lateness. State per
-    account holds only its events within the delay.
+    """Events that count for each account's current period, shown as the state of every account."""
+    def view(events: DataFrame) -> DataFrame:
+        change = F.when(F.col("plan_change"), F.struct("ts", "kind", "id"))
+        state = events.groupBy("user_id").agg(
+            F.max_by(F.struct("tier", "period_end"), change).alias("last"),
+            F.sum(F.when(~F.col("plan_change"), F.col("rows"))).alias("rows"),
+            F.count_if(~F.col("plan_change")).alias("maps"))
+        return accounts.select("user_id").join(state, "user_id", "left").select(
+            "user_id", F.coalesce("last.tier", F.lit("free")).alias("plan"),
+            F.col("last.period_end").alias("subscription_period_end"),
+            F.coalesce("rows", F.lit(0)).cast("bigint").alias("monthly_projected_rows"),
+            F.coalesce("maps", F.lit(0)).cast("int").alias("monthly_projections"))
+    return KeyedTable(root, EVENT_SCHEMA, _since_reset, view=view)
+
+
+def stream_account_state(events: DataFrame, table: KeyedTable, checkpoint: str, **kw):
+    """Keep ``table`` current from a stream of ``account_events``.
+
+    The table holds the events of each account since its last reset, so an event
+    counts however late it arrives and whichever source runs ahead, and a
+    redelivered one changes nothing. Monthly resets bound what is kept.
     """
-    timed = events.withWatermark("ts", delay)
-    replayed = (timed.groupBy("user_id")
-                .applyInPandasWithState(_replay, STATE_OUT_SCHEMA, _STATE_SCHEMA, "update",
-                                        GroupStateTimeout.EventTimeTimeout))
-    return run_into(replayed, table, checkpoint, output_mode="update", **kw)
+    return run_into(events, table, checkpoint, **kw)
