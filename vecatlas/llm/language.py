@@ -176,7 +176,7 @@ def fit(texts: pa.Array, labels: np.ndarray, languages: list[str], seed: int = 0
 
 def train(docs: DataFrame, text: str = "text", label: str = "lang", key: str = "doc_id",
           most: int = FIT_DOCUMENTS) -> Field:
-    """Fit a field on up to ``most`` documents with a label, chosen by a hash of the key.
+    """Fit a field on about ``most`` documents with a label, or all if fewer, chosen by a hash of the key.
 
     Tasks fit a part each and the weights are averaged. Rows with a null text or
     label don't count. Every distinct label of the sample is a language; without
@@ -185,7 +185,10 @@ def train(docs: DataFrame, text: str = "text", label: str = "lang", key: str = "
     known = (docs.select(F.xxhash64(F.lit(8), key).alias("order"), F.col(text).cast("string").alias("text"),
                          F.col(label).cast("string").alias("label"))
              .where("text is not null and label is not null"))
-    sample = known.orderBy("order", "text").limit(most)
+    count = known.count()
+    # A hash picks the documents, so no text is moved to choose them.
+    share = F.shiftrightunsigned("order", 11) / F.lit(float(2**53))
+    sample = known.where(share < F.lit(most / max(count, 1)))
     languages = sorted(r[0] for r in sample.select("label").distinct().collect()) or ["und"]
 
     def learn(table: pa.Table) -> pa.Table:
@@ -194,7 +197,8 @@ def train(docs: DataFrame, text: str = "text", label: str = "lang", key: str = "
         field = fit(pa.concat_arrays(table.column("text").chunks), labels, languages)
         return pa.table({"weights": pa.array([np.concatenate([p.ravel() for p in field[1:]]).tobytes()], pa.binary())})
 
-    parts = (sample.withColumn("part", F.pmod(F.col("order"), F.lit(PARTS))).groupBy("part")
+    parts = (sample.withColumn("part", F.pmod(F.col("order"), F.lit(PARTS)).cast("int"))
+             .repartitionById(PARTS, "part").groupBy("part")
              .applyInArrow(learn, "weights binary").collect())
     k = len(languages)
     shapes = [(1 << BITS, k), (1 << BITS + 2, k), (k, k), (k,)]
