@@ -24,6 +24,16 @@ def check_packing(rows, capacity):
     return len(bins)
 
 
+def test_a_full_memory_changes_no_ids(monkeypatch):
+    texts = [t or "" for _, t, *_ in documents()]
+    plain = Tokenizer.from_file(packing.default_tokenizer())
+    monkeypatch.setattr(packing, "REMEMBERED_WORDS", 50)
+    words = packing.WordTokenizer(packing.default_tokenizer())
+    for i in range(0, len(texts), 7):
+        for t, ids in zip(texts[i:i + 7], words.ids(texts[i:i + 7]), strict=True):
+            assert np.frombuffer(ids, "<u4").tolist() == plain.encode(t, add_special_tokens=False).ids
+
+
 def test_pieces_are_the_tokenizers_ids(spark):
     rows = documents() + [(9001, "It's O'Clock, über-ΣΑΣ. x\x1fy<|endoftext|> 12²3a,b_c... É!É é,́", None, None, 0)]
     path = packing.default_tokenizer()

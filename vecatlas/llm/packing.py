@@ -26,6 +26,23 @@ GROUP_PIECES = 100_000
 PARTS = re.compile(r"[^\W_]+(?=[!-&(-/:-@\[-`{-~])|.+", re.DOTALL)
 
 
+class _Memory(dict):
+    """Remembers the first ``REMEMBERED_WORDS`` entries for good and later ones until the next are learned."""
+
+    def __init__(self):
+        super().__init__()
+        self.latest: dict[str, bytes] = {}
+
+    def __missing__(self, key: str) -> bytes:
+        return self.latest[key]
+
+    def learn(self, entries) -> None:
+        if len(self) < REMEMBERED_WORDS:
+            self.update(entries)
+        else:
+            self.latest = dict(entries)
+
+
 class WordTokenizer:
     """Token ids of texts by a tokenizer that drops white space and ignores case.
 
@@ -37,28 +54,26 @@ class WordTokenizer:
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
-        self.words: dict[str, bytes] = {}
-        self.parts: dict[str, bytes] = {}
+        self.words = _Memory()
+        self.parts = _Memory()
 
-    def _learn(self, words: list[str]) -> dict[str, bytes]:
-        cut = {w: PARTS.findall(w.encode("utf-8", "replace").lower().decode()) for w in words}
-        new = list({p for parts in cut.values() for p in parts if p not in self.parts})
+    def _learn(self, words: list[str]) -> None:
+        lower = "\n".join(words).encode("utf-8", "replace").lower().decode().split("\n")  # A-Z alone
+        cut = [(w,) if w.isalpha() else PARTS.findall(w) for w in lower]
+        new = list(set().union(*cut) - self.parts.keys())
         encoded = self.tokenizer.encode_batch_fast(new, add_special_tokens=False)
-        found = {p: np.array(e.ids, "<u4").tobytes() for p, e in zip(new, encoded, strict=True)}
-        known = self.parts
-        ids = {w: b"".join([found[p] if p in found else known[p] for p in parts])
-               for w, parts in cut.items()}
-        for memory, more in ((self.parts, found), (self.words, ids)):
-            if len(memory) < REMEMBERED_WORDS:
-                memory.update(more)
-        return ids
+        self.parts.learn(zip(new, [np.array(e.ids, "<u4").tobytes() for e in encoded], strict=True))
+        of_part = self.parts.__getitem__
+        self.words.learn(zip(words, [of_part(c[0]) if len(c) == 1 else b"".join(map(of_part, c)) for c in cut],
+                             strict=True))
 
     def ids(self, texts: list[str]) -> list[bytes]:
         texts = [t.replace("\n", " ").split(" ") for t in texts]
-        known = self.words
-        new = list({w for words in texts for w in words if w not in known})
-        fresh = self._learn(new) if new else {}
-        return [b"".join([known[w] if w in known else fresh[w] for w in words]) for words in texts]
+        new = list(set().union(*texts) - self.words.keys())
+        if new:
+            self._learn(new)
+        of_word = self.words.__getitem__
+        return [b"".join(map(of_word, words)) for words in texts]
 
 
 @cache
