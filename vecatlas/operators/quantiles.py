@@ -1,20 +1,19 @@
 """Exact quantiles and global positions without a single-task sort.
 
-Spark's exact ``percentile`` keeps every value of a group in one buffer. That
-is fine up to a few million values; beyond ``EXACT_IN_MEMORY_LIMIT`` the
-quantiles are found by rank instead: the column is range-partitioned and
-sorted, each row gets its global position from per-partition counts, and only
-the rows at the wanted ranks reach the driver.
+Spark's exact ``percentile`` keeps every value of a group in one buffer, so
+quantiles are found by rank instead: equal values are counted first, which
+leaves no value with many rows, the distinct values are range-partitioned, and
+per-partition counts tell which ranges hold the wanted ranks. Only the values
+at those ranks reach the driver.
 """
 
 from __future__ import annotations
 
 import math
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-EXACT_IN_MEMORY_LIMIT = 2_000_000
 _ROW_BITS = 33  # monotonically_increasing_id keeps the row index in the low 33 bits
 
 
@@ -43,50 +42,47 @@ def with_positions(df: DataFrame, *order_cols, name: str = "pos") -> DataFrame:
             .drop(mid))
 
 
-def exact_quantiles(df: DataFrame, col: str, fractions) -> list:
-    """Linear-interpolation quantiles (rank p * (n - 1)) of the non-null, non-NaN values."""
-    fractions = [float(p) for p in fractions]
-    c = F.col(col).cast("double")
-    vals = df.select(c.alias("v")).where(F.col("v").isNotNull() & ~F.isnan("v"))
-    n = vals.count()
-    if n == 0:
-        return [None] * len(fractions)
-    if n <= EXACT_IN_MEMORY_LIMIT:
-        row = vals.agg(F.percentile("v", F.array(*[F.lit(p) for p in fractions]))).first()
-        return [float(x) for x in row[0]]
-    wanted = sorted({r for p in fractions for r in (math.floor(p * (n - 1)), math.ceil(p * (n - 1)))})
-    picked = (with_positions(vals, "v").where(F.col("pos").isin(wanted))
-              .select("pos", "v").collect())
-    at = {int(r["pos"]): float(r["v"]) for r in picked}
-    out = []
-    for p in fractions:
-        pos = p * (n - 1)
-        lo, hi = math.floor(pos), math.ceil(pos)
-        out.append(at[lo] + (at[hi] - at[lo]) * (pos - lo))
-    return out
+def exact_quantiles_many(df: DataFrame, cols, fractions) -> dict:
+    """Linear-interpolation quantiles (rank p * (n - 1)) of several columns, all found together.
 
+    Nulls and NaN are skipped; a column without other values gives None.
+    """
+    cols, fractions = list(cols), [float(p) for p in fractions]
+    if not cols:
+        return {}
+    each = F.explode(F.array(*[F.struct(F.lit(i).alias("c"), F.col(col).cast("double").alias("v"))
+                               for i, col in enumerate(cols)]))
+    values = (df.select(each.alias("e")).select("e.c", "e.v")
+              .where(F.col("v").isNotNull() & ~F.isnan("v")).groupBy("c", "v").agg(F.count("*").alias("n")))
+    ranges = (values.repartitionByRange("c", "v").withColumn("part", F.spark_partition_id())
+              .checkpoint(eager=True))
+
+    held, totals = [], dict.fromkeys(range(len(cols)), 0)
+    for row in ranges.groupBy("c", "part").agg(F.sum("n").alias("n")).orderBy("c", "part").collect():
+        held.append((row["c"], row["part"], totals[row["c"]], row["n"]))
+        totals[row["c"]] += row["n"]
+    places = {c: [p * (n - 1) for p in fractions] for c, n in totals.items() if n}
+    wanted = {c: sorted({r for at in ats for r in (math.floor(at), math.ceil(at))}) for c, ats in places.items()}
+
+    # Only the ranges that hold a wanted rank are sorted.
+    lookups = [(c, part, rank, rank - start) for c, part, start, n in held
+               for rank in wanted[c] if start <= rank < start + n]
+    found = {}
+    if lookups:
+        ranks = df.sparkSession.createDataFrame(lookups, "c int, part int, rank bigint, offset bigint")
+        near = ranges.join(F.broadcast(ranks.select("c", "part").distinct()), ["c", "part"], "left_semi")
+        sums = near.withColumn("end", F.sum("n").over(Window.partitionBy("c", "part").orderBy("v")))
+        picked = sums.join(F.broadcast(ranks), ["c", "part"]).where(
+            (F.col("offset") < F.col("end")) & (F.col("offset") >= F.col("end") - F.col("n")))
+        found = {(r["c"], r["rank"]): r["v"] for r in picked.select("c", "rank", "v").collect()}
 
-def exact_quantiles_many(df: DataFrame, cols, fractions) -> dict:
-    """Exact quantiles for several columns; one aggregate when all are small."""
-    fractions = [float(p) for p in fractions]
-    checks = []
-    for col in cols:
-        c = F.col(col).cast("double")
-        checks.append(F.count(F.when(c.isNotNull() & ~F.isnan(c), 1)).alias(col))
-    counts = df.agg(*checks).first().asDict()
     out = {}
-    small = [c for c in cols if 0 < counts[c] <= EXACT_IN_MEMORY_LIMIT]
-    if small:
-        aggs = []
-        for col in small:
-            c = F.col(col).cast("double")
-            aggs.append(F.percentile(F.when(~F.isnan(c), c),
-                                     F.array(*[F.lit(p) for p in fractions])).alias(col))
-        row = df.agg(*aggs).first().asDict()
-        out.update({c: [float(x) for x in row[c]] for c in small})
-    for col in cols:
-        if counts[col] == 0:
-            out[col] = None
-        elif col not in out:
-            out[col] = exact_quantiles(df, col, fractions)
+    for c, col in enumerate(cols):
+        out[col] = [_between(found[c, math.floor(at)], found[c, math.ceil(at)], at) for at in places[c]] \
+            if c in places else None
     return out
+
+
+def _between(low: float, high: float, at: float) -> float:
+    share = at - math.floor(at)
+    return low if low == high or not share else (1 - share) * low + share * high
