@@ -116,7 +116,8 @@ def train(docs: DataFrame, labels: DataFrame, key: str = "doc_id", text: str = "
     positive = marked.where("toxic").select("id").distinct()
     chosen = (positive.orderBy(order).limit(most_positive).withColumn("positive", F.lit(True)).unionByName(
         texts.select("id").orderBy(order).limit(min(most_unlabelled, members * MEMBER_UNLABELLED)).withColumn("positive", F.lit(False))))
-    sample = texts.join(chosen, "id").withColumn("member", F.pmod(F.xxhash64(F.lit(6), "id"), F.lit(members)))
+    # The limits bound the chosen keys, so they travel to the texts and no other text is moved.
+    sample = texts.join(F.broadcast(chosen), "id").withColumn("member", F.pmod(F.xxhash64(F.lit(6), "id"), F.lit(members)))
 
     def learn(table: pa.Table) -> pa.Table:
         table = table.combine_chunks()
