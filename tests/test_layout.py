@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from vecatlas.operators import graph as G
 from vecatlas.operators import umap as U
+from vecatlas.operators.celltree import tree_cells
 from vecatlas.plans import layout_jobs as L
 from vecatlas.plans.maps import build_map, read_status
 from vecatlas.session import work_path
@@ -71,6 +72,36 @@ def test_approx_graph_recall_and_shape(spark, sf001):
     assert check.where(F.abs(F.col("dist") - F.col("true")) > 1e-6 * F.greatest(F.lit(1.0), "true")).count() == 0
 
 
+def test_approx_graph_over_several_levels(spark, sf001):
+    exact = L.knn_graph_job(spark, sf001).checkpoint(eager=True)
+    approx = G.approx_knn_graph(read_table(spark, sf001, "vec_items"), rows_per_cell=300, fanout=4)
+    assert G.graph_recall(approx, exact) >= 0.9
+
+
+def _vectors(spark, X):
+    return spark.createDataFrame([(i, [float(v) for v in x]) for i, x in enumerate(X)],
+                                 "item_id bigint, embedding array<float>")
+
+
+def test_tree_cells_split_clusters_over_levels(spark):
+    rng = np.random.default_rng(5)
+    centres = rng.normal(size=(16, 8)) * 50
+    X = np.repeat(centres, 40, axis=0) + rng.normal(size=(640, 8))
+    cells = tree_cells(_vectors(spark, X), 40, dim=8, fanout=4).toPandas()
+    assert sorted(cells["item_id"]) == list(range(640))
+    assert cells["cell"].nunique() >= 8
+    assert cells["cell"].value_counts().max() <= 200
+
+
+def test_tree_cells_keep_copies_together_and_leave_out_unsound_vectors(spark):
+    X = np.ones((300, 4))
+    X[0, 1], X[1, 2] = np.nan, np.inf
+    cells = tree_cells(_vectors(spark, X), 10, spread=2, dim=4, fanout=3).toPandas()
+    assert sorted(cells["item_id"]) == list(range(2, 300))
+    assert cells["cell"].nunique() == 1
+    assert tree_cells(_vectors(spark, X).where("item_id < 0"), 10, dim=4).count() == 0
+
+
 def _brute_fuzzy(edges, k):
     by_src = {}
     for s, d, dist, rank in edges:

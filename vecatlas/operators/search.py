@@ -191,12 +191,6 @@ def hybrid_ann_search(cells: DataFrame, queries: DataFrame, centroids: DataFrame
     return out.select("query_id", key, "dist", "rank")
 
 
-def _sum_arrays(col: str, dim: int):
-    zero = F.array_repeat(F.lit(0.0).cast("double"), dim)
-    return F.aggregate(F.collect_list(col), zero,
-                       lambda acc, v: F.zip_with(acc, v, lambda a, b: a + b))
-
-
 def train_cells(items: DataFrame, n_cells: int = 64, dim: int = 64,
                 init: DataFrame | None = None, iterations: int = 10, seed: int = 42,
                 vec: str = "embedding", key: str = "item_id") -> DataFrame:
@@ -246,7 +240,8 @@ def train_cells(items: DataFrame, n_cells: int = 64, dim: int = 64,
                     schema=sum_schema)
 
         sums = (pts.select(vec).mapInArrow(partial_sums, "cell_id bigint, n bigint, s array<double>")
-                .groupBy("cell_id").agg(F.sum("n").alias("n"), _sum_arrays("s", dim).alias("s"))
+                .groupBy("cell_id").agg(F.sum("n").alias("n"),
+                     F.array(*[F.sum(F.col("s")[i]) for i in range(dim)]).alias("s"))
                 .toPandas())
         pos = {int(c): i for i, c in enumerate(cell_ids)}
         for cid, n, s in zip(sums["cell_id"], sums["n"], sums["s"]):
