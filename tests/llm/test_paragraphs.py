@@ -60,6 +60,30 @@ def test_repeated_passages_go_and_other_text_stays(spark, monkeypatch, size):
     assert out[43].n_removed == 60 and out[43].row.text == rows[43].split("\n")[1]
 
 
+@pytest.mark.parametrize("size", [500, 4 << 20])
+def test_passages_over_several_lines_go_whole(spark, monkeypatch, size):
+    """Invented passages in short lines, between other text in the same line or on lines of their own."""
+    monkeypatch.setattr(chunks, "CHUNK_BYTES", size)
+    rng = random.Random(5)
+    rows, want = [], {}
+    for i, lines in enumerate([[10, 25, 12, 8], [25, 25], [7] * 8, [1] * 20]):
+        passage = "\n".join(sentence(rng, n) for n in lines)
+        a, b, c, d, e, f = (sentence(rng, 12) for _ in range(6))
+        texts = f"{a} {passage} {b}", f"{c} {passage} {d}", f"{e}\n{passage}\n{f}", " ".join(passage.split()[:19])
+        rows += [(10 * i + j, text) for j, text in enumerate(texts)]
+        left = (texts[0], 0), (f"{c} {d}", sum(lines)), (f"{e}\n{f}", sum(lines)), (texts[3], 0)
+        want |= {10 * i + j: x for j, x in enumerate(left)}
+    assert {i: (r.row.text, r.n_removed) for i, r in removed(spark, rows).items()} == want
+
+
+def test_short_lines_from_different_documents_stay(spark):
+    """Invented lines that earlier documents have, but not one after the other."""
+    rng = random.Random(9)
+    a, b, c = (sentence(rng, 15) for _ in range(3))
+    out = removed(spark, [(1, a), (2, b), (3, c), (4, f"{a}\n{b}\n{c}")])
+    assert out[4].n_removed == 0
+
+
 def test_odd_rows_and_clashing_columns(spark):
     rng = random.Random(7)
     text = sentence(rng, 30)

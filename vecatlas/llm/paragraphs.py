@@ -6,10 +6,11 @@ Jaccard similarity of their sets, and those of 0.8 or more are linked. Of each
 connected group the first paragraph stays.
 
 A passage can also sit in the middle of a paragraph, where it is too small a
-part to make the two alike. So each paragraph is also cut into pieces of a few
-words at places that the words around them choose, which are the same places in
-every copy of a passage. Such a piece is a paragraph whose signature is its one
-exact hash; runs of pieces that an earlier document has are removed too.
+part to make the two alike, or spread over many short lines. So every run of 20
+words that an earlier document has is removed too, whatever line breaks lie in
+it. Equal runs have the same lead, the smallest hash of a few words in them.
+Chunks first learn which leads occur in other documents; only the runs with
+those are then compared, each by one exact hash.
 """
 
 from __future__ import annotations
@@ -26,12 +27,13 @@ from .words import SpanHashes, Words, mixed
 
 SHINGLE = 5
 SIMILARITY = 0.8
-# Fewest words of a paragraph or a run of pieces that is removed.
+# Fewest words of a paragraph or a passage that is removed.
 MIN_WORDS = 20
+# Words of a lead, and places that it can have in a run of MIN_WORDS words.
+LEAD = 8
+PLACES = MIN_WORDS - LEAD + 1
 # A pair of similarity s meets with probability 1 - (1 - s^3)^9: 0.998 at 0.8.
 BANDS, BAND_ROWS = 9, 3
-# A cut lies where a word's hash is the smallest of so many words on each side.
-REACH = 4
 BUCKET_BYTES = 8 << 20
 
 _RANDOM = np.random.default_rng(21)
@@ -65,19 +67,48 @@ class Paragraphs(Words):
         kept = np.nonzero(whole)[0]
         return code[kept], np.searchsorted(kept, self.first)
 
-    def pieces(self) -> tuple[np.ndarray, np.ndarray]:
-        """(first word, last word + 1) of the pieces of all paragraphs."""
-        n = self.start.size
-        if not n:
-            return self.first, self.first
-        padded = np.r_[np.full(REACH, 2**64 - 1, np.uint64), self.hash, np.full(REACH, 2**64 - 1, np.uint64)]
-        pair = mixed(padded[:-1] + padded[1:] * np.uint64(3))
-        pair = np.r_[pair, np.uint64(2**64 - 1)]
-        least = np.lib.stride_tricks.sliding_window_view(pair, 2 * REACH + 1).min(1)
-        cut = pair[REACH:REACH + n] == least
-        cut[self.first] = True
-        first = np.nonzero(cut)[0]
-        return first, np.r_[first[1:], n]
+
+class Runs:
+    """All runs of MIN_WORDS words that lie in one document of a chunk."""
+
+    def __init__(self, words: Paragraphs):
+        self.words = words
+        n = max(0, words.start.size - MIN_WORDS + 1)
+        at = np.arange(max(0, words.start.size - LEAD + 1))
+        hashes = words.exact(at, at + LEAD)
+        lead = hashes[:n].copy()
+        for i in range(1, PLACES):
+            np.minimum(lead, hashes[i:i + n], out=lead)
+        self.first = np.nonzero(words.doc[:n] == words.doc[MIN_WORDS - 1:])[0]  # first word of each run
+        lead, doc = lead[self.first], words.doc[self.first]
+        new = (np.diff(lead, prepend=np.uint64(0)) != 0) | (np.diff(doc, prepend=-1) != 0)
+        self.leads, which = np.unique(lead[new], return_inverse=True)
+        self.which = which[np.cumsum(new) - 1]
+        least, most = np.full((2, self.leads.size), [[np.iinfo(np.int64).max], [np.iinfo(np.int64).min]])
+        np.minimum.at(least, which, words.ids[doc[new]])
+        np.maximum.at(most, which, words.ids[doc[new]])
+        self.shared = least < most  # leads that several documents of this chunk have
+
+    def distinct(self, elsewhere: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """(hash, smallest id) of the distinct runs whose lead other documents have.
+
+        Keeps only those runs; ``which`` then has the number of each one's hash.
+        """
+        self.first = self.first[(self.shared | elsewhere)[self.which]]
+        keys, self.which = np.unique(self.words.exact(self.first, self.first + MIN_WORDS), return_inverse=True)
+        least = np.full(keys.size, np.iinfo(np.int64).max)
+        np.minimum.at(least, self.which, self.owner())
+        return keys, least
+
+    def owner(self) -> np.ndarray:
+        return self.words.ids[self.words.doc[self.first]]
+
+    def covered(self, known: np.ndarray) -> np.ndarray:
+        """For each word, whether it lies in a run that is ``known``."""
+        steps = np.zeros(self.words.start.size + 1, np.int32)
+        steps[self.first[known]] += 1
+        steps[self.first[known] + MIN_WORDS] -= 1
+        return np.cumsum(steps[:-1]) > 0
 
 
 def alike(sets: list[np.ndarray], similarity: float) -> np.ndarray:
@@ -203,17 +234,40 @@ def _repeated_paragraphs(chunks: DataFrame) -> DataFrame:
             .agg(F.collect_list("line").alias("lines"), F.collect_list("kept").alias("sources")))
 
 
-def _known_pieces(chunks: DataFrame) -> DataFrame:
-    """``chunk, known, sources``: for each distinct piece of a chunk, whether an earlier document has it."""
-    bits = max(0, (chunks.count() * ch.CHUNK_BYTES // BUCKET_BYTES).bit_length())
+def _bits(chunks: DataFrame) -> int:
+    return max(0, (chunks.count() * ch.CHUNK_BYTES // BUCKET_BYTES).bit_length())
+
 
+def _leads_elsewhere(chunks: DataFrame, bits: int) -> DataFrame:
+    """``chunk, elsewhere``: for each distinct lead of a chunk, whether another chunk has it."""
     def tell(row):
-        keys, least, _ = distinct_pieces(Paragraphs(row))
+        leads = Runs(Paragraphs(row)).leads
+        yield ch.questions(row["chunk"], {b: leads[s].tobytes() for b, s in ch.by_range(leads, bits).items()})
+
+    def compare(blobs):
+        arrays = [np.frombuffer(b, np.uint64) for b in blobs]
+        _, which, count = np.unique(np.concatenate(arrays), return_inverse=True, return_counts=True)
+        return [ch.packed_bits(x) for x in np.split(count[which] > 1, np.cumsum([a.size for a in arrays])[:-1])]
+
+    return ch.answers(ch.each_chunk(chunks, tell, ch.ROWS), compare, "elsewhere")
+
+
+def _known_runs(chunks: DataFrame, bits: int) -> DataFrame:
+    """``chunk, known``: for each distinct run of a chunk, whether an earlier document has it.
+
+    ``chunks`` has the answers on leads, too.
+    """
+    def tell(row):
+        runs = Runs(Paragraphs(row))
+        keys, least = runs.distinct(ch.unpacked_bits(row["elsewhere"], runs.leads.size))
+        # All first bytes, then all second ones and so on: sorted hashes and near ids pack better.
         yield ch.questions(row["chunk"], {
-            b: ch.packed(np.stack([keys[s], least[s].view(np.uint64)])) for b, s in ch.by_range(keys, bits).items()})
+            b: ch.packed(np.r_[keys[s], least[s].view(np.uint64)].view(np.uint8).reshape(-1, 8).T)
+            for b, s in ch.by_range(keys, bits).items()})
 
     def compare(blobs):
-        arrays = [ch.unpacked(b, np.uint64).reshape(2, -1) for b in blobs]
+        arrays = [np.ascontiguousarray(ch.unpacked(b, np.uint8).reshape(8, -1).T).view(np.uint64).reshape(2, -1)
+                  for b in blobs]
         keys, ids = np.concatenate([a[0] for a in arrays]), np.concatenate([a[1] for a in arrays]).view(np.int64)
         distinct, which = np.unique(keys, return_inverse=True)
         least = np.full(distinct.size, np.iinfo(np.int64).max)
@@ -223,21 +277,15 @@ def _known_pieces(chunks: DataFrame) -> DataFrame:
     return ch.answers(ch.each_chunk(chunks, tell, ch.ROWS), compare, "known")
 
 
-def distinct_pieces(words: Paragraphs) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """(hash, smallest id) of a chunk's distinct pieces, and the number of each piece's."""
-    keys, which = np.unique(words.exact(*words.pieces()), return_inverse=True)
-    least = np.full(keys.size, np.iinfo(np.int64).max)
-    np.minimum.at(least, which, words.ids[words.doc[words.pieces()[0]]])
-    return keys, least, which
-
-
 def remove_repeated_paragraphs(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
     """Remove paragraphs and passages of 20 words or more that a document with a smaller key has.
 
+    A passage is any run of words, also over several lines of any length.
+
     Returns ``row`` (the input row as a struct, with what is left of the text),
     ``n_words``, ``n_removed`` (words) and ``repeats`` (the smallest keys of the
     groups that removed paragraphs belong to). Repeats within one document and
-    shorter lines stay. Null and empty texts stay as they are, a null key counts
+    shorter passages stay. Null and empty texts stay as they are, a null key counts
     as the smallest, rows with equal keys don't remove each other's text, and
     other columns may have any names.
     """
@@ -246,19 +294,16 @@ def remove_repeated_paragraphs(docs: DataFrame, key: str = "doc_id", text: str =
                        F.struct(*[F.col(c) if c != text else F.col(c).isNull().alias(c) for c in names]).alias("row"))
     chunks = stored(ch.chunk_rows(rows), "chunks")
     found = stored(_repeated_paragraphs(chunks), "repeated-paragraphs")
-    known = stored(_known_pieces(chunks), "known-pieces")
+    bits = _bits(chunks)
+    told = chunks.join(stored(_leads_elsewhere(chunks, bits), "leads-elsewhere"), "chunk", "left")
+    known = stored(_known_runs(told, bits), "known-runs")
 
     def remove(row):
         words = Paragraphs(row)
-        first, last = words.pieces()
-        _, least, which = distinct_pieces(words)
-        gone = ch.unpacked_bits(row["known"], least.size)[which]
-        gone |= words.ids[words.doc[first]] > least[which]
-        # Runs of known pieces within a paragraph, if they have enough words.
-        line = words.line[first] if first.size else first
-        run = np.cumsum((np.diff(gone, prepend=False) != 0) | (np.diff(line, prepend=-1) != 0))
-        gone &= np.bincount(run, last - first, run.max() + 1 if run.size else 0)[run] >= MIN_WORDS
-        removed = np.repeat(gone, last - first)
+        runs = Runs(words)
+        _, least = runs.distinct(ch.unpacked_bits(row["elsewhere"], runs.leads.size))
+        gone = ch.unpacked_bits(row["known"], least.size)[runs.which]
+        removed = runs.covered(gone | (runs.owner() > least[runs.which]))
         whole = np.zeros(words.first.size, bool)
         whole[row["lines"] or []] = True
         removed |= whole[words.line]
@@ -284,7 +329,7 @@ def remove_repeated_paragraphs(docs: DataFrame, key: str = "doc_id", text: str =
             names=["row", "n_words", "n_removed", "repeats"])
 
     row_type = docs.withColumn(text, F.col(text).cast("string")).select(F.struct(*names).alias("row")).schema
-    return (ch.each_chunk(chunks.join(found, "chunk", "left").join(known, "chunk", "left"), remove,
+    return (ch.each_chunk(told.join(found, "chunk", "left").join(known, "chunk", "left"), remove,
                           f"row {row_type['row'].dataType.simpleString()}, n_words bigint, n_removed bigint, repeats array<bigint>")
             .withColumn("repeats", F.transform("repeats", lambda x: F.nullif(x, F.lit(-(2**63))))))
 
