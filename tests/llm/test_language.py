@@ -44,6 +44,16 @@ def test_held_out_documents_and_switches(spark):
     assert np.mean(labels == np.repeat(["aa", "cc", "bb", "bb"], [25, 25, 25, 5])) >= 0.95
 
 
+def test_rare_languages_of_large_tables_are_learned(spark):
+    rng = random.Random(8)
+    rows = [(i, text(rng, lang, 20), lang) for i, lang in enumerate(["aa", "bb"] * 3000 + ["cc"] * 60)]
+    field = language.train(spark.createDataFrame(rows, "doc_id bigint, text string, lang string"), most=10)
+    assert field.languages == ["aa", "bb", "cc"]
+    new = [(i, text(rng, lang, 20), lang) for i, lang in enumerate(list(PARTS) * 20)]
+    out = language.predict(spark.createDataFrame(new, "doc_id bigint, text string, lang string"), field).collect()
+    assert np.mean([r.lang == r.row.lang for r in out]) >= 0.95
+
+
 def test_odd_rows(spark):
     docs = spark.createDataFrame([*documents(), (1, "…—😀 12", "en", None, 1), (None, "é", None, None, 1)], DOCS)
     out = language.predict(docs, language.train(docs)).collect()

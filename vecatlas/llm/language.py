@@ -19,8 +19,10 @@ from .tables import row_slices
 from .words import NO_LETTER, Words, joined, mixed
 
 BATCH_BYTES = 2 << 20
-# Most labelled documents that the field is fitted on, and parts that are fitted apart and averaged.
+# Labelled documents that the field is fitted on, and parts that are fitted apart and averaged.
 FIT_DOCUMENTS, PARTS = 4_000, 4
+# Documents that each language has among them at least, or all of its own if it has fewer.
+LANGUAGE_DOCUMENTS = 200
 # Words of each training sequence, and how long its runs of one language are on average.
 SEQUENCE, RUN = 60, 15
 BITS = 15
@@ -175,21 +177,25 @@ def fit(texts: pa.Array, labels: np.ndarray, languages: list[str], seed: int = 0
 
 
 def train(docs: DataFrame, text: str = "text", label: str = "lang", key: str = "doc_id",
-          most: int = FIT_DOCUMENTS) -> Field:
+          most: int = FIT_DOCUMENTS, each: int = LANGUAGE_DOCUMENTS) -> Field:
     """Fit a field on about ``most`` documents with a label, or all if fewer, chosen by a hash of the key.
 
-    Tasks fit a part each and the weights are averaged. Rows with a null text or
-    label don't count. Every distinct label of the sample is a language; without
-    any, all text is ``und``.
+    A language that would have fewer than ``each`` of them gets about ``each``, or
+    all it has, so that rare ones are learned from tables of any size. Tasks fit a
+    part each and the weights are averaged. Rows with a null text or label don't
+    count. Every distinct label is a language; without any, all text is ``und``.
     """
     known = (docs.select(F.xxhash64(F.lit(8), key).alias("order"), F.col(text).cast("string").alias("text"),
                          F.col(label).cast("string").alias("label"))
              .where("text is not null and label is not null"))
-    count = known.count()
+    counts = {r["label"]: r["count"] for r in known.groupBy("label").count().collect()}
+    total = sum(counts.values())
+    shares = docs.sparkSession.createDataFrame(
+        [(x, max(most / total, each / n)) for x, n in counts.items()], "label string, share double")
     # A hash picks the documents, so no text is moved to choose them.
-    share = F.shiftrightunsigned("order", 11) / F.lit(float(2**53))
-    sample = known.where(share < F.lit(most / max(count, 1)))
-    languages = sorted(r[0] for r in sample.select("label").distinct().collect()) or ["und"]
+    place = F.shiftrightunsigned("order", 11) / F.lit(float(2**53))
+    sample = known.join(F.broadcast(shares), "label").where(place < F.col("share")).drop("share")
+    languages = sorted(counts) or ["und"]
 
     def learn(table: pa.Table) -> pa.Table:
         table = table.combine_chunks()
