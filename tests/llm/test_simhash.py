@@ -83,5 +83,13 @@ def test_one_document_of_each_group_stays(spark):
     assert sorted((r.doc_id or -1) for r in kept) == [-1, 2, 7]
 
 
+def test_unlike_documents_with_equal_or_null_keys_stay(spark):
+    texts = ["one two three four five", "quite other words are here", "and a third text that is unlike both"]
+    rows = [(None, texts[0]), (None, texts[1]), (7, texts[1]), (7, texts[2]), (7, texts[2]), (7, "last of all texts"), (8, texts[0])]
+    kept = simhash.one_per_group(spark.createDataFrame(rows, "doc_id bigint, text string")).collect()
+    assert sorted(((r.doc_id or 0), r.text) for r in kept) == sorted(
+        [(0, texts[0]), (0, texts[1]), (7, texts[2]), (7, "last of all texts")])
+
+
 def test_empty_table(spark):
     assert simhash.near_duplicates(spark.createDataFrame([], DOCS)).count() == 0

@@ -190,15 +190,10 @@ def link_prints(prints: DataFrame, distance: int = MAX_DISTANCE) -> DataFrame:
     return components(links, "a", "b")
 
 
-def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", shingle: int = 3,
-                    distance: int = MAX_DISTANCE) -> DataFrame:
-    """``key, print, component`` for every document.
+def _groups(docs: DataFrame, key: str, text: str, shingle: int, distance: int) -> tuple[DataFrame, DataFrame]:
+    """(``id, print`` of every document, ``print, first, root`` of every distinct fingerprint).
 
-    ``print`` is the 64-bit SimHash as a bigint. ``component`` is the smallest
-    key among the documents reachable over links, a link being two fingerprints
-    that differ in at most ``distance`` (0 to 2) bits. Null and empty texts have
-    fingerprint 0 and link like any other. A null key counts as the smallest.
-    Rows that repeat stay, each with the same result. Other columns are ignored.
+    ``first`` is the smallest id with that fingerprint; a group's fingerprints have the same ``root``.
     """
     def fingerprints(batches):
         for batch in slices(batches, "text", BATCH_BYTES):
@@ -211,8 +206,21 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", sh
                   .mapInArrow(fingerprints, "id bigint, print bigint"), "fingerprints")
     distinct = stored(rows.groupBy("print").agg(F.min("id").alias("first")), "distinct-fingerprints")
     groups = link_prints(distinct.select("print"), distance)
-    named = distinct.join(groups, F.col("print") == F.col("node"), "left").select(
+    return rows, distinct.join(groups, F.col("print") == F.col("node"), "left").select(
         "print", "first", F.coalesce("component", "print").alias("root"))
+
+
+def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", shingle: int = 3,
+                    distance: int = MAX_DISTANCE) -> DataFrame:
+    """``key, print, component`` for every document.
+
+    ``print`` is the 64-bit SimHash as a bigint. ``component`` is the smallest
+    key among the documents reachable over links, a link being two fingerprints
+    that differ in at most ``distance`` (0 to 2) bits. Null and empty texts have
+    fingerprint 0 and link like any other. A null key counts as the smallest.
+    Rows that repeat stay, each with the same result. Other columns are ignored.
+    """
+    rows, named = _groups(docs, key, text, shingle, distance)
     smallest = named.groupBy("root").agg(F.min("first").alias("component"))
     found = named.join(smallest, "root").select("print", "component")
     return rows.join(found, "print").select(
@@ -221,11 +229,18 @@ def near_duplicates(docs: DataFrame, key: str = "doc_id", text: str = "text", sh
 
 def one_per_group(docs: DataFrame, key: str = "doc_id", text: str = "text", shingle: int = 3,
                   distance: int = MAX_DISTANCE) -> DataFrame:
-    """The documents that have the smallest key of their near-duplicate group.
+    """The documents that have the smallest key of their near-duplicate group, one of each group.
 
-    Of several rows with that key, one stays.
+    Groups are told apart by their fingerprints, so of rows with equal or null
+    keys but unlike texts, each stands for its own group.
     """
-    kept = (near_duplicates(docs, key, text, shingle, distance)
-            .where(F.col(key).eqNullSafe(F.col("component"))).select(F.col(key).alias("kept_id")).distinct())
-    return (docs.join(kept, F.col(key).eqNullSafe(F.col("kept_id")), "left_semi")
-            .dropDuplicates([key]))
+    _, named = _groups(docs, key, text, shingle, distance)
+    kept = (named.groupBy("root").agg(F.min(F.struct("first", "print")).alias("kept"))
+            .select(F.col("kept.first").alias("_id"), F.col("kept.print").alias("_print")))
+
+    def prints(texts):
+        return texts.map(lambda t: int(np.uint64(fingerprint(t, shingle)).view(np.int64)), na_action=None)
+
+    own = F.pandas_udf(prints, "bigint")(F.col(text).cast("string"))
+    return (docs.withColumns({"_id": id_or_min(key), "_print": own}).join(kept, ["_id", "_print"], "left_semi")
+            .dropDuplicates(["_id", "_print"]).drop("_id", "_print"))
