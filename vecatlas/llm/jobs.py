@@ -1,7 +1,7 @@
 """Jobs over a folder of corpus tables: ``job(spark, folder)`` returns a DataFrame.
 
-``documents`` (doc_id, text, lang, source, n_chars), ``labels`` (doc_id, toxic),
-``pages`` (page_id, url, html) and ``embeddings`` (vec_id, embedding, label).
+``documents`` (doc_id, text, lang, source, n_chars), ``labels`` (doc_id, quality, toxic),
+``pages`` (page_id, url, html), ``embeddings`` (vec_id, embedding, label) and ``benchmark`` (item_id, text).
 Each job applies one operator to its whole table.
 """
 
@@ -11,7 +11,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..session import work_path
-from . import language, mixing, packing, paragraphs, simhash, substrings, toxicity, vectors, warc
+from . import (importance, language, mixing, packing, paragraphs, quality, ranking, simhash, substrings, toxicity,
+               vectors, warc)
 from .tables import prepare_for_text, read
 
 
@@ -98,3 +99,29 @@ def remove_repeated_strings(spark: SparkSession, folder: str) -> DataFrame:
     return substrings.remove_repeats(read(spark, folder, "documents")).select(
         "doc_id", "n_bytes", F.expr("aggregate(spans, 0L, (sum, s) -> sum + s.length)").alias("n_removed"),
         F.size("spans").cast("bigint").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def rank_for_benchmark(spark: SparkSession, folder: str) -> DataFrame:
+    """The 50 documents that share most with each benchmark item, by rare terms."""
+    prepare_for_text(spark)
+    found = ranking.search(read(spark, folder, "documents"), read(spark, folder, "benchmark"))
+    return found.select(F.col("query_id").alias("item_id"), "rank", F.col("id").alias("doc_id"), "score")
+
+
+def draw_like_benchmark(spark: SparkSession, folder: str) -> DataFrame:
+    """Draw a tenth of the documents, those like the benchmark's texts more often; all documents with their scores."""
+    prepare_for_text(spark)
+    weighed = importance.weigh(read(spark, folder, "documents").select("doc_id", "text"),
+                               read(spark, folder, "benchmark"))
+    return importance.draw(weighed.select("row.doc_id", "n_words", "n_features", "weight")).select(
+        "doc_id", "n_features", "weight", "score", "rank")
+
+
+def score_quality(spark: SparkSession, folder: str) -> DataFrame:
+    """A quality score of every document and whether it reaches 0.7."""
+    prepare_for_text(spark)
+    docs, labels = read(spark, folder, "documents").select("doc_id", "text"), read(spark, folder, "labels")
+    model = quality.train(docs.where(~held_out("doc_id")), labels.where(~held_out("doc_id")))
+    return quality.score(docs, model).select(
+        "row.doc_id", held_out("row.doc_id").alias("held_out"), "score",
+        (F.col("score") >= quality.THRESHOLD).cast("int").alias("predicted"))
