@@ -4,11 +4,13 @@ import random
 from collections import defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from tokenizers import Tokenizer
 
 from tests.llm.texts import DOCS, documents
 from vecatlas.llm import packing
+from vecatlas.llm.words import joined
 
 
 def check_packing(rows, capacity):
@@ -30,8 +32,9 @@ def test_a_full_memory_changes_no_ids(monkeypatch):
     monkeypatch.setattr(packing, "REMEMBERED_WORDS", 50)
     words = packing.WordTokenizer(packing.default_tokenizer())
     for i in range(0, len(texts), 7):
-        for t, ids in zip(texts[i:i + 7], words.ids(texts[i:i + 7]), strict=True):
-            assert np.frombuffer(ids, "<u4").tolist() == plain.encode(t, add_special_tokens=False).ids
+        ids, ends = words.ids(*joined(pa.array(texts[i:i + 7])))
+        for t, own in zip(texts[i:i + 7], np.split(ids, ends[:-1]), strict=True):
+            assert own.tolist() == [*plain.encode(t, add_special_tokens=False).ids, packing.END_ID]
 
 
 def test_pieces_are_the_tokenizers_ids(spark):

@@ -3,8 +3,8 @@
 from __future__ import annotations
 
 import os
-import re
 from functools import cache
+from itertools import chain
 
 import numpy as np
 import pandas as pd
@@ -13,67 +13,83 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from .tables import id_or_min, null_if_min, slices, stored
+from .words import Words, joined
 
 CAPACITY = 2048
 END_ID = 0
 BATCH_BYTES = 2 << 20
-# Words that a worker remembers the ids of.
-REMEMBERED_WORDS = 250_000
+# Words whose ids a worker remembers; about 50 bytes each.
+REMEMBERED_WORDS = 1_000_000
 # Pieces that one task packs, about.
 GROUP_PIECES = 100_000
-# A run of word characters before ASCII punctuation other than an apostrophe: the tokenizer's own
-# pattern always splits there, so both parts can be looked up alone.
-PARTS = re.compile(r"[^\W_]+(?=[!-&(-/:-@\[-`{-~])|.+", re.DOTALL)
+_ALNUM = np.zeros(256, bool)
+_ALNUM[48:58] = _ALNUM[65:91] = _ALNUM[97:123] = True
+# ASCII punctuation other than an apostrophe: the tokenizer's own pattern always splits a letter from it.
+_PUNCTUATION = ~_ALNUM
+_PUNCTUATION[:33] = _PUNCTUATION[39] = _PUNCTUATION[127:] = False
 
 
-class _Memory(dict):
-    """Remembers the first ``REMEMBERED_WORDS`` entries for good and later ones until the next are learned."""
-
-    def __init__(self):
-        super().__init__()
-        self.latest: dict[str, bytes] = {}
-
-    def __missing__(self, key: str) -> bytes:
-        return self.latest[key]
-
-    def learn(self, entries) -> None:
-        if len(self) < REMEMBERED_WORDS:
-            self.update(entries)
-        else:
-            self.latest = dict(entries)
+def _parts(words: Words) -> tuple[np.ndarray, np.ndarray]:
+    """Start and end of each word, or of its letters and the rest if punctuation follows them."""
+    codes, start, end = words.codes, words.start, words.end
+    other = np.r_[np.nonzero(_PUNCTUATION[codes])[0], codes.size]
+    at = other[np.searchsorted(other, start)]
+    cut = at[(at > start) & (at < end)]
+    before, lead = codes[cut - 1], codes[np.maximum(cut - 2, 0)]
+    # The letters from U+00C0 to U+00FF have the lead byte C3; two signs among them are no letters.
+    cut = cut[_ALNUM[before] | (lead == 0xC3) & (before != 0x97) & (before != 0xB7)]
+    return np.sort(np.r_[start, cut]), np.sort(np.r_[end, cut])
 
 
 class WordTokenizer:
     """Token ids of texts by a tokenizer that drops white space and ignores case.
 
-    Such a tokenizer treats each word alone, so ids are remembered by word.
-    ``ids`` are little-endian unsigned 32-bit numbers.
+    Such a tokenizer treats each word alone, so the ids of up to
+    ``REMEMBERED_WORDS`` words are remembered, found by a 64-bit hash.
     """
 
     def __init__(self, path: str):
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(path)
-        self.words = _Memory()
-        self.parts = _Memory()
-
-    def _learn(self, words: list[str]) -> None:
-        lower = "\n".join(words).encode("utf-8", "replace").lower().decode().split("\n")  # A-Z alone
-        cut = [(w,) if w.isalpha() else PARTS.findall(w) for w in lower]
-        new = list(set().union(*cut) - self.parts.keys())
-        encoded = self.tokenizer.encode_batch_fast(new, add_special_tokens=False)
-        self.parts.learn(zip(new, [np.array(e.ids, "<u4").tobytes() for e in encoded], strict=True))
-        of_part = self.parts.__getitem__
-        self.words.learn(zip(words, [of_part(c[0]) if len(c) == 1 else b"".join(map(of_part, c)) for c in cut],
-                             strict=True))
-
-    def ids(self, texts: list[str]) -> list[bytes]:
-        texts = [t.replace("\n", " ").split(" ") for t in texts]
-        new = list(set().union(*texts) - self.words.keys())
-        if new:
-            self._learn(new)
-        of_word = self.words.__getitem__
-        return [b"".join(map(of_word, words)) for words in texts]
+        self.hashes = np.zeros(0, np.uint64)  # sorted
+        self.slots = np.zeros(0, np.int64)  # for each hash, the place of its word in ``sizes``
+        self.sizes = np.zeros(0, np.int64)  # number of ids of each word, whose ids lie in ``flat`` one after the other
+        self.flat = np.zeros(0, np.uint32)
+
+    def ids(self, data: bytes, ends: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """(ids of all texts with ``END_ID`` after each, where each text's ids end)."""
+        words = Words(data, ends)
+        start, end = _parts(words)
+        coded = pa.array(words.hashes(start, end)).dictionary_encode()
+        which, distinct = coded.indices.to_numpy(), coded.dictionary.to_numpy()
+        at = np.searchsorted(self.hashes, distinct)
+        new = np.nonzero(np.r_[self.hashes, np.uint64(0)][at] != distinct if self.hashes.size else distinct == distinct)[0]
+        some = np.zeros(distinct.size, np.int64)
+        some[which] = np.arange(which.size)  # a place where each word occurs
+        found = self.tokenizer.encode_batch_fast(
+            [data[a:b].decode("utf-8", "replace") for a, b in zip(start[some[new]].tolist(), end[some[new]].tolist(), strict=True)],
+            add_special_tokens=False)
+        found = [e.ids for e in found]
+        known = self.sizes.size
+        sizes = np.r_[self.sizes, np.fromiter(map(len, found), np.int64, new.size)]
+        flat = np.r_[self.flat, np.fromiter(chain.from_iterable(found), np.uint32)]
+        slot = np.r_[self.slots, 0][at]
+        slot[new] = known + np.arange(new.size)
+        if sizes.size <= REMEMBERED_WORDS:
+            order = new[np.argsort(distinct[new])]
+            self.hashes = np.insert(self.hashes, at[order], distinct[order])
+            self.slots = np.insert(self.slots, at[order], slot[order])
+            self.sizes, self.flat = sizes, flat
+        slot = slot[which]
+        size = sizes[slot]
+        doc = np.searchsorted(ends, start, side="right")
+        until = np.cumsum(size)
+        out = np.full(int(size.sum()) + ends.size, END_ID, np.uint32)
+        taken = np.repeat((np.cumsum(sizes) - sizes)[slot] - (until - size), size)
+        taken += np.arange(taken.size)
+        out[np.arange(taken.size) + np.repeat(doc, size)] = flat[taken]
+        return out, np.r_[0, until][np.searchsorted(doc, np.arange(ends.size), side="right")] + np.arange(1, ends.size + 1)
 
 
 @cache
@@ -95,19 +111,20 @@ def pieces(docs: DataFrame, tokenizer: str, key: str = "doc_id", text: str = "te
     stays null; repeated rows are separate documents. ``tokenizer`` is the path
     of a word tokenizer's file, which every worker must be able to open.
     """
-    end = np.array([END_ID], "<u4").tobytes()
-
     def cut(batches):
         encoder = _tokenizer(tokenizer)
         for batch in slices(batches, "text", BATCH_BYTES):
-            ids = [x + end for x in encoder.ids([t or "" for t in batch.column("text").to_pylist()])]
-            step = 4 * capacity
-            out = [(k, i // step, i // 4, (min(len(x), i + step) - i) // 4, x[i:i + step])
-                   for k, x in zip(batch.column("id").to_pylist(), ids, strict=True)
-                   for i in range(0, len(x), step)]
+            ids, ends = encoder.ids(*joined(batch.column("text")))
+            size = np.diff(ends, prepend=0)
+            count = -(-size // capacity)
+            doc = np.repeat(np.arange(size.size), count)
+            piece = np.arange(doc.size) - np.repeat(np.cumsum(count) - count, count)
+            begin = (ends - size)[doc] + piece * capacity
+            places = pa.py_buffer((4 * np.r_[begin, ids.size]).astype(np.int32))
             yield pa.RecordBatch.from_arrays(
-                [pa.array(c, t) for c, t in zip(zip(*out, strict=True), (
-                    pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.binary()), strict=True)],
+                [batch.column("id").take(pa.array(doc)), pa.array(piece.astype(np.int32)), pa.array(piece * capacity),
+                 pa.array(np.diff(np.r_[begin, ids.size])),
+                 pa.Array.from_buffers(pa.binary(), doc.size, [None, places, pa.py_buffer(ids.astype("<u4"))])],
                 names=["id", "piece", "start", "length", "ids"])
 
     return (docs.select(id_or_min(key).alias("id"), F.col(text).cast("string").alias("text"))
