@@ -3,6 +3,7 @@ from __future__ import annotations
 import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from tests.llm.texts import DOCS, documents, sentence
@@ -60,6 +61,18 @@ def test_repeated_passages_go_and_other_text_stays(spark, monkeypatch, size):
     assert out[43].n_removed == 60 and out[43].row.text == rows[43].split("\n")[1]
 
 
+@pytest.mark.parametrize("size", [500, 4 << 20])
+def test_one_copy_of_every_passage_stays(spark, monkeypatch, size):
+    """A near copy has 24 words of its own, which a later document repeats: the near copy goes, the repeat stays."""
+    monkeypatch.setattr(chunks, "CHUNK_BYTES", size)
+    rng = random.Random(6)
+    shared, first, own = sentence(rng, 400), sentence(rng, 24), sentence(rng, 24)
+    rows = [(1, f"{shared} {first}"), (2, f"{shared} {own}"), (3, f"{sentence(rng, 30)} {own} {sentence(rng, 30)}"),
+            (4, f"{sentence(rng, 30)} {own}")]
+    out = removed(spark, rows)
+    assert [out[i].n_removed for i, _ in rows] == [0, 424, 0, 24]
+
+
 @pytest.mark.parametrize("size", [500, 4 << 20])
 def test_passages_over_several_lines_go_whole(spark, monkeypatch, size):
     """Invented passages in short lines, between other text in the same line or on lines of their own."""
@@ -106,3 +119,21 @@ def test_mixed_documents(spark):
 
 def test_empty_table(spark):
     assert paragraphs.remove_repeated_paragraphs(spark.createDataFrame([], DOCS)).count() == 0
+
+
+def test_leads_spread_over_all_ranges():
+    rng = random.Random(12)
+    text = sentence(rng, 60_000).encode()
+    row = next(iter(chunk_row(text)))
+    leads = paragraphs.Runs(paragraphs.Paragraphs(row)).leads
+    sizes = [s.stop - s.start for s in chunks.by_range(leads, 4).values()]
+    assert len(sizes) == 16 and max(sizes) < 2 * leads.size / 16
+
+
+def chunk_row(text):
+    """A chunk with one document, as the stored table has it."""
+    sink = pa.BufferOutputStream()
+    rows = pa.table({"id": [1]})
+    with pa.ipc.new_stream(sink, rows.schema) as out:
+        out.write_table(rows)
+    yield {"rows": sink.getvalue().to_pybytes(), "ends": np.array([len(text)]).tobytes(), "text": chunks.packed(np.frombuffer(text, np.uint8))}

@@ -8,9 +8,11 @@ connected group the first paragraph stays.
 A passage can also sit in the middle of a paragraph, where it is too small a
 part to make the two alike, or spread over many short lines. So every run of 20
 words that an earlier document has is removed too, whatever line breaks lie in
-it. Equal runs have the same lead, the smallest hash of a few words in them.
-Chunks first learn which leads occur in other documents; only the runs with
-those are then compared, each by one exact hash.
+it. Only runs that are left after the paragraphs have gone count as what a
+document has, so one copy of every passage stays. Equal runs have the same lead,
+the smallest hash of a few words in them. Chunks first learn which leads occur in
+other documents; only the runs with those are then compared, each by one exact
+hash.
 """
 
 from __future__ import annotations
@@ -35,6 +37,8 @@ PLACES = MIN_WORDS - LEAD + 1
 # A pair of similarity s meets with probability 1 - (1 - s^3)^9: 0.998 at 0.8.
 BANDS, BAND_ROWS = 9, 3
 BUCKET_BYTES = 8 << 20
+# Stands for the id of a document that has a run, where none has.
+NOBODY = np.iinfo(np.int64).max
 
 _RANDOM = np.random.default_rng(21)
 _MULTIPLY = _RANDOM.integers(0, 2**62, BANDS * BAND_ROWS, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
@@ -55,6 +59,12 @@ class Paragraphs(Words):
         self.size = np.diff(np.r_[self.first, self.start.size])
         self.line = np.repeat(np.arange(self.first.size), self.size)
 
+    def in_lines(self, numbers: list[int] | None) -> np.ndarray:
+        """For each word, whether it lies in one of the paragraphs of these numbers."""
+        chosen = np.zeros(self.first.size, bool)
+        chosen[numbers or []] = True
+        return chosen[self.line]
+
     def shingles(self) -> tuple[np.ndarray, np.ndarray]:
         """Hashes of all shingles, and of each paragraph's the first; a short one has one shingle."""
         at = np.arange(self.start.size)
@@ -82,22 +92,26 @@ class Runs:
         self.first = np.nonzero(words.doc[:n] == words.doc[MIN_WORDS - 1:])[0]  # first word of each run
         lead, doc = lead[self.first], words.doc[self.first]
         new = (np.diff(lead, prepend=np.uint64(0)) != 0) | (np.diff(doc, prepend=-1) != 0)
-        self.leads, which = np.unique(lead[new], return_inverse=True)
+        # Mixed once more, since smallest hashes are small and would all fall into the first ranges.
+        self.leads, which = np.unique(mixed(lead[new]), return_inverse=True)
         self.which = which[np.cumsum(new) - 1]
         least, most = np.full((2, self.leads.size), [[np.iinfo(np.int64).max], [np.iinfo(np.int64).min]])
         np.minimum.at(least, which, words.ids[doc[new]])
         np.maximum.at(most, which, words.ids[doc[new]])
         self.shared = least < most  # leads that several documents of this chunk have
 
-    def distinct(self, elsewhere: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    def distinct(self, elsewhere: np.ndarray, lines: list[int] | None) -> tuple[np.ndarray, np.ndarray]:
         """(hash, smallest id) of the distinct runs whose lead other documents have.
 
         Keeps only those runs; ``which`` then has the number of each one's hash.
+        Runs that touch a paragraph in ``lines`` have no id: they are about to go.
         """
         self.first = self.first[(self.shared | elsewhere)[self.which]]
         keys, self.which = np.unique(self.words.exact(self.first, self.first + MIN_WORDS), return_inverse=True)
-        least = np.full(keys.size, np.iinfo(np.int64).max)
-        np.minimum.at(least, self.which, self.owner())
+        least = np.full(keys.size, NOBODY)
+        cut = np.r_[0, np.cumsum(self.words.in_lines(lines))]
+        stays = cut[self.first + MIN_WORDS] == cut[self.first]
+        np.minimum.at(least, self.which[stays], self.owner()[stays])
         return keys, least
 
     def owner(self) -> np.ndarray:
@@ -252,29 +266,35 @@ def _leads_elsewhere(chunks: DataFrame, bits: int) -> DataFrame:
     return ch.answers(ch.each_chunk(chunks, tell, ch.ROWS), compare, "elsewhere")
 
 
-def _known_runs(chunks: DataFrame, bits: int) -> DataFrame:
-    """``chunk, known``: for each distinct run of a chunk, whether an earlier document has it.
+def _by_byte(numbers: np.ndarray) -> np.ndarray:
+    """64-bit numbers as all their first bytes, then all second ones and so on: near numbers pack better so."""
+    return numbers.view(np.uint8).reshape(-1, 8).T
+
+
+def _from_bytes(blob: bytes) -> np.ndarray:
+    return np.ascontiguousarray(ch.unpacked(blob, np.uint8).reshape(8, -1).T).view(np.int64).ravel()
+
+
+def _first_owners(chunks: DataFrame, bits: int) -> DataFrame:
+    """``chunk, owners``: for each distinct run of a chunk, the smallest id of a document that keeps it.
 
-    ``chunks`` has the answers on leads, too.
+    ``chunks`` has the answers on leads and the paragraphs that go, too.
     """
     def tell(row):
         runs = Runs(Paragraphs(row))
-        keys, least = runs.distinct(ch.unpacked_bits(row["elsewhere"], runs.leads.size))
-        # All first bytes, then all second ones and so on: sorted hashes and near ids pack better.
-        yield ch.questions(row["chunk"], {
-            b: ch.packed(np.r_[keys[s], least[s].view(np.uint64)].view(np.uint8).reshape(-1, 8).T)
-            for b, s in ch.by_range(keys, bits).items()})
+        keys, least = runs.distinct(ch.unpacked_bits(row["elsewhere"], runs.leads.size), row["lines"])
+        yield ch.questions(row["chunk"], {b: ch.packed(_by_byte(np.r_[keys[s].view(np.int64), least[s]]))
+                                          for b, s in ch.by_range(keys, bits).items()})
 
     def compare(blobs):
-        arrays = [np.ascontiguousarray(ch.unpacked(b, np.uint8).reshape(8, -1).T).view(np.uint64).reshape(2, -1)
-                  for b in blobs]
-        keys, ids = np.concatenate([a[0] for a in arrays]), np.concatenate([a[1] for a in arrays]).view(np.int64)
+        arrays = [_from_bytes(b).reshape(2, -1) for b in blobs]
+        keys, ids = np.concatenate([a[0] for a in arrays]), np.concatenate([a[1] for a in arrays])
         distinct, which = np.unique(keys, return_inverse=True)
-        least = np.full(distinct.size, np.iinfo(np.int64).max)
+        least = np.full(distinct.size, NOBODY)
         np.minimum.at(least, which, ids)
-        return [ch.packed_bits(x) for x in np.split(least[which] < ids, np.cumsum([a.shape[1] for a in arrays])[:-1])]
+        return [ch.packed(_by_byte(x)) for x in np.split(least[which], np.cumsum([a.shape[1] for a in arrays])[:-1])]
 
-    return ch.answers(ch.each_chunk(chunks, tell, ch.ROWS), compare, "known")
+    return ch.answers(ch.each_chunk(chunks, tell, ch.ROWS), compare, "owners")
 
 
 def remove_repeated_paragraphs(docs: DataFrame, key: str = "doc_id", text: str = "text") -> DataFrame:
@@ -295,18 +315,16 @@ def remove_repeated_paragraphs(docs: DataFrame, key: str = "doc_id", text: str =
     chunks = stored(ch.chunk_rows(rows), "chunks")
     found = stored(_repeated_paragraphs(chunks), "repeated-paragraphs")
     bits = _bits(chunks)
-    told = chunks.join(stored(_leads_elsewhere(chunks, bits), "leads-elsewhere"), "chunk", "left")
-    known = stored(_known_runs(told, bits), "known-runs")
+    told = chunks.join(stored(_leads_elsewhere(chunks, bits), "leads-elsewhere"), "chunk", "left").join(
+        found, "chunk", "left")
+    owners = stored(_first_owners(told, bits), "first-owners")
 
     def remove(row):
         words = Paragraphs(row)
         runs = Runs(words)
-        _, least = runs.distinct(ch.unpacked_bits(row["elsewhere"], runs.leads.size))
-        gone = ch.unpacked_bits(row["known"], least.size)[runs.which]
-        removed = runs.covered(gone | (runs.owner() > least[runs.which]))
-        whole = np.zeros(words.first.size, bool)
-        whole[row["lines"] or []] = True
-        removed |= whole[words.line]
+        runs.distinct(ch.unpacked_bits(row["elsewhere"], runs.leads.size), row["lines"])
+        least = np.concatenate([_from_bytes(b) for b in row["owners"] or []] or [np.zeros(0, np.int64)])
+        removed = runs.covered(runs.owner() > least[runs.which]) | words.in_lines(row["lines"])
         sources: dict[int, set] = {}
         for number, source in zip(row["lines"] or [], row["sources"] or [], strict=True):
             sources.setdefault(int(words.doc[words.first[number]]), set()).add(source)
@@ -329,7 +347,7 @@ def remove_repeated_paragraphs(docs: DataFrame, key: str = "doc_id", text: str =
             names=["row", "n_words", "n_removed", "repeats"])
 
     row_type = docs.withColumn(text, F.col(text).cast("string")).select(F.struct(*names).alias("row")).schema
-    return (ch.each_chunk(told.join(found, "chunk", "left").join(known, "chunk", "left"), remove,
+    return (ch.each_chunk(told.join(owners, "chunk", "left"), remove,
                           f"row {row_type['row'].dataType.simpleString()}, n_words bigint, n_removed bigint, repeats array<bigint>")
             .withColumn("repeats", F.transform("repeats", lambda x: F.nullif(x, F.lit(-(2**63))))))
 

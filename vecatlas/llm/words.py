@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from functools import lru_cache
-
 import numpy as np
 import pyarrow as pa
 
@@ -25,17 +23,23 @@ def mixed(x: np.ndarray) -> np.ndarray:
     return x ^ (x >> np.uint64(31))
 
 
-@lru_cache(4)
-def _all_powers(base: int, bits: int) -> np.ndarray:
-    out = np.ones(1 << bits, np.uint64)
-    for i in range(bits):
-        np.multiply(out[:1 << i], np.uint64(pow(base, 1 << i, 2**64)), out=out[1 << i:2 << i])
-    return out
+_KNOWN_POWERS: dict[int, np.ndarray] = {}
+MOST_KNOWN = 1 << 21
 
 
 def _powers(base: int, n: int) -> np.ndarray:
-    """base^0 to base^(n - 1) modulo 2^64."""
-    return _all_powers(base, max(16, (n - 1).bit_length()))[:n]
+    """base^0 to base^(n - 1) modulo 2^64; a worker remembers up to ``MOST_KNOWN`` of each base."""
+    known = _KNOWN_POWERS.get(base, np.ones(1, np.uint64))
+    if known.size < n:
+        out = np.ones(1 << (n - 1).bit_length(), np.uint64)
+        out[:known.size] = known
+        size = known.size
+        while size < out.size:
+            np.multiply(out[:size], np.uint64(pow(base, size, 2**64)), out=out[size:2 * size])
+            size *= 2
+        known = out
+        _KNOWN_POWERS[base] = out[:MOST_KNOWN].copy()
+    return known[:n]
 
 
 class SpanHashes:
