@@ -83,6 +83,11 @@ def test_one_document_of_each_group_stays(spark):
     assert sorted((r.doc_id or -1) for r in kept) == [-1, 2, 7]
 
 
+def test_columns_may_have_any_names(spark):
+    docs = spark.createDataFrame([(1, "some words", "x", 5), (2, "some words", "y", 6)], "doc_id bigint, text string, _id string, print int")
+    assert [tuple(r) for r in simhash.one_per_group(docs).collect()] == [(1, "some words", "x", 5)]
+
+
 def test_unlike_documents_with_equal_or_null_keys_stay(spark):
     texts = ["one two three four five", "quite other words are here", "and a third text that is unlike both"]
     rows = [(None, texts[0]), (None, texts[1]), (7, texts[1]), (7, texts[2]), (7, texts[2]), (7, "last of all texts"), (8, texts[0])]

@@ -234,13 +234,18 @@ def one_per_group(docs: DataFrame, key: str = "doc_id", text: str = "text", shin
     Groups are told apart by their fingerprints, so of rows with equal or null
     keys but unlike texts, each stands for its own group.
     """
-    _, named = _groups(docs, key, text, shingle, distance)
-    kept = (named.groupBy("root").agg(F.min(F.struct("first", "print")).alias("kept"))
-            .select(F.col("kept.first").alias("_id"), F.col("kept.print").alias("_print")))
+    rows, named = _groups(docs, key, text, shingle, distance)
+    kept = (named.groupBy("root").agg(F.min(F.struct(F.col("first").alias("id"), "print")).alias("kept"))
+            .select("kept.*"))
+    # Where an id has one row, it is enough to find the document; others need their fingerprint again.
+    repeated = stored(rows.groupBy("id").count().where("count > 1").select("id"), "repeated-ids")
+    keyed = docs.select(F.struct("*").alias("row"), id_or_min(key).alias("id"))
 
     def prints(texts):
         return texts.map(lambda t: int(np.uint64(fingerprint(t, shingle)).view(np.int64)), na_action=None)
 
-    own = F.pandas_udf(prints, "bigint")(F.col(text).cast("string"))
-    return (docs.withColumns({"_id": id_or_min(key), "_print": own}).join(kept, ["_id", "_print"], "left_semi")
-            .dropDuplicates(["_id", "_print"]).drop("_id", "_print"))
+    own = F.pandas_udf(prints, "bigint")(F.col("row").getField(text).cast("string"))
+    several = (keyed.join(repeated, "id", "left_semi").withColumn("print", own)
+               .join(kept, ["id", "print"], "left_semi").dropDuplicates(["id", "print"]))
+    single = keyed.join(kept.join(repeated, "id", "left_anti"), "id", "left_semi")
+    return single.select("row.*").unionByName(several.select("row.*"))
