@@ -30,6 +30,7 @@ from pyspark.sql import functions as F
 
 from . import chunks as ch
 from .tables import id_or_min, null_if_min, stored
+from .words import mixed
 
 LENGTH = 50
 LEAD = 16
@@ -98,7 +99,8 @@ class Chunk:
         self.ids = rows.column("id").to_numpy()
         self.place, self.first, self.last, lead = suffixes(self.data, self.ends)
         self.owner = self.ids[np.searchsorted(self.ends, self.place, side="right")]
-        self.leads, self.which = np.unique(lead, return_inverse=True)
+        # Mixed once more, since smallest hashes are small and would all fall into the first ranges.
+        self.leads, self.which = np.unique(mixed(lead), return_inverse=True)
 
     def shared(self) -> np.ndarray:
         """For each lead, whether several documents of this chunk have it."""
