@@ -21,10 +21,12 @@ from .words import NO_LETTER, Words, joined, mixed
 BATCH_BYTES = 2 << 20
 # Documents with this score or more count as toxic.
 THRESHOLD = 0.3
-# Most documents of each kind that the classifiers are fitted on.
-FIT_POSITIVE, FIT_UNLABELLED = 8_000, 16_000
-# Documents of each kind for one of the averaged classifiers, and most of those.
-MEMBER_POSITIVE, MEMBER_UNLABELLED, MEMBERS = 1_000, 3_000, 6
+# Most toxic documents that the classifiers are fitted on.
+FIT_POSITIVE = 8_000
+# There is one classifier for so many toxic documents, up to MEMBERS; their scores are averaged.
+MEMBER_POSITIVE, MEMBERS = 1_000, 6
+# Unlabelled documents that each classifier is fitted on.
+MEMBER_UNLABELLED = 3_000
 PREFIXES = (4, 5)
 FILTER_BITS = 20
 
@@ -97,8 +99,10 @@ def fit(docs: np.ndarray, codes: np.ndarray, positive: np.ndarray, prior: float,
 
 def train(docs: DataFrame, labels: DataFrame, key: str = "doc_id", text: str = "text",
           label: str = "toxic", most_positive: int = FIT_POSITIVE,
-          most_unlabelled: int = FIT_UNLABELLED) -> Classifier:
-    """Fit classifiers on up to ``most_positive`` toxic and ``most_unlabelled`` other documents.
+          unlabelled_each: int = MEMBER_UNLABELLED) -> Classifier:
+    """Fit 1 to ``MEMBERS`` classifiers on up to ``most_positive`` toxic documents in all.
+
+    Each also gets about ``unlabelled_each`` documents drawn from all text.
 
     The class prior is the share of toxic rows among all of ``labels``; beyond
     that, labels other than 1 are not used. The sample follows from hashes of the
@@ -115,7 +119,7 @@ def train(docs: DataFrame, labels: DataFrame, key: str = "doc_id", text: str = "
     order = F.xxhash64(F.lit(5), "id")
     positive = marked.where("toxic").select("id").distinct()
     chosen = (positive.orderBy(order).limit(most_positive).withColumn("positive", F.lit(True)).unionByName(
-        texts.select("id").orderBy(order).limit(min(most_unlabelled, members * MEMBER_UNLABELLED)).withColumn("positive", F.lit(False))))
+        texts.select("id").orderBy(order).limit(members * unlabelled_each).withColumn("positive", F.lit(False))))
     # The limits bound the chosen keys, so they travel to the texts and no other text is moved.
     sample = texts.join(F.broadcast(chosen), "id").withColumn("member", F.pmod(F.xxhash64(F.lit(6), "id"), F.lit(members)))
 
