@@ -31,6 +31,29 @@ def test_chances_match_a_sum_over_all_labellings():
         assert np.allclose(language.chances(scores, first, moves, start, segment), want)
 
 
+def test_pairs_match_a_sum_over_all_labellings():
+    rng = np.random.default_rng(2)
+    scores, moves, start = rng.normal(size=(8, 3)), rng.normal(size=(3, 3)), rng.normal(size=3)
+    first = np.array([1, 0, 0, 0, 0, 1, 0, 0], bool)
+    want = np.zeros((8, 3, 3))
+    for labels in product(range(3), repeat=8):
+        total = np.exp(sum(scores[i, y] + (start[y] if first[i] else moves[labels[i - 1], y]) for i, y in enumerate(labels)))
+        for i in range(1, 8):
+            want[i, labels[i - 1], labels[i]] += total
+    want = (want / want.sum((1, 2), keepdims=True).clip(1e-300))[~first]
+    both = language.both_ways(scores, first, moves, start, 4)
+    assert np.allclose(language.pair_chances(*both, scores, first, moves), want)
+
+
+def test_long_words_are_learned_whole():
+    """Invented text without spaces: only the letters far behind the start tell the languages apart."""
+    same = "ka" * 30
+    texts = [f"{same}{tail}{same}" for tail in ("bolimu" * 5, "defaxo" * 5)] * 10
+    field = language.fit(pa.array(texts), np.array([0, 1] * 10), ["aa", "bb"])
+    far = field.triples[language._features(language.Words(*language.joined(pa.array(["bolimu"])), language.NO_LETTER))[0][2:4]]
+    assert (far[:, 0] > far[:, 1]).all()
+
+
 def test_held_out_documents_and_switches(spark):
     rng = random.Random(6)
     rows = [(i, text(rng, lang, rng.choice([3, 30, 400])), lang) for i, lang in enumerate(rng.choices(list(PARTS), k=400))]

@@ -18,6 +18,8 @@ from pyspark.sql import functions as F
 from .tables import row_slices
 from .words import NO_LETTER, Words, joined, mixed
 
+# Words that one step of forward-backward strings together; segments advance side by side.
+SEGMENT = 512
 BATCH_BYTES = 2 << 20
 # Labelled documents that the field is fitted on, and parts that are fitted apart and averaged.
 FIT_DOCUMENTS, PARTS = 4_000, 4
@@ -66,15 +68,19 @@ def word_scores(field: Field, words: Words) -> np.ndarray:
     return total.astype(np.float64)
 
 
-def chances(scores: np.ndarray, first: np.ndarray, moves: np.ndarray, start: np.ndarray, segment: int = 512) -> np.ndarray:
+def both_ways(scores: np.ndarray, first: np.ndarray, moves: np.ndarray, start: np.ndarray,
+              segment: int = SEGMENT) -> tuple[np.ndarray, np.ndarray]:
     """Forward-backward over many texts that follow each other; ``first`` marks each text's first word.
 
+    Returns, for each word and language, the weight of all that leads up to it,
+    the word included, and of all that follows.
+
     The words are cut into segments that advance side by side: the product of a
     segment's steps tells what enters the next one, whatever came before.
     """
     n, k = scores.shape
     if not n:
-        return scores
+        return scores, scores
     rows = -(-n // segment)
     weight = np.ones((rows * segment, k))
     weight[:n] = np.exp(scores - scores.max(1, keepdims=True))
@@ -98,19 +104,37 @@ def chances(scores: np.ndarray, first: np.ndarray, moves: np.ndarray, start: np.
         j = rows - 1 - i
         leaving[j] = product[j + 1] @ leaving[j + 1]
         leaving[j] /= leaving[j].sum()
-    found = np.empty((rows, segment, k))
+    before, after = np.empty((2, rows, segment, k))
     now = entering
     for t in range(segment):
         now = (now[:, None] @ step(t))[:, 0]
         now /= now.sum(1, keepdims=True)
-        found[:, t] = now
+        before[:, t] = now
     now = leaving
     for t in range(segment - 1, -1, -1):
-        found[:, t] *= now
+        after[:, t] = now
         now = (step(t) @ now[:, :, None])[:, :, 0]
         now /= now.sum(1, keepdims=True)
-    found = found.reshape(-1, k)[:n]
-    return found / found.sum(1, keepdims=True)
+    return before.reshape(-1, k)[:n], after.reshape(-1, k)[:n]
+
+
+def _shares(values: np.ndarray, axes) -> np.ndarray:
+    return values / values.sum(axes, keepdims=True)
+
+
+def chances(scores: np.ndarray, first: np.ndarray, moves: np.ndarray, start: np.ndarray,
+            segment: int = SEGMENT) -> np.ndarray:
+    """The chance of each language for each word, over all ways to label the text."""
+    before, after = both_ways(scores, first, moves, start, segment)
+    return _shares(before * after, 1)
+
+
+def pair_chances(before: np.ndarray, after: np.ndarray, scores: np.ndarray, first: np.ndarray,
+                 moves: np.ndarray) -> np.ndarray:
+    """The chance of each two languages for each word but the first of a text and the one before it."""
+    right = np.nonzero(~first)[0]
+    own = np.exp(scores[right] - scores[right].max(1, keepdims=True)) * after[right]
+    return _shares(before[right - 1][:, :, None] * np.exp(moves) * own[:, None, :], (1, 2))
 
 
 def fit(texts: pa.Array, labels: np.ndarray, languages: list[str], seed: int = 0, rounds: int = 4,
@@ -129,10 +153,6 @@ def fit(texts: pa.Array, labels: np.ndarray, languages: list[str], seed: int = 0
         return field
     begin, stop = np.searchsorted(words.doc, has), np.searchsorted(words.doc, has, "right")
     triples, spans = _features(words)
-    # Up to 16 triples of each word.
-    at = words.start[:, None] + np.arange(16)
-    inside = at <= words.end[:, None]
-    of_word = triples[np.minimum(at, triples.size - 1)]
     squares = [np.full(p.shape, 1e-6) for p in field[1:]]
 
     def adjust(i, rows, slope):
@@ -157,22 +177,26 @@ def fit(texts: pa.Array, labels: np.ndarray, languages: list[str], seed: int = 0
                 filled += n
         flat = picked.ravel()
         truth = labels[words.doc[flat]]
-        scores = np.einsum("wtk,wt->wk", field.triples[of_word[flat]], inside[flat]) + field.spans[spans[flat]].sum(1)
+        # Each distinct word once, with all its triples.
+        distinct, which = np.unique(flat, return_inverse=True)
+        size = words.end[distinct] - words.start[distinct]
+        until = np.cumsum(size)
+        at = np.arange(until[-1]) + np.repeat(words.start[distinct] - (until - size), size)
+        hit = triples[at]
+        scores = np.add.reduceat(field.triples[hit], until - size)[which] + field.spans[spans[flat]].sum(1)
         first = np.arange(flat.size) % SEQUENCE == 0
-        found = chances(scores, first, field.moves, field.start, SEQUENCE)
-        slope = (np.eye(k)[truth] - found) / batch
-        hit = inside[flat]
-        adjust(1, of_word[flat][hit], np.repeat(slope, hit.sum(1), axis=0))
+        before, after = both_ways(scores, first, field.moves, field.start, SEQUENCE)
+        pairs = pair_chances(before, after, scores, first, field.moves)
+        slope = (np.eye(k)[truth] - _shares(before * after, 1)) / batch
+        of_word = np.stack([np.bincount(which, slope[:, j], distinct.size) for j in range(k)], 1)
+        adjust(1, hit, np.repeat(of_word, size, axis=0))
         adjust(2, spans[flat].astype(np.int64).ravel(), np.repeat(slope, spans.shape[1], axis=0))
         adjust(4, None, slope[first].sum(0))
         # Pairs of neighbours: what was seen less what the field expects.
         a, b = np.nonzero(~first)[0] - 1, np.nonzero(~first)[0]
         seen = np.zeros((k, k))
         np.add.at(seen, (truth[a], truth[b]), 1 / batch)
-        # The chance of a pair is the left word's given what precedes it times the move times the right
-        # word's given what follows; the two chances stand in for both with the move's own weight.
-        pair = found[a][:, :, None] * found[b][:, None, :] * np.exp(field.moves)
-        adjust(3, None, seen - (pair / pair.sum((1, 2), keepdims=True)).sum(0) / batch)
+        adjust(3, None, seen - pairs.sum(0) / batch)
     return field
 
 
