@@ -2,12 +2,16 @@
 
 from __future__ import annotations
 
+import math
+
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from vecatlas.operators import layout as L
 from vecatlas.operators import pyramid as Y
 from vecatlas.operators import stats as ST
+from vecatlas.operators import strips
 from vecatlas.plans import map_jobs as M
 
 from .helpers import assert_same, duck
@@ -111,7 +115,8 @@ def test_pyramid_small_cases(spark):
     assert one == {(0, 0, 0): 40}
 
 
-def test_pyramid_on_a_skewed_plane(spark):
+@pytest.mark.parametrize("subtree", [0, 1000, 200_000])
+def test_pyramid_on_a_skewed_plane(spark, subtree):
     rows = []
     for i in range(3000):
         if i % 10:
@@ -120,7 +125,7 @@ def test_pyramid_on_a_skewed_plane(spark):
             rows.append((i, (i * 31 % 100) * 1.0, (i * 17 % 100) * 1.0))
     rows += [(10_000 + i, 42.0, 42.0) for i in range(30)]  # exact duplicates
     pts = spark.createDataFrame(rows, "ix bigint, x float, y float")
-    tiles = Y.build_pyramid(pts, cap=200)
+    tiles = Y.build_pyramid(pts, cap=200, subtree_points=subtree)
     counts = _check_pyramid(tiles, len(rows), 200)
     index = Y.tile_index(tiles).collect()
     assert sum(r["node_count"] for r in index) == len(rows)
@@ -132,6 +137,32 @@ def test_pyramid_on_a_skewed_plane(spark):
     assert len(counts) == len(index)
 
 
+@pytest.mark.parametrize("subtree", [10, 200_000])
+def test_too_many_coincident_points_are_an_error(spark, subtree):
+    pts = spark.createDataFrame([(i, 50.0, 50.0) for i in range(100)], "ix bigint, x float, y float")
+    with pytest.raises(ValueError, match="coincident"):
+        Y.build_pyramid(pts, cap=20, max_depth=3, subtree_points=subtree).count()
+
+
+@pytest.mark.parametrize("strip_rows", [7, 60, 50_000])
+def test_nearest_points_in_strips_match_all_pairs(spark, monkeypatch, strip_rows):
+    """Two tiles, one with a dense spot and a pile on an axis; some probes lie outside of all points."""
+    monkeypatch.setattr(strips, "STRIP_ROWS", strip_rows)
+    rng = np.random.default_rng(3)
+    pts = [(i, int(i % 3 == 0), float(x), float(y)) for i, (x, y) in enumerate(np.r_[
+        rng.random((150, 2)) * 100, 30 + rng.random((100, 2)) / 100, np.c_[np.zeros(60), rng.integers(0, 40, 60)]].round(3))]
+    probes = [(i, i % 2, *(rng.random(2) * 120 - 10).tolist()) for i in range(60)] + [(99, 5, 1.0, 1.0)]
+    frame = spark.createDataFrame(pts, "ix bigint, tile int, x double, y double").repartition(3)
+    got = {r.pid: (r.ix, round(r.dist, 9)) for r in strips.nearest_point(
+        spark.createDataFrame(probes, "pid bigint, tile int, px double, py double"), frame, ["tile"]).collect()}
+    want = {str(p): min((round(math.dist((px, py), (x, y)), 9), i) for i, t, x, y in pts if t == tile)[::-1]
+            for p, tile, px, py in probes[:-1]}
+    assert got == want
+    far = {r.ix: r.r for r in strips.kth_distance(frame, 5, ["tile"]).collect()}
+    for i, t, x, y in pts:
+        assert far[i] == pytest.approx(sorted(math.dist((x, y), p[2:]) for p in pts if p[1] == t)[4])
+
+
 def test_pyramid_job_laws(spark, sf001):
     tiles = M.pyramid(spark, sf001)
     _check_pyramid(tiles, tiles.count(), M.SAMPLE_CAP)

@@ -7,21 +7,26 @@ to uniform random probes, filled up with random unused points; the rest pass
 to its four children. Every level is processed for all of its tiles at once,
 and its leftovers are checkpointed before the next level.
 
-Per-tile work never gathers a tile into one task: sampling uses window
+A tile with many points is never gathered into one task: sampling uses window
 top-m limits that Spark applies before the shuffle, and neighbour searches use
-the grid join of :mod:`vecatlas.operators.grid`.
+the strips of :mod:`vecatlas.operators.strips`. Once a tile has at most
+``SUBTREE_POINTS``, one task builds it with all tiles below it, so only the top
+levels of a large map take Spark jobs of their own.
 """
 
 from __future__ import annotations
 
 import math
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.hashing import uniform
-from .grid import kth_distance, nearest_point
-from .layout import cell_at
+from . import plane
+from .layout import EXTENT, cell_at
+from .strips import kth_distance, nearest_point
 
 TILE = ["z", "tx", "ty"]
 DEFAULT_CAP = 64_000
@@ -29,6 +34,8 @@ PROBE_SHARE = 0.85
 DENSITY_K = 8
 ALPHA = 0.1
 BETA = 0.05
+#: Most points of a tile that one task builds with all tiles below it.
+SUBTREE_POINTS = 200_000
 
 
 def split_sizes(cap: int) -> tuple[int, int]:
@@ -174,8 +181,58 @@ def tile_sample(points: DataFrame, cap: int, seed: int = 42, tile=TILE) -> DataF
     return small.unionByName(chosen).unionByName(fill)
 
 
+def pick_points(x: np.ndarray, y: np.ndarray, cap: int, rng: np.random.Generator) -> np.ndarray:
+    """:func:`tile_sample` for one tile of more than ``cap`` points: the places of exactly ``cap`` of them."""
+    probes, weighted = split_sizes(cap)
+    r = plane.kth_distance(x, y, DENSITY_K)
+    density = 1 / (math.pi * np.nan_to_num(r, nan=np.inf) ** 2 + 1e-12)
+    weight = 1 - BETA + BETA * density**-ALPHA
+    chosen = np.zeros(x.size, bool)
+    chosen[np.argsort(rng.exponential(size=x.size) / weight, kind="stable")[:weighted]] = True
+    px, py = (rng.uniform(v.min(), v.max(), probes) for v in (x, y))
+    ux, uy, first, _, _ = plane.distinct_positions(x, y, np.arange(x.size))
+    chosen[first[plane.nearest(px, py, ux, uy, first, 1)[1]]] = True
+    unused = np.nonzero(~chosen)[0]
+    chosen[rng.permutation(unused)[:cap - int(chosen.sum())]] = True
+    return np.nonzero(chosen)[0]
+
+
+def _cells(v: np.ndarray, z: int) -> np.ndarray:
+    """:func:`cell_at` in NumPy."""
+    return np.maximum(np.ceil(v * (2.0**z / EXTENT)) - 1, 0).astype(np.int64)
+
+
+def _subtree(cap: int, seed: int, max_depth: int):
+    """Build a tile and all below it; points that find no place down to ``max_depth`` get a null level."""
+    def run(table: pa.Table) -> pa.Table:
+        table = table.sort_by("ix")
+        x, y = (table.column(c).to_numpy().astype(np.float64) for c in "xy")
+        level = np.full(x.size, -1)
+        tx, ty = np.zeros((2, x.size), np.int64)
+        top = tuple(int(table.column(c)[0].as_py()) for c in TILE)
+        open_ = [(*top, np.arange(x.size))]
+        while open_:
+            z, cx, cy, rows = open_.pop()
+            if z > max_depth:
+                continue
+            if rows.size > cap:
+                rng = np.random.default_rng([seed, z, cx, cy])
+                kept = pick_points(x[rows], y[rows], cap, rng)
+                rest = np.delete(rows, kept)
+                rows = rows[kept]
+                child = np.stack([_cells(x[rest], z + 1), _cells(y[rest], z + 1)])
+                for ax, ay in np.unique(child, axis=1).T.tolist():
+                    open_.append((z + 1, ax, ay, rest[(child[0] == ax) & (child[1] == ay)]))
+            level[rows], tx[rows], ty[rows] = z, cx, cy
+        return pa.table({"ix": table.column("ix"), "x": table.column("x"), "y": table.column("y"),
+                         "z": pa.array(level, pa.int32(), mask=level < 0), "tx": pa.array(tx, pa.int32()),
+                         "ty": pa.array(ty, pa.int32())})
+
+    return run
+
+
 def build_pyramid(points: DataFrame, cap: int = DEFAULT_CAP, seed: int = 42,
-                  max_depth: int = 30) -> DataFrame:
+                  max_depth: int = 30, subtree_points: int = SUBTREE_POINTS) -> DataFrame:
     """Assign every point ``(ix, x, y)`` to its tile: ``ix, x, y, z, tx, ty``.
 
     Each point lands in exactly one tile; a tile with children holds exactly
@@ -183,8 +240,15 @@ def build_pyramid(points: DataFrame, cap: int = DEFAULT_CAP, seed: int = 42,
     a chain of levels; needing more than ``max_depth`` levels is an error.
     """
     remaining = with_root(points.select("ix", "x", "y")).checkpoint(eager=True)
+    schema = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in remaining.schema[:3]) + ", z int, tx int, ty int"
     placed = []
     for z in range(0, max_depth + 1):
+        sized = remaining.join(remaining.groupBy(*TILE).agg(F.count(F.lit(1)).alias("_n")), TILE)
+        small = F.col("_n") <= subtree_points
+        done = (sized.where(small).drop("_n").groupBy(*TILE).applyInArrow(_subtree(cap, seed, max_depth), schema)
+                .checkpoint(eager=True))
+        placed.append(done)
+        remaining = sized.where(~small).drop("_n").checkpoint(eager=True)
         if remaining.isEmpty():
             break
         kept = tile_sample(remaining, cap, seed).select("ix").checkpoint(eager=True)
@@ -194,15 +258,13 @@ def build_pyramid(points: DataFrame, cap: int = DEFAULT_CAP, seed: int = 42,
                      .withColumn("tx", cell_at(F.col("x"), z + 1))
                      .withColumn("ty", cell_at(F.col("y"), z + 1))
                      .checkpoint(eager=True))
-    else:
-        if not remaining.isEmpty():
-            raise ValueError(f"points still unplaced below level {max_depth}; "
-                             "too many coincident points for the tile capacity")
-    out = placed[0]
-    for p in placed[1:]:
-        out = out.unionByName(p)
-    return out.select("ix", "x", "y", F.col("z").cast("int"), F.col("tx").cast("int"),
-                      F.col("ty").cast("int"))
+    out = remaining.where("false").select("ix", "x", "y", *[F.col(c).cast("int").alias(c) for c in TILE])
+    for p in placed:
+        out = out.unionByName(p.select("ix", "x", "y", *[F.col(c).cast("int").alias(c) for c in TILE]))
+    if not remaining.isEmpty() or not out.where("z is null").isEmpty():
+        raise ValueError(f"points still unplaced below level {max_depth}; "
+                         "too many coincident points for the tile capacity")
+    return out
 
 
 def tile_index(tiles: DataFrame) -> DataFrame:
