@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from vecatlas.functions import vectors as V
+from vecatlas.operators import blocks
 from vecatlas.operators import search as S
 from vecatlas.plans import search_jobs as J
 from vecatlas.session import work_path
@@ -28,6 +29,8 @@ CASES = [
     (J.check_search_precision_job, J.CHECK_SEARCH_PRECISION_SQL),
 ]
 
+BLOCK_JOBS = [J.knn_join_job, J.hybrid_search_job, J.ann_search_job, J.hybrid_ann_search_job]
+
 
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
 def test_job_matches_sql(spark, sf001, job, sql):
@@ -118,3 +121,12 @@ def test_a_search_reads_only_the_cells_it_probes(spark):
     filters = plan.split("PartitionFilters: [")[1].split("]")[0]
     assert "cell_id" in filters and "= 3" in filters
     assert found.first().item_id == 3
+
+
+def test_small_blocks_change_no_result(spark, sf0001, monkeypatch):
+    """Blocks of a few rows split every collection and cell, and the queries."""
+    want = [sorted(map(tuple, job(spark, sf0001).collect())) for job in BLOCK_JOBS]
+    monkeypatch.setattr(blocks, "BLOCK_ITEMS", 40)
+    monkeypatch.setattr(blocks, "BLOCK_QUERIES", 3)
+    monkeypatch.setattr(blocks, "MAX_DISTANCES", 100)
+    assert [sorted(map(tuple, job(spark, sf0001).collect())) for job in BLOCK_JOBS] == want

@@ -1,22 +1,15 @@
-"""Exact top-k of many query vectors against a table, one partition at a time.
+"""Exact top-k of many query vectors against a table, by blocks of queries and items.
 
 Spark has no vector index, and a join of queries to items would emit every
-(query, item) pair. Here the query vectors travel to the executors as a small,
-size-checked chunk; each task scans its items in Arrow batches, computes the
-distances with NumPy and keeps only the k best per query. The output holds at
-most ``k`` rows per query and partition, so the final per-query merge is small
-no matter how the items are skewed across collections or index cells.
-
-Three routings decide which items a query sees:
-
-* ``plain``: every query sees every item;
-* ``group``: a query sees items whose ``group_col`` equals its own group value
-  (a relational filter such as "same collection");
-* ``cells``: a query sees items of the cells it probes. ``settings`` lists
-  probe counts; an item of cell ``c`` is a candidate for a query at setting
-  ``p`` when ``c`` is among the query's ``p`` nearest cells. One scan answers
-  all settings at once. With a group column as well, the item must also be
-  in the query's group (filtered approximate search).
+(query, item) pair. Here both tables are cut into blocks of bounded size; each
+pair of blocks that has to meet is one group, whose distances are computed with
+NumPy and of which only the k best items per query leave. Both sides stay
+distributed: no query vector comes to the driver.
+
+``places`` names the columns that an item must share with a query to be seen by
+it: none for a plain search, a relational filter such as the collection, the
+index cell, or both. Only items of places that some query asks for are read
+further, and a crowded place is split into several blocks.
 
 Distances are Euclidean, in double. Candidates are first picked with the
 ``|q|^2 + |a|^2 - 2 q.a`` expansion plus a rounding margin, then the distance
@@ -27,8 +20,6 @@ component has no distance to anything: it is never a result and finds none.
 
 from __future__ import annotations
 
-import math
-
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
@@ -36,10 +27,11 @@ from pyspark.sql import functions as F
 
 from ..functions.vectors import has_length
 
-# Upper bound on query vectors shipped to executors in one chunk; a larger
-# query table is processed in several chunks, each one scan of the items.
-MAX_QUERY_CHUNK = 4096
-MAX_CHUNK_BYTES = 64 * 1024 * 1024
+# Rows of one block, about.
+BLOCK_ITEMS = 50_000
+BLOCK_QUERIES = 4096
+# Distances that a task holds at once.
+MAX_DISTANCES = 8 << 20
 
 
 def _matrix(list_array: pa.Array, dim: int) -> np.ndarray:
@@ -89,167 +81,68 @@ def top_per_row(r: np.ndarray, ids: np.ndarray, d: np.ndarray, k: int) -> np.nda
     return order[pos < k]
 
 
-class _Best:
-    """Running best k per query for one setting within one task."""
-
-    def __init__(self, k: int, carry: bool, dim: int):
-        self.k, self.carry, self.dim = k, carry, dim
-        self.r = np.zeros(0, dtype=np.int64)
-        self.ids = np.zeros(0, dtype=np.int64)
-        self.d = np.zeros(0)
-        self.vecs = np.zeros((0, dim), dtype=np.float32)
-
-    def merge(self, r, ids, d, vecs=None):
-        r = np.concatenate([self.r, r])
-        ids = np.concatenate([self.ids, ids])
-        d = np.concatenate([self.d, d])
-        keep = top_per_row(r, ids, d, self.k)
-        self.r, self.ids, self.d = r[keep], ids[keep], d[keep]
-        if self.carry:
-            self.vecs = np.concatenate([self.vecs, vecs])[keep]
-
-
-def _scan_fn(qids, Q, k, dim, key, vec, route, group_values, group_col,
-             cell_col, ranks, settings, carry):
-    """Build the function that mapInArrow runs on each partition."""
-    settings = list(settings)
-    out_fields = [pa.field("query_id", pa.int64()), pa.field("setting", pa.int32()),
-                  pa.field(key, pa.int64()), pa.field("dist", pa.float64())]
-    if carry:
-        out_fields.append(pa.field(vec, pa.list_(pa.float32())))
-    out_schema = pa.schema(out_fields)
-    if group_values is not None:
-        by_group: dict = {}
-        for i, g in enumerate(group_values):
-            if g is not None:
-                by_group.setdefault(g, []).append(i)
-        by_group = {g: np.asarray(v, dtype=np.int64) for g, v in by_group.items()}
-    max_setting = max(settings)
-
-    def run(batches):
-        best = {p: _Best(k, carry, dim) for p in settings}
-        for batch in batches:
-            if batch.num_rows == 0:
-                continue
-            ids = np.asarray(batch.column(key).to_numpy(zero_copy_only=False), dtype=np.int64)
-            A = _matrix(batch.column(vec), dim)
-            if route == "plain":
-                blocks = [(np.arange(ids.size), np.arange(len(qids)), None)]
-            elif route == "group":
-                gv = batch.column(group_col).to_pandas()
-                blocks = []
-                for g, idx in gv.groupby(gv, sort=False).indices.items():
-                    if g in by_group:
-                        blocks.append((np.asarray(idx), by_group[g], None))
-            else:
-                cv = batch.column(cell_col).to_pandas()
-                if group_values is None:
-                    keys = cv
-                else:
-                    gv = batch.column(group_col).to_pandas()
-                    keys = [cv, gv]
-                blocks = []
-                for cell_key, idx in cv.groupby(keys, sort=False).indices.items():
-                    c = cell_key[0] if isinstance(cell_key, tuple) else cell_key
-                    qrank = ranks[:, int(c)]
-                    qsel = np.nonzero(qrank < max_setting)[0]
-                    if group_values is not None:
-                        g = cell_key[1]
-                        if g not in by_group:
-                            continue
-                        qsel = np.intersect1d(qsel, by_group[g])
-                    if qsel.size:
-                        blocks.append((np.asarray(idx), qsel, qrank[qsel]))
-            for item_idx, q_idx, q_rank in blocks:
-                r, c, d = candidates(Q[q_idx], A[item_idx], k)
-                rows = q_idx[r]
-                cand_ids = ids[item_idx][c]
-                vecs = A[item_idx][c].astype(np.float32) if carry else None
-                for p in settings:
-                    if q_rank is None:
-                        sel = slice(None)
-                    else:
-                        sel = q_rank[r] < p
-                    best[p].merge(rows[sel], cand_ids[sel], d[sel],
-                                  vecs[sel] if carry else None)
-        for p, b in best.items():
-            if b.r.size == 0:
-                continue
-            cols = [pa.array(qids[b.r], pa.int64()),
-                    pa.array(np.full(b.r.size, p, dtype=np.int32), pa.int32()),
-                    pa.array(b.ids, pa.int64()), pa.array(b.d, pa.float64())]
-            if carry:
-                offsets = np.arange(0, (b.r.size + 1) * dim, dim, dtype=np.int32)
-                cols.append(pa.ListArray.from_arrays(
-                    pa.array(offsets), pa.array(b.vecs.reshape(-1), pa.float32())))
-            yield pa.RecordBatch.from_arrays(cols, schema=out_schema)
+def _best_of_block(k: int, dim: int, key: str, vec: str, carry: bool):
+    """The k nearest items of a block for every query of a block."""
+    def run(items: pa.Table, queries: pa.Table) -> pa.Table:
+        ids = items.column(key).to_numpy()
+        A, Q = _matrix(items.column(vec), dim), _matrix(queries.column("embedding"), dim)
+        step = max(1, MAX_DISTANCES // max(1, len(Q)))
+        best = tuple(np.zeros(0, t) for t in (np.int64, np.int64, np.float64))  # query, item, distance
+        for at in range(0, len(A), step):
+            r, c, d = candidates(Q, A[at:at + step], k)
+            best = tuple(np.concatenate(x) for x in zip(best, (r, c + at, d)))
+            kept = top_per_row(best[0], ids[best[1]], best[2], k)
+            best = tuple(x[kept] for x in best)
+        r, c, d = best
+        out = {"query_id": queries.column("query_id").take(pa.array(r)),
+               "cell_rank": queries.column("cell_rank").take(pa.array(r)), key: ids[c], "dist": d}
+        if carry:
+            out[vec] = items.column(vec).take(pa.array(c))
+        return pa.table(out)
 
     return run
 
 
-def _query_chunks(queries: DataFrame, dim: int, extra: list[str]):
-    """Yield bounded pandas chunks of (query_id, embedding, *extra)."""
-    n = queries.count()
-    if n == 0:
-        return
-    per_chunk = max(1, min(MAX_QUERY_CHUNK, MAX_CHUNK_BYTES // (8 * max(dim, 1))))
-    n_chunks = max(1, math.ceil(n / per_chunk))
-    cols = ["query_id", "embedding", *extra]
-    if n_chunks == 1:
-        yield queries.select(*cols).toPandas()
-        return
-    keyed = queries.withColumn("_chunk", F.pmod(F.xxhash64("query_id"), F.lit(n_chunks)))
-    for i in range(n_chunks):
-        yield keyed.where(F.col("_chunk") == i).select(*cols).toPandas()
-
-
 def block_topk(items: DataFrame, queries: DataFrame, k: int, dim: int, *,
-               key: str = "item_id", vec: str = "embedding", route: str = "plain",
-               group_col: str | None = None, query_group_col: str | None = None,
-               cell_col: str | None = None, query_ranks=None, settings=(0,),
-               carry_vector: bool = False) -> DataFrame:
+               key: str = "item_id", vec: str = "embedding", places: tuple[str, ...] = (),
+               settings: tuple[int, ...] = (0,), carry_vector: bool = False) -> DataFrame:
     """Exact top-k per query (and per setting) over ``items``.
 
-    ``queries`` has ``query_id`` and ``embedding`` (plus ``query_group_col`` for
-    the group routing). For the cell routing ``query_ranks(pdf)`` returns, for a
-    chunk of queries, the rank of every cell for every query (a Q x C integer
-    matrix). Returns ``query_id, setting, <key>, dist, rank`` (plus the vector
-    when ``carry_vector``), ``rank`` counting from 1 within (query, setting).
+    ``queries`` has ``query_id``, ``embedding`` and the columns ``places``, which
+    ``items`` has too. A query that searches several cells has a row for each,
+    with the cell's position among its nearest in ``cell_rank``; setting ``p``
+    then sees the cells of rank below ``p``. Returns ``query_id, setting, <key>,
+    dist, rank`` (plus the vector when ``carry_vector``), ``rank`` counting from 1
+    within (query, setting).
     """
-    cols = [key, vec]
-    if group_col is not None:
-        cols.append(group_col)
-    if route == "cells":
-        cols.append(cell_col)
-    if route == "plain":
-        settings = (0,)
-    scan_items = items.where(has_length(vec, dim)).select(*cols)
-    extra = [query_group_col] if query_group_col is not None else []
-    out_schema = f"query_id bigint, setting int, {key} bigint, dist double"
-    if carry_vector:
-        out_schema += f", {vec} array<float>"
-    parts = []
-    for chunk in _query_chunks(queries, dim, extra):
-        if chunk.empty:
-            continue
-        qids = chunk["query_id"].to_numpy(dtype=np.int64)
-        Q = np.vstack([np.asarray(v, dtype=np.float64) for v in chunk["embedding"]])
-        groups = chunk[query_group_col].tolist() if query_group_col is not None else None
-        ranks = query_ranks(chunk) if route == "cells" else None
-        scanned = scan_items
-        if route == "cells":  # a table stored by cell then reads no other cell's files
-            probed = np.nonzero((ranks < max(settings)).any(axis=0))[0].tolist()
-            scanned = scan_items.where(F.col(cell_col).isin(probed))
-        fn = _scan_fn(qids, Q, k, dim, key, vec, route, groups, group_col,
-                      cell_col, ranks, settings if route == "cells" else (0,),
-                      carry_vector)
-        parts.append(scanned.mapInArrow(fn, out_schema))
-    if not parts:
-        spark = items.sparkSession
-        return spark.createDataFrame([], out_schema + ", rank int")
-    merged = parts[0]
-    for p in parts[1:]:
-        merged = merged.unionByName(p)
+    places = list(places)
+    found = items.where(has_length(vec, dim)).select(key, vec, *places)
+    asked = queries.where(has_length("embedding", dim))
+    if "cell_rank" not in queries.columns:
+        asked = asked.withColumn("cell_rank", F.lit(0))
+    asked = asked.select("query_id", "embedding", "cell_rank", *places)
+    asked = asked.toDF(*asked.columns)  # queries may be rows of the items
+    parts = F.ceil(F.count(F.lit(1)) / F.lit(BLOCK_ITEMS)).alias("_parts")
+    if places:
+        sizes = (found.select(*places).join(asked.select(*places).distinct(), places, "left_semi")
+                 .groupBy(*places).agg(parts).checkpoint(eager=True))
+        found, asked = found.join(sizes, places), asked.join(sizes, places)
+    else:
+        size = F.lit(found.agg(parts).first()[0])
+        found, asked = found.withColumn("_parts", size), asked.withColumn("_parts", size)
+    blocks = max(1, -(-queries.select("query_id").distinct().count() // BLOCK_QUERIES))
+    found = (found.withColumn("_part", F.pmod(F.xxhash64(key), F.col("_parts")))
+             .withColumn("_block", F.explode(F.array(*[F.lit(i) for i in range(blocks)])) if blocks > 1 else F.lit(0)))
+    asked = (asked.where("_parts > 0").withColumn("_part", F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("_parts") - 1)))
+             .withColumn("_block", F.pmod(F.hash("query_id"), F.lit(blocks))))
+    groups = [*places, "_part", "_block"]
+    schema = f"query_id bigint, cell_rank int, {key} bigint, dist double" + (f", {vec} array<float>" if carry_vector else "")
+    best = (found.drop("_parts").groupBy(*groups).cogroup(asked.drop("_parts").groupBy(*groups))
+            .applyInArrow(_best_of_block(k, dim, key, vec, carry_vector), schema))
+    if tuple(settings) == (0,):
+        best = best.withColumn("setting", F.lit(0))
+    else:
+        all_settings = F.array(*[F.lit(int(p)) for p in settings])
+        best = best.withColumn("setting", F.explode(F.filter(all_settings, lambda p: p > F.col("cell_rank"))))
     w = Window.partitionBy("query_id", "setting").orderBy("dist", key)
-    return (merged.withColumn("rank", F.row_number().over(w))
-            .where(F.col("rank") <= k))
+    return best.drop("cell_rank").withColumn("rank", F.row_number().over(w)).where(F.col("rank") <= k)

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.vectors import distance, has_length
-from .blocks import _matrix, block_topk, candidates, top_per_row
+from .blocks import MAX_DISTANCES, _matrix, block_topk, candidates, top_per_row
 
 # The centroid table is shipped to every task; refuse sizes that would not fit.
 MAX_CENTROID_VALUES = 16 * 1024 * 1024
@@ -62,13 +62,11 @@ def hybrid_search(items: DataFrame, queries: DataFrame, k: int = 10, dim: int =
                   vec: str = "embedding") -> DataFrame:
     """Exact top-k per query among items whose ``group_col`` equals the query's.
 
-    Queries with a null group value return nothing. The filter is applied inside
-    each task, so one very large group does not land on a single task.
+    Queries with a null group value return nothing. One very large group is
+    split into several blocks.
     """
-    q = (queries.where(F.col(group_col).isNotNull())
-         .select("query_id", "embedding", F.col(group_col).alias("_group")))
-    out = block_topk(items, q, k, dim, key=key, vec=vec, route="group",
-                     group_col=group_col, query_group_col="_group")
+    out = block_topk(items, queries.where(F.col(group_col).isNotNull()), k, dim, key=key, vec=vec,
+                     places=(group_col,))
     return out.select("query_id", key, "dist", "rank")
 
 
@@ -82,16 +80,38 @@ def _centroid_matrix(centroids: DataFrame, dim: int):
     return ids, C
 
 
-def nearest_cells(Q: np.ndarray, cell_ids: np.ndarray, C: np.ndarray) -> np.ndarray:
-    """Rank of every cell for every query (0 = nearest; ties to smaller cell id)."""
-    diff = Q[:, None, :] - C[None, :, :]
-    D = np.sqrt(np.einsum("qcd,qcd->qc", diff, diff))
-    order = np.lexsort((np.broadcast_to(cell_ids, D.shape), D), axis=1)
-    size = int(cell_ids.max()) + 1
-    ranks = np.full((Q.shape[0], size), np.iinfo(np.int32).max, dtype=np.int64)
-    rows = np.repeat(np.arange(Q.shape[0]), len(cell_ids))
-    ranks[rows, cell_ids[order].reshape(-1)] = np.tile(np.arange(len(cell_ids)), Q.shape[0])
-    return ranks
+def nearest_cells(Q: np.ndarray, cell_ids: np.ndarray, C: np.ndarray, most: int) -> np.ndarray:
+    """The ``most`` nearest cells of every query, nearest first; ties to the smaller cell id."""
+    out = np.empty((len(Q), min(most, len(C))), np.int64)
+    step = max(1, MAX_DISTANCES // max(1, C.size))
+    for at in range(0, len(Q), step):
+        diff = Q[at:at + step, None, :] - C[None, :, :]
+        D = np.sqrt(np.einsum("qcd,qcd->qc", diff, diff))
+        order = np.lexsort((np.broadcast_to(cell_ids, D.shape), D), axis=1)
+        out[at:at + step] = cell_ids[order[:, :most]]
+    return out
+
+
+def _probing(queries: DataFrame, centroids: DataFrame, most: int, dim: int) -> DataFrame:
+    """A row of every query for each of its ``most`` nearest cells: ``cell_id, cell_rank`` besides its own columns."""
+    cell_ids, C = _centroid_matrix(centroids, dim)
+
+    def run(batches):
+        for batch in batches:
+            cells = nearest_cells(_matrix(batch.column("embedding"), dim), cell_ids, C, most)
+            ends = np.arange(len(cells) + 1, dtype=np.int32) * cells.shape[1]
+            near = pa.ListArray.from_arrays(pa.array(ends), pa.array(cells.ravel().astype(np.int32)))
+            yield pa.RecordBatch.from_arrays([*batch.columns, near], names=[*batch.schema.names, "cells"])
+
+    schema = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in queries.schema)
+    return (queries.where(has_length("embedding", dim)).mapInArrow(run, f"{schema}, cells array<int>")
+            .select(*queries.columns, F.posexplode("cells").alias("cell_rank", "cell_id")).checkpoint(eager=True))
+
+
+def _probed(cells: DataFrame, probing: DataFrame) -> DataFrame:
+    """The cells that some query searches; a table stored by cell then reads no other cell's files."""
+    wanted = [r[0] for r in probing.select("cell_id").distinct().collect()]
+    return cells.where(F.col("cell_id").isin(wanted)) if wanted else cells.where(F.lit(False))
 
 
 def assign_cells(items: DataFrame, centroids: DataFrame, dim: int = 64,
@@ -153,15 +173,9 @@ def ann_search(cells: DataFrame, queries: DataFrame, centroids: DataFrame,
     probe count (column ``probes``) from a single scan.
     """
     settings = sorted({int(p) for p in (probes if isinstance(probes, (list, tuple)) else [probes])})
-    cell_ids, C = _centroid_matrix(centroids, dim)
-
-    def ranks(pdf):
-        Q = np.vstack([np.asarray(v, dtype=np.float64) for v in pdf["embedding"]])
-        return nearest_cells(Q, cell_ids, C)
-
-    out = block_topk(cells, queries.select("query_id", "embedding"), k, dim, key=key,
-                     vec=vec, route="cells", cell_col="cell_id", query_ranks=ranks,
-                     settings=settings, carry_vector=carry_vector)
+    probing = _probing(queries.select("query_id", "embedding"), centroids, max(settings), dim)
+    out = block_topk(_probed(cells, probing), probing, k, dim, key=key, vec=vec, places=("cell_id",),
+                     settings=tuple(settings), carry_vector=carry_vector)
     cols = ["query_id", key, "dist", "rank"] + ([vec] if carry_vector else [])
     if isinstance(probes, (list, tuple)):
         return out.select(F.col("setting").alias("probes"), *cols)
@@ -177,17 +191,9 @@ def hybrid_ann_search(cells: DataFrame, queries: DataFrame, centroids: DataFrame
     ``cells`` holds ``key, cell_id, embedding, <group_col>``. Queries with a
     null group value return nothing; a query may get fewer than k rows.
     """
-    cell_ids, C = _centroid_matrix(centroids, dim)
-
-    def ranks(pdf):
-        Q = np.vstack([np.asarray(v, dtype=np.float64) for v in pdf["embedding"]])
-        return nearest_cells(Q, cell_ids, C)
-
-    q = (queries.where(F.col(group_col).isNotNull())
-         .select("query_id", "embedding", F.col(group_col).alias("_group")))
-    out = block_topk(cells, q, k, dim, key=key, vec=vec, route="cells", cell_col="cell_id",
-                     group_col=group_col, query_group_col="_group", query_ranks=ranks,
-                     settings=[int(probes)])
+    asked = queries.where(F.col(group_col).isNotNull()).select("query_id", "embedding", group_col)
+    probing = _probing(asked, centroids, int(probes), dim)
+    out = block_topk(_probed(cells, probing), probing, k, dim, key=key, vec=vec, places=("cell_id", group_col))
     return out.select("query_id", key, "dist", "rank")
 
 
@@ -239,9 +245,13 @@ def train_cells(items: DataFrame, n_cells: int = 64, dim: int = 64,
                                               pa.array(S[used].reshape(-1)))],
                     schema=sum_schema)
 
-        sums = (pts.select(vec).mapInArrow(partial_sums, "cell_id bigint, n bigint, s array<double>")
-                .groupBy("cell_id").agg(F.sum("n").alias("n"),
-                     F.array(*[F.sum(F.col("s")[i]) for i in range(dim)]).alias("s"))
+        def total(table: pa.Table) -> pa.Table:
+            vectors = _matrix(table.column("s"), dim)
+            return pa.table({"cell_id": table.column("cell_id")[:1], "n": [sum(table.column("n").to_pylist())],
+                             "s": pa.array([vectors.sum(0).tolist()], pa.list_(pa.float64()))})
+
+        schema = "cell_id bigint, n bigint, s array<double>"
+        sums = (pts.select(vec).mapInArrow(partial_sums, schema).groupBy("cell_id").applyInArrow(total, schema)
                 .toPandas())
         pos = {int(c): i for i, c in enumerate(cell_ids)}
         for cid, n, s in zip(sums["cell_id"], sums["n"], sums["s"]):
