@@ -8,6 +8,7 @@ import pytest
 
 from vecatlas.operators import accounts as A
 from vecatlas.plans import account_jobs as J
+from vecatlas.session import work_path
 from vecatlas.sources.tables import SCHEMAS
 
 from .helpers import assert_same, duck
@@ -20,6 +21,7 @@ CASES = [
     (J.audit_builds_job, J.AUDIT_BUILDS_SQL),
     (J.map_registry_job, J.MAP_REGISTRY_SQL),
     (J.expired_maps_job, J.EXPIRED_MAPS_SQL),
+    (J.registry_history_job, J.REGISTRY_HISTORY_SQL),
 ]
 
 
@@ -120,3 +122,25 @@ def test_usage_report_example(spark):
                                 SCHEMAS["accounts"])
     r = A.usage_report(acc).collect()[0]
     assert (r["rows_left"], r["maps_left"], r["rows_pct"], r["maps_pct"]) == (50_000, 7, 80.0, 30.0)
+
+
+def test_appended_accounts_have_their_keys(spark):
+    """Made-up sign-ins; appending them twice gives the same keys."""
+    fresh = spark.createDataFrame([("au_2", _t(3)), ("au_3", _t(4))], "auth_id string, first_seen timestamp").select(
+        *A.new_account_columns())
+    table = work_path(spark, "accounts")
+    _accounts(spark).write.parquet(table)
+    for _ in range(2):
+        A.append_accounts(fresh, table)
+    rows = spark.read.schema(SCHEMAS["accounts"]).parquet(table).where("auth_id <> 'au_1'").collect()
+    assert len(rows) == 4 and len({r.user_id for r in rows}) == len({r.billing_id for r in rows}) == 2
+    assert all(r[c] is not None for r in rows for c in r.asDict() if c != "active_db")
+    assert {r.subscription_period_end.month for r in rows} == {2}
+
+
+def test_stages_of_a_renamed_and_deleted_map(spark):
+    rows = [(4, "m", "deleted", _t(1, 12)), (1, "m", "creating", _t(1, 10)), (3, "m", "live", _t(1, 11)),
+            (2, "m", "live", _t(1, 10) + dt.timedelta(minutes=5)), (3, "m", "live", _t(1, 11))]
+    log = spark.createDataFrame(rows, "log_id bigint, projection_id string, status string, logged_at timestamp")
+    got = [(r.position, r.status, r.seconds) for r in A.status_stages(log).orderBy("position").collect()]
+    assert got == [(1, "creating", 300.0), (2, "live", 6900.0), (3, "deleted", None)]

@@ -213,3 +213,7 @@ def test_decile_bucket_and_labels(spark):
     lab = spark.createDataFrame([(v,) for v in [1.999, 2.5, 3.0, 12345678.0, 2.3, -1.555]], "c double")
     labels = [r[0] for r in lab.select(ST.number_label(F.col("c"))).collect()]
     assert labels == ["1.99", "2.5", "3", "12345678", "2.3", "-1.55"]
+    # Beyond what a decimal holds: all digits, no exponent.
+    large = spark.createDataFrame([(v,) for v in [1e30, -1.25e20, 1e15, float("inf"), float("-inf")]], "c double")
+    assert [r[0] for r in large.select(ST.number_label(F.col("c"))).collect()] == [
+        "1" + "0" * 30, "-125" + "0" * 18, "1" + "0" * 15, "Infinity", "-Infinity"]

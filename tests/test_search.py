@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from vecatlas.functions import vectors as V
-from vecatlas.operators import blocks
+from vecatlas.operators import blocks, keywords
 from vecatlas.operators import search as S
 from vecatlas.plans import search_jobs as J
 from vecatlas.session import work_path
@@ -27,6 +27,7 @@ CASES = [
     (J.ann_search_job, J.ANN_SEARCH_SQL),
     (J.hybrid_ann_search_job, J.HYBRID_ANN_SEARCH_SQL),
     (J.check_search_precision_job, J.CHECK_SEARCH_PRECISION_SQL),
+    (J.keyword_vector_search_job, J.KEYWORD_VECTOR_SEARCH_SQL),
 ]
 
 BLOCK_JOBS = [J.knn_join_job, J.hybrid_search_job, J.ann_search_job, J.hybrid_ann_search_job]
@@ -130,3 +131,11 @@ def test_small_blocks_change_no_result(spark, sf0001, monkeypatch):
     monkeypatch.setattr(blocks, "BLOCK_QUERIES", 3)
     monkeypatch.setattr(blocks, "MAX_DISTANCES", 100)
     assert [sorted(map(tuple, job(spark, sf0001).collect())) for job in BLOCK_JOBS] == want
+
+
+def test_keyword_ranking_ignores_case_marks_and_order(spark):
+    titles = ["Red FOX!", "fox; red red", "the dog", "Été-3", None, "", "the red"]
+    items = spark.createDataFrame(list(enumerate(titles)), "item_id bigint, title string")
+    queries = spark.createDataFrame([(1, "fox red"), (2, "ÉTÉ 3"), (3, "none of them")], "query_id bigint, text string")
+    got = sorted((r.query_id, r["rank"], r.item_id) for r in keywords.keyword_ranking(items, queries).collect())
+    assert got == [(1, 1, 0), (1, 2, 1), (1, 3, 6), (2, 1, 3)]

@@ -124,3 +124,8 @@ def has_length(col, dim: int) -> Column:
     """True for a non-null vector with exactly ``dim`` components."""
     c = as_column(col)
     return F.coalesce(c.isNotNull() & (F.size(c) == F.lit(int(dim))), F.lit(False))
+
+
+def is_finite(vec: str, dim: int) -> Column:
+    """Whether a vector has ``dim`` components, none of them null, NaN or infinite."""
+    return F.coalesce(has_length(vec, dim) & F.forall(vec, lambda v: F.abs(v) < F.lit(float("inf"))), F.lit(False))

@@ -91,9 +91,19 @@ def quarantine_plan_events(classified: DataFrame, path: str) -> None:
 
 
 def append_accounts(fresh: DataFrame, path: str) -> None:
-    """Append the rows of :func:`new_accounts` to the accounts table at ``path``."""
-    fresh.select("auth_id", F.col("first_seen").alias("created_at"), "plan", "monthly_projected_rows",
-                 "monthly_projections").write.mode("append").parquet(path)
+    """Append the rows of :func:`new_accounts` to the accounts table at ``path``.
+
+    The keys follow from the sign-in id, so an append that is repeated after a
+    failure writes the same accounts. The first period ends a month after the start.
+    """
+    digest = F.sha2("auth_id", 256)
+    parts = [F.substring(digest, at, n) for at, n in ((1, 8), (9, 4), (13, 4), (17, 4), (21, 12))]
+    fresh.select(
+        F.concat_ws("-", *parts).alias("user_id"), "auth_id",
+        F.concat(F.lit("cust_"), F.substring(digest, 33, 14)).alias("billing_id"),
+        F.lit(None).cast("string").alias("active_db"), "plan", "monthly_projected_rows", "monthly_projections",
+        (F.col("first_seen") + F.expr("interval 1 month")).alias("subscription_period_end"),
+        F.col("first_seen").alias("created_at")).write.mode("append").parquet(path)
 
 
 def new_accounts(events: DataFrame, accounts: DataFrame) -> DataFrame:
@@ -329,3 +339,20 @@ def expired_maps(registry: DataFrame, databases: DataFrame, accounts: DataFrame,
               .when(F.col("last_downgrade") > F.col("created_at"), "downgrade"))
     return (flagged.select("projection_id", "database_id", "user_id", reason.alias("reason"))
             .where(F.col("reason").isNotNull()))
+
+
+def status_stages(log: DataFrame) -> DataFrame:
+    """Stages of every map: ``projection_id, position, status, started_at, ended_at, seconds``.
+
+    Rows of ``log`` with an equal ``log_id`` are copies. A map's rows count in the
+    order of ``logged_at``; neighbours with the same status, such as renames, are
+    one stage. The last stage has no end.
+    """
+    rows = log.select("log_id", "projection_id", "status", "logged_at").dropDuplicates(["log_id"])
+    in_order = Window.partitionBy("projection_id").orderBy("logged_at", "log_id")
+    before = F.lag(F.struct("status")).over(in_order)
+    begins = rows.withColumn("_new", ~before.eqNullSafe(F.struct("status"))).where("_new")
+    return begins.select(
+        "projection_id", F.row_number().over(in_order).alias("position"), "status", F.col("logged_at").alias("started_at"),
+        F.lead("logged_at").over(in_order).alias("ended_at")).withColumn(
+        "seconds", (F.unix_micros("ended_at") - F.unix_micros("started_at")) / F.lit(1e6))

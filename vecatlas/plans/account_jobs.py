@@ -62,6 +62,11 @@ def map_registry_job(spark: SparkSession, folder: str) -> DataFrame:
     return A.map_registry(_t(spark, folder, "map_status_log"))
 
 
+def registry_history_job(spark: SparkSession, folder: str) -> DataFrame:
+    """The stages of every map, such as from creating to live, with the time spent in each."""
+    return A.status_stages(_t(spark, folder, "map_status_log"))
+
+
 def expired_maps_job(spark: SparkSession, folder: str) -> DataFrame:
     """Maps to remove because the owner was deleted or downgraded after creation."""
     registry = A.map_registry(_t(spark, folder, "map_status_log"))
@@ -215,3 +220,14 @@ select * from (
   left join downgrades d on d.customer = o.billing_id)
 where reason is not null
 """
+
+REGISTRY_HISTORY_SQL = """
+with log as (select distinct log_id, projection_id, status, logged_at from map_status_log),
+marked as (select *, lag(status) over w is distinct from status as new from log
+           window w as (partition by projection_id order by logged_at, log_id)),
+stages as (select *, lead(logged_at) over w as ended_at, row_number() over w as position from marked where new
+           window w as (partition by projection_id order by logged_at, log_id))
+select projection_id, position::integer as position, status, logged_at as started_at, ended_at,
+       (epoch_us(ended_at) - epoch_us(logged_at)) / 1e6 as seconds
+from stages
+"""

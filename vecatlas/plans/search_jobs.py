@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ..operators import keywords
 from ..operators import precision as P
 from ..operators import search as S
 from ..session import prepare, work_path
@@ -106,6 +107,12 @@ def hybrid_ann_search_job(spark: SparkSession, folder: str) -> DataFrame:
     return S.hybrid_ann_search(with_group, q, centroids, k=K, probes=4, dim=DIM)
 
 
+def keyword_vector_search_job(spark: SparkSession, folder: str) -> DataFrame:
+    """The 10 best items of every query by the words of titles and by vectors together."""
+    items, probes = _inputs(spark, folder)
+    return keywords.keyword_vector_search(items, probes, K, dim=DIM)
+
+
 def train_ivf_cells_job(spark: SparkSession, folder: str) -> DataFrame:
     """Learn 64 cell centroids, refining the stored ones with Lloyd iterations."""
     items, _ = _inputs(spark, folder)
@@ -261,3 +268,28 @@ select query_id, sum(na)::bigint as approx_rows, sum(ne)::bigint as exact_rows,
             else round(100.0 * sum(nm)::decimal(38, 6) / sum(na), 2)::double end as precision
 from m group by query_id
 """
+
+KEYWORD_VECTOR_SEARCH_SQL = f"""
+with near as (
+  select q.query_id, v.item_id, v.title, {_duck_distance('l2', 'v.embedding', 'q.embedding')} as dist,
+         row_number() over (partition by q.query_id order by dist, v.item_id) as vector_rank
+  from probe_vectors q join vec_items v on v.embedding is not null and len(v.embedding) = {DIM}
+  qualify vector_rank <= 100),
+words as (
+  select distinct item_id, lower(unnest(regexp_extract_all(title, '[\\p{{L}}\\p{{M}}\\p{{Nd}}]+'))) as word from vec_items),
+weights as (select word, ln((select count(*) from vec_items) / count(*)) as weight from words group by word),
+scored as (
+  select n.query_id, w.item_id, round(sum(t.weight), 11) as score
+  from near n join words own on own.item_id = n.item_id join words w on w.word = own.word join weights t on t.word = w.word
+  where n.vector_rank = 1 group by all),
+by_word as (
+  select query_id, item_id, row_number() over (partition by query_id order by score desc, item_id) as keyword_rank
+  from scored qualify keyword_rank <= 100),
+fused as (
+  select coalesce(n.query_id, k.query_id) as query_id, coalesce(n.item_id, k.item_id) as item_id, keyword_rank, vector_rank,
+         coalesce(1 / (60 + keyword_rank), 0) + coalesce(1 / (60 + vector_rank), 0) as score
+  from near n full join by_word k on n.query_id = k.query_id and n.item_id = k.item_id)
+select query_id, item_id, (row_number() over (partition by query_id order by score desc, item_id))::integer as rank, score,
+       keyword_rank::integer as keyword_rank, vector_rank::integer as vector_rank
+from fused qualify rank <= {K}
+"""

@@ -38,6 +38,8 @@ SCHEMAS = {
     "billing_events": (f"event_id bigint, ts timestamp, kind string, "
                        f"data struct<object:struct<customer:string, items:{_ITEMS}>, "
                        f"previous_attributes:struct<latest_invoice:string, items:{_ITEMS}>>"),
+    "map_points": ("point_id bigint, map_id string, label string, embedding array<float>, "
+                   "embedding_new array<float>, x float, y float"),
     "signup_events": ("event_id bigint, ts timestamp, type string, "
                       "data struct<user:struct<id:string>>"),
 }
