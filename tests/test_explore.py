@@ -128,3 +128,20 @@ def test_read_tiles_by_table_equals_by_list(spark, sf001):
     plan = by_level._jdf.queryExecution().executedPlan().toString()
     assert "z#" in plan.split("PartitionFilters: [")[1].split("]")[0]
     assert by_level.count() > 0 and by_level.where("z <> 0").count() == 0
+
+
+def test_a_viewport_opens_only_the_files_of_its_tiles(spark):
+    """A made-up grid of points in a pyramid of many small tiles."""
+    pts = spark.createDataFrame([(i, i % 40 * 2.5 + 1, i // 40 * 2.5 + 1) for i in range(1600)], "ix bigint, x double, y double")
+    tiles = Y.build_pyramid(pts, cap=50).checkpoint(eager=True)
+    path = work_path(spark, "tiles")
+    TS.write_tiles(tiles, path, rows_per_file=50)
+    files = TS.index_files(spark, path, f"{path}-files")
+    shown = X.viewport_tiles(files.select("z", "tx", "ty").distinct(), (0, 0, 10, 10), 30).checkpoint(eager=True)
+    found = TS.read_tiles_by_file(spark, path, files, shown)
+    want = X.viewport_points(tiles, shown)
+    assert sorted(r.ix for r in found.collect()) == sorted(r.ix for r in want.collect())
+    opened, stored = len(found.inputFiles()), files.select("file").distinct().count()
+    assert opened <= 2 * shown.count() < stored
+    other = spark.createDataFrame([(9, 0, 0)], "z int, tx int, ty int")
+    assert TS.read_tiles_by_file(spark, path, files, other).count() == 0

@@ -181,5 +181,6 @@ def test_a_map_with_unsound_vectors_goes_live(spark):
     rows = [(i, v) for i, v in enumerate(rng.normal(size=(300, 8)).tolist())]
     rows[5][1][3], rows[9][1][0] = math.nan, math.inf
     items = spark.createDataFrame(rows, "item_id bigint, embedding array<float>")
-    built = build_map(items, work_path(spark, "map"), "m1")
-    assert (built["status"], built["number_points"]) == ("live", 298)
+    root = work_path(spark, "map")
+    assert build_map(items, root, "m1")["number_points"] == 298
+    assert [r.status for r in read_status(spark, root).collect()] == ["creating", "live"]

@@ -89,10 +89,12 @@ def viewport_tiles_job(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def viewport_points_job(spark: SparkSession, folder: str) -> DataFrame:
-    """All points of the map's tiles that meet the viewport at zoom 5."""
-    points = the_map(spark, folder)
-    tiles = X.viewport_tiles(Y.tile_index(points), BOX, ZOOM)
-    return X.viewport_points(points, tiles).select("ix", "x", "y", "z", "tx", "ty")
+    """All points of the stored tiles that meet the viewport at zoom 5; other tiles' files stay closed."""
+    path = work_path(spark, "tiles")
+    TS.write_tiles(the_map(spark, folder), path)
+    files = TS.index_files(spark, path, f"{path}-files")
+    tiles = X.viewport_tiles(files.select("z", "tx", "ty").distinct(), BOX, ZOOM)
+    return TS.read_tiles_by_file(spark, path, files, tiles).select("ix", "x", "y", "z", "tx", "ty")
 
 
 def point_details_job(spark: SparkSession, folder: str) -> DataFrame:
