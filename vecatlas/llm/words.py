@@ -24,7 +24,7 @@ def mixed(x: np.ndarray) -> np.ndarray:
 
 
 _KNOWN_POWERS: dict[int, np.ndarray] = {}
-MOST_KNOWN = 1 << 21
+MOST_KNOWN = 1 << 22
 
 
 def _powers(base: int, n: int) -> np.ndarray:
