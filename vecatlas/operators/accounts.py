@@ -195,44 +195,40 @@ def _day(ts: Column) -> Column:
     return F.floor(F.unix_micros(ts) / F.lit(86_400_000_000)).cast("bigint")
 
 
-def _last_before(events: DataFrame, keys: list[str], order: list[str], value: str,
-                 out: str) -> DataFrame:
-    """For each row, the last non-null ``value`` strictly before it in ``order``.
+def _with_state_before(events: DataFrame, order: list[str]) -> DataFrame:
+    """Add ``used_rows, used_maps, plan_before``: each account's state just before every event.
 
-    Two levels: a window over each (key, day) block, then a window over each
-    key's block summaries, so no task sorts more than one key-day of rows.
+    Events are summed up by account and day: what the day added, what was used
+    since its last reset, and its last plan. Such summaries add up to the state at
+    the start of each day, so no task sorts more than the events of one day of an
+    account, or one row for each of an account's days.
     """
-    block = keys + ["_day"]
-    w_in = (Window.partitionBy(*block).orderBy(*order)
-            .rowsBetween(Window.unboundedPreceding, -1))
-    within = events.withColumn("_within", F.last(value, ignorenulls=True).over(w_in))
-    summary = (events.where(F.col(value).isNotNull()).groupBy(*block)
-               .agg(F.max_by(value, F.struct(*order)).alias("_block_last")))
-    # A block with no value of its own still needs the last value of earlier blocks.
-    days = events.select(*block).distinct()
-    all_blocks = days.join(summary, block, "left")
-    w_all = Window.partitionBy(*keys).orderBy("_day").rowsBetween(Window.unboundedPreceding, -1)
-    all_blocks = all_blocks.select(
-        *block, F.last("_block_last", ignorenulls=True).over(w_all).alias("_base"))
-    joined = within.join(all_blocks, block, "left")
-    return joined.withColumn(out, F.coalesce("_within", "_base")).drop("_within", "_base")
-
-
-def _prefix_sum(events: DataFrame, keys: list[str], order: list[str], values: list[str]) -> DataFrame:
-    """Exclusive running sums of ``values`` per key in ``order``, in two levels."""
-    block = keys + ["_day"]
-    w_in = (Window.partitionBy(*block).orderBy(*order)
-            .rowsBetween(Window.unboundedPreceding, -1))
-    within = events.select("*", *[F.coalesce(F.sum(v).over(w_in), F.lit(0)).alias(f"_in_{v}")
-                                  for v in values])
-    totals = events.groupBy(*block).agg(*[F.sum(v).alias(f"_tot_{v}") for v in values])
-    w_b = Window.partitionBy(*keys).orderBy("_day").rowsBetween(Window.unboundedPreceding, -1)
-    bases = totals.select(*block, *[F.coalesce(F.sum(f"_tot_{v}").over(w_b), F.lit(0))
-                                    .alias(f"_base_{v}") for v in values])
-    joined = within.join(bases, block, "left")
-    for v in values:
-        joined = joined.withColumn(f"before_{v}", F.col(f"_base_{v}") + F.col(f"_in_{v}"))
-    return joined.drop(*[f"_in_{v}" for v in values], *[f"_base_{v}" for v in values])
+    amounts = ["rows", "maps"]
+    day = ["user_id", "_day"]
+    before = Window.partitionBy(*day).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
+    # A reset adds nothing itself, so the sum before it is what it takes off all later sums.
+    at_reset = F.when(F.col("reset"), F.struct(*[F.col(f"_{a}").alias(a) for a in amounts]))
+    events = (events.withColumns({f"_{a}": F.coalesce(F.sum(a).over(before), F.lit(0)) for a in amounts})
+              .withColumn("_mark", at_reset)
+              .withColumns({"_reset": F.last("_mark", ignorenulls=True).over(before),
+                            "_plan": F.last("tier", ignorenulls=True).over(before)})
+              .checkpoint(eager=True))
+    place = F.struct(*order)
+    days = events.groupBy(*day).agg(
+        *[F.sum(a).alias(a) for a in amounts],
+        F.max_by("_mark", F.when(F.col("reset"), place)).alias("mark"),
+        F.max_by("tier", F.when(F.col("tier").isNotNull(), place)).alias("tier"))
+    earlier = Window.partitionBy("user_id").orderBy("_day").rowsBetween(Window.unboundedPreceding, -1)
+    sums = {f"_{a}": F.coalesce(F.sum(a).over(earlier), F.lit(0)) for a in amounts}
+    mark = F.when(F.col("mark").isNotNull(), F.struct(*[(F.col(f"_{a}") + F.col(f"mark.{a}")).alias(a) for a in amounts]))
+    days = days.withColumns(sums).withColumn("_mark", mark).withColumn(
+        "_reset", F.last("_mark", ignorenulls=True).over(earlier))
+    starts = days.select(*day, F.last("tier", ignorenulls=True).over(earlier).alias("start_plan"),
+                         *[(F.col(f"_{a}") - F.coalesce(F.col(f"_reset.{a}"), F.lit(0))).alias(f"start_{a}") for a in amounts])
+    used = {f"used_{a}": F.col(f"_{a}") + F.when(F.col("_reset").isNotNull(), -F.col(f"_reset.{a}"))
+            .otherwise(F.col(f"start_{a}")) for a in amounts}
+    return (events.join(starts, day).withColumns(used).withColumn("plan_before", F.coalesce("_plan", "start_plan"))
+            .drop("_rows", "_maps", "_mark", "_reset", "_plan", "start_plan", "start_rows", "start_maps"))
 
 
 def audit_builds(accounts: DataFrame, builds: DataFrame, plan_events: DataFrame) -> DataFrame:
@@ -243,39 +239,21 @@ def audit_builds(accounts: DataFrame, builds: DataFrame, plan_events: DataFrame)
     too_many_rows, row_correction``.
     """
     effects = _effects(plan_events, accounts)
-    b = builds.select("user_id", F.col("requested_at").alias("ts"), "request_id", "title",
-                      "outcome", "estimated_rows", "actual_rows")
-    null_long = F.lit(None).cast("bigint")
-    stream = b.select(
-        "user_id", "ts", F.lit(BUILD_SECOND).alias("_kind"), F.col("request_id").alias("_id"),
-        "request_id", _build_rows(b).cast("bigint").alias("rows"), F.lit(1).cast("bigint").alias("maps"),
-        F.lit(None).cast("string").alias("tier"), F.lit(False).alias("reset"),
-        F.lit(False).alias("plan_change")).unionByName(
-        effects.select(
+    request = F.struct("request_id", "title", "outcome", "estimated_rows", "actual_rows")
+    stream = builds.select(
+        "user_id", F.col("requested_at").alias("ts"), F.lit(BUILD_SECOND).alias("_kind"),
+        F.col("request_id").alias("_id"), _build_rows(builds).cast("bigint").alias("rows"),
+        F.lit(1).cast("bigint").alias("maps"), F.lit(None).cast("string").alias("tier"), F.lit(False).alias("reset"),
+        request.alias("request")).unionByName(effects.select(
             "user_id", "ts", F.lit(BILLING_FIRST).alias("_kind"), F.col("event_id").alias("_id"),
-            null_long.alias("request_id"), F.lit(0).cast("bigint").alias("rows"),
-            F.lit(0).cast("bigint").alias("maps"), "tier", "reset", F.lit(True).alias("plan_change")))
-    stream = stream.withColumn("_day", _day(F.col("ts")))
-    order = ["ts", "_kind", "_id"]
-    summed = _prefix_sum(stream, ["user_id"], order, ["rows", "maps"])
-    # Running totals at each reset, and the plan of each plan change.
-    marked = summed.select(
-        "*",
-        F.when(F.col("reset"), F.struct(F.col("before_rows").alias("rows"),
-                                        F.col("before_maps").alias("maps"))).alias("_at_reset"),
-        F.when(F.col("plan_change"), F.col("tier")).alias("_plan"))
-    with_reset = _last_before(marked, ["user_id"], order, "_at_reset", "last_reset")
-    with_plan = _last_before(with_reset, ["user_id"], order, "_plan", "plan_before")
-    req = with_plan.where(F.col("_kind") == BUILD_SECOND)
-    plan = F.coalesce(F.col("plan_before"), F.lit("free"))
-    rows_limit, maps_limit = _limits(plan)
-    used_rows = F.col("before_rows") - F.coalesce(F.col("last_reset.rows"), F.lit(0))
-    used_maps = F.col("before_maps") - F.coalesce(F.col("last_reset.maps"), F.lit(0))
-    state = req.select("request_id", "user_id",
-                       (rows_limit - used_rows).cast("bigint").alias("rows_left_before"),
-                       (maps_limit - used_maps).cast("int").alias("maps_left_before"))
-    return (state.join(reused_titles(b), "request_id", "left")
-            .join(b.select("request_id", "estimated_rows", "actual_rows"), "request_id")
+            F.lit(0).cast("bigint").alias("rows"), F.lit(0).cast("bigint").alias("maps"), "tier", "reset"),
+        allowMissingColumns=True)
+    known = _with_state_before(stream.withColumn("_day", _day(F.col("ts"))), ["ts", "_kind", "_id"])
+    rows_limit, maps_limit = _limits(F.coalesce(F.col("plan_before"), F.lit("free")))
+    state = known.where(F.col("_kind") == BUILD_SECOND).select(
+        "user_id", "ts", "request.*", (rows_limit - F.col("used_rows")).cast("bigint").alias("rows_left_before"),
+        (maps_limit - F.col("used_maps")).cast("int").alias("maps_left_before"))
+    return (state.join(reused_titles(state), "request_id", "left")
             .select("request_id", "user_id", "rows_left_before", "maps_left_before",
                     F.coalesce("reused_title", F.lit(False)).alias("reused_title"),
                     (F.col("maps_left_before") <= 0).alias("no_maps_left"),
