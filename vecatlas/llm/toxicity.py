@@ -112,8 +112,9 @@ def train(docs: DataFrame, labels: DataFrame, key: str = "doc_id", text: str = "
     marked = labels.where(F.col(key).isNotNull() & F.col(label).isNotNull()).select(
         F.col(key).alias("id"), (F.col(label) == 1).alias("toxic"))
     prior, toxic = marked.agg(F.avg(F.col("toxic").cast("double")), F.count_if("toxic")).first()
+    nothing = Classifier(np.zeros(0, np.uint64), np.zeros((1, 0)), np.array([-6.0]))
     if not toxic:
-        return Classifier(np.zeros(0, np.uint64), np.zeros((1, 0)), np.array([-6.0]))
+        return nothing
     members = int(min(MEMBERS, max(1, toxic // MEMBER_POSITIVE)))
     texts = docs.where(F.col(key).isNotNull()).select(F.col(key).alias("id"), F.col(text).cast("string").alias("text"))
     order = F.xxhash64(F.lit(5), "id")
@@ -137,6 +138,8 @@ def train(docs: DataFrame, labels: DataFrame, key: str = "doc_id", text: str = "
                          "weights": pa.array([weights.tobytes()], pa.binary()), "bias": [float(bias)]})
 
     fitted = sample.groupBy("member").applyInArrow(learn, "features binary, weights binary, bias double").collect()
+    if not fitted:  # labels without their documents
+        return nothing
     parts = [(np.frombuffer(r["features"], np.uint64), np.frombuffer(r["weights"])) for r in fitted]
     known = np.unique(np.concatenate([f for f, _ in parts]))
     weights = np.zeros((len(parts), known.size))
