@@ -28,6 +28,7 @@ CASES = [
     (J.hybrid_ann_search_job, J.HYBRID_ANN_SEARCH_SQL),
     (J.check_search_precision_job, J.CHECK_SEARCH_PRECISION_SQL),
     (J.keyword_vector_search_job, J.KEYWORD_VECTOR_SEARCH_SQL),
+    (J.precision_by_collection_job, J.PRECISION_BY_COLLECTION_SQL),
 ]
 
 BLOCK_JOBS = [J.knn_join_job, J.hybrid_search_job, J.ann_search_job, J.hybrid_ann_search_job]

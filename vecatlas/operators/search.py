@@ -59,15 +59,15 @@ def knn_join(items: DataFrame, queries: DataFrame, k: int = 10, dim: int = 64,
 
 def hybrid_search(items: DataFrame, queries: DataFrame, k: int = 10, dim: int = 64,
                   group_col: str = "collection", key: str = "item_id",
-                  vec: str = "embedding") -> DataFrame:
+                  vec: str = "embedding", carry_vector: bool = False) -> DataFrame:
     """Exact top-k per query among items whose ``group_col`` equals the query's.
 
     Queries with a null group value return nothing. One very large group is
     split into several blocks.
     """
     out = block_topk(items, queries.where(F.col(group_col).isNotNull()), k, dim, key=key, vec=vec,
-                     places=(group_col,))
-    return out.select("query_id", key, "dist", "rank")
+                     places=(group_col,), carry_vector=carry_vector)
+    return out.select("query_id", key, "dist", "rank", *([vec] if carry_vector else []))
 
 
 def _centroid_matrix(centroids: DataFrame, dim: int):
@@ -183,18 +183,23 @@ def ann_search(cells: DataFrame, queries: DataFrame, centroids: DataFrame,
 
 
 def hybrid_ann_search(cells: DataFrame, queries: DataFrame, centroids: DataFrame,
-                      k: int = 10, probes: int = 4, dim: int = 64,
+                      k: int = 10, probes=4, dim: int = 64,
                       group_col: str = "collection", key: str = "item_id",
-                      vec: str = "embedding") -> DataFrame:
+                      vec: str = "embedding", carry_vector: bool = False) -> DataFrame:
     """Approximate filtered search: probe the nearest cells, keep the query's group.
 
     ``cells`` holds ``key, cell_id, embedding, <group_col>``. Queries with a
-    null group value return nothing; a query may get fewer than k rows.
+    null group value return nothing; a query may get fewer than k rows. ``probes``
+    may be a list, as in :func:`ann_search`.
     """
+    several = isinstance(probes, (list, tuple))
+    settings = sorted({int(p) for p in (probes if several else [probes])})
     asked = queries.where(F.col(group_col).isNotNull()).select("query_id", "embedding", group_col)
-    probing = _probing(asked, centroids, int(probes), dim)
-    out = block_topk(_probed(cells, probing), probing, k, dim, key=key, vec=vec, places=("cell_id", group_col))
-    return out.select("query_id", key, "dist", "rank")
+    probing = _probing(asked, centroids, max(settings), dim)
+    out = block_topk(_probed(cells, probing), probing, k, dim, key=key, vec=vec, places=("cell_id", group_col),
+                     settings=tuple(settings), carry_vector=carry_vector)
+    cols = ["query_id", key, "dist", "rank"] + ([vec] if carry_vector else [])
+    return out.select(F.col("setting").alias("probes"), *cols) if several else out.select(*cols)
 
 
 def train_cells(items: DataFrame, n_cells: int = 64, dim: int = 64,

@@ -147,6 +147,14 @@ def precision_report_job(spark: SparkSession, folder: str) -> DataFrame:
                               probes=(1, 2, 4, 8, 16, 64), dim=DIM)
 
 
+def precision_by_collection_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Precision of filtered approximate search per collection, for 1 to 64 probed cells."""
+    items, probes = _inputs(spark, folder)
+    cells, centroids = _stored_cells(spark, folder, items)
+    return P.precision_by_collection(cells.join(items.select("item_id", "collection"), "item_id"), probes, centroids,
+                                     K, dim=DIM)
+
+
 # Reference SQL (DuckDB dialect) stating what the jobs above return, over the
 # same tables registered as views. Used by the tests as an independent check.
 
@@ -293,3 +301,31 @@ select query_id, item_id, (row_number() over (partition by query_id order by sco
        keyword_rank::integer as keyword_rank, vector_rank::integer as vector_rank
 from fused qualify rank <= {K}
 """
+
+PRECISION_BY_COLLECTION_SQL = f"""
+with q as (select query_id, collection, embedding from probe_vectors where collection is not null),
+v as (select item_id, collection, embedding from vec_items
+      where coalesce(len(embedding) = {DIM} and len(list_filter(embedding, lambda x: isfinite(x))) = {DIM}, false)),
+cells as (select item_id, cell_id from v, ivf_centroids
+          qualify row_number() over (partition by item_id order by {_duck_distance('l2', 'embedding', 'centroid')}, cell_id) = 1),
+near as (select query_id, cell_id,
+                row_number() over (partition by query_id order by {_duck_distance('l2', 'embedding', 'centroid')}, cell_id) as place
+         from q, ivf_centroids),
+pairs as (select query_id, item_id, v.embedding, place, {_duck_distance('l2', 'v.embedding', 'q.embedding')} as dist
+          from q join v using (collection) join cells using (item_id) join near using (query_id, cell_id)),
+grid as (select unnest([1, 2, 4, 8, 16, 64]) as probes),
+approx as (select probes, query_id, embedding from pairs join grid on place <= probes
+           qualify row_number() over (partition by probes, query_id order by dist, item_id) <= {K}),
+exact as (select query_id, embedding from pairs qualify row_number() over (partition by query_id order by dist, item_id) <= {K}),
+a as (select probes, query_id, embedding, count(*) as n from approx group by all),
+e as (select query_id, embedding, count(*) as n from exact group by all),
+hits as (select probes, query_id, sum(a.n) as approx_rows, sum(least(a.n, coalesce(e.n, 0))) as matched
+         from a left join e using (query_id, embedding) group by all),
+want as (select query_id, sum(n) as exact_rows from e group by all)
+select q.collection, probes, count(*) as queries,
+       (select count(*) from v where v.collection = q.collection) as items,
+       count(*) filter (approx_rows is null) as empty_results, avg(100.0 * matched / approx_rows) as mean_precision,
+       100.0 * coalesce(sum(matched), 0) / nullif(sum(exact_rows), 0) as found_pct
+from q cross join grid left join hits using (probes, query_id) left join want using (query_id)
+group by q.collection, probes
+"""
