@@ -47,6 +47,16 @@ def test_links_match_a_comparison_of_all_pairs(spark, monkeypatch, block):
     assert found(spark, rows) == plain(rows)
 
 
+@pytest.mark.parametrize("fanout", [3, 8])
+def test_no_link_is_lost_over_several_levels_of_cells(spark, monkeypatch, fanout):
+    monkeypatch.setattr(vectors, "CELL_ROWS", 10)
+    monkeypatch.setattr(vectors, "FANOUT", fanout)
+    monkeypatch.setattr(vectors, "PART_VALUES", 500)
+    rng = np.random.default_rng(fanout)
+    rows = [(i, (np.array([4, 0, 0, 0]) * (i % 3) + rng.normal(size=4)).tolist(), int(i % 5 == 0), "x") for i in range(700)]
+    assert found(spark, rows) == plain(rows)
+
+
 def test_odd_vectors_link_with_nothing(spark):
     one = [1.0, 2.0, 3.0]
     rows = [(1, one, 1, None), (2, one, 1, None), (3, one, 2, None), (4, one, None, None), (5, None, 1, None),

@@ -15,6 +15,8 @@ from ..sources.tables import table_path
 
 # Stands for a null id inside NumPy code; smaller than every real id.
 NULL_ID = -(2**63)
+# Most ranges that a table is cut into by key.
+MOST_RANGES = 4096
 
 
 # Texts are much longer than table rows usually are, so fewer of them go to Python at once.
@@ -104,14 +106,18 @@ def _joined(batches: list[pa.RecordBatch]) -> pa.RecordBatch:
     return batches[0] if len(batches) == 1 else pa.concat_batches(batches)
 
 
-def range_splits(df: DataFrame, key: str, parts: int, per_part: int = 30) -> np.ndarray:
-    """``parts - 1`` values of a bigint column that cut it into about equal ranges.
+def range_splits(df: DataFrame, key: str, rows: int, part_rows: int) -> np.ndarray:
+    """Values of a bigint column that cut a table of ``rows`` rows into about equal ranges.
 
-    They come from the keys with the smallest hashes, ``per_part`` for each part,
-    so equal data give equal ranges however they are stored.
+    A range has about ``part_rows`` rows; beyond ``MOST_RANGES`` ranges they grow
+    instead. The cuts come from about 30 keys for each range, those with the
+    smallest hashes, so the driver sees a bounded number of keys and equal data
+    give equal ranges however they are stored.
     """
-    taken = df.where(F.col(key).isNotNull()).select(key).orderBy(F.xxhash64(key)).limit(per_part * parts)
-    return np.array(sorted(r[0] for r in taken.collect())[per_part::per_part], np.int64)
+    parts = max(1, min(MOST_RANGES, -(-rows // part_rows)))
+    low = F.pmod(F.xxhash64(key), F.lit(1 << 40)) < F.lit(int(min(1, 30 * parts / max(1, rows)) * (1 << 40)))
+    taken = np.sort(np.array([r[0] for r in df.where(F.col(key).isNotNull() & low).select(key).distinct().collect()], np.int64))
+    return np.unique(taken[np.arange(1, parts) * taken.size // parts]) if taken.size else taken
 
 
 def range_of(splits: np.ndarray, key: str):

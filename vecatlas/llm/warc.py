@@ -100,14 +100,13 @@ def write_archives(pages: DataFrame, folder: str, key: str = "page_id", url: str
     address = qualified(spark, folder)
     rows = pages.select(id_or_min(key).alias("id"), F.col(url).cast("string").alias("url"),
                         F.coalesce(F.col(payload).cast("string"), F.lit("")).alias("payload"))
-    shards = max(1, -(-rows.count() // shard_pages))
-    splits = range_splits(rows, "id", shards)
+    splits = range_splits(rows, "id", rows.count(), shard_pages)
     # A page's revisit, if any, arrives just before the page itself.
     notes = revisits(rows, min_bytes).select("id", F.lit(None).cast("string").alias("url"),
                                              F.col("digest").alias("payload"), "refers_to")
     both = (notes.unionByName(rows.withColumn("refers_to", F.lit(None).cast("bigint")))
             .withColumn("shard", range_of(splits, "id"))
-            .repartition(shards, "shard")
+            .repartitionById(len(splits) + 1, "shard")
             .sortWithinPartitions("shard", "id", F.col("refers_to").isNull(), "url", "payload"))
 
     def write(batches):
