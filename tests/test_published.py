@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from vecatlas.operators import published as P
+from vecatlas.operators.align import align_maps
 from vecatlas.plans import published_jobs as J
 from vecatlas.session import work_path
 
@@ -17,6 +18,7 @@ CASES = [
     (J.compare_embeddings_job, J.COMPARE_EMBEDDINGS_SQL),
     (J.extend_map_job, J.EXTEND_MAP_SQL),
     (J.describe_map_regions_job, J.DESCRIBE_MAP_REGIONS_SQL),
+    (J.align_rebuilt_map_job, J.ALIGN_REBUILT_MAP_SQL),
 ]
 POINTS = "point_id bigint, map_id string, label string, embedding array<float>, x float, y float"
 
@@ -72,3 +74,25 @@ def test_regions_touch_at_sides(spark):
     assert [(r.region, r.cells, r.points, r.label) for r in got] == [(0, 2, 60, "a"), (33, 1, 30, "c")]
     none = spark.createDataFrame(rows, POINTS).withColumn("label", F.lit(None).cast("string"))
     assert {r.label for r in P.describe_map_regions(none).collect()} == {None}
+
+
+def test_a_moved_map_comes_back_to_its_place(spark):
+    """Made-up places, turned, mirrored, scaled and shifted; new rows move with them."""
+    rng = np.random.default_rng(5)
+    old = rng.random((200, 2)) * 100
+    turn = np.array([[np.cos(2), -np.sin(2)], [np.sin(2), np.cos(2)]])
+    rows = []
+    for name, flip in (("turned", 1), ("mirrored", -1)):
+        new = (old * [1, flip]) @ turn * 0.03 + [7, -4]
+        rows += [(i, name, *(p.tolist() if i % 10 else (None, None)), *q.tolist()) for i, (p, q) in enumerate(zip(old, new, strict=True))]
+    rows += [(0, "alone", 5.0, 6.0, 1.0, 1.0), (1, "alone", None, 3.0, 2.0, 1.0), (0, "unplaced", None, None, 3.0, 4.0),
+             (1, "unplaced", 1.0, 1.0, float("nan"), 4.0), (0, None, 1.0, 2.0, 3.0, 4.0)]
+    moved = align_maps(spark.createDataFrame(rows, "point_id bigint, map_id string, x double, y double, u double, v double"))
+    found = {(r.map_id, r.point_id): r[2:] for r in moved.collect()}
+    for name in ("turned", "mirrored"):
+        for i, place in enumerate(old):
+            assert np.allclose(found[name, i][:2], place)
+            assert (found[name, i][2] is None) == (i % 10 == 0)
+    assert found["alone", 0] == (5, 6, 0) and found["alone", 1] == (6, 6, None)
+    assert found["unplaced", 0] == (3, 4, None) and ("unplaced", 1) not in found
+    assert found[None, 0] == (1, 2, 0)

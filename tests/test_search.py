@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import math
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
@@ -140,3 +142,35 @@ def test_keyword_ranking_ignores_case_marks_and_order(spark):
     queries = spark.createDataFrame([(1, "fox red"), (2, "ÉTÉ 3"), (3, "none of them")], "query_id bigint, text string")
     got = sorted((r.query_id, r["rank"], r.item_id) for r in keywords.keyword_ranking(items, queries).collect())
     assert got == [(1, 1, 0), (1, 2, 1), (1, 3, 6), (2, 1, 3)]
+
+
+def _varied(items, query, k=10):
+    """Pick by pick over all items, with plain loops."""
+    near = sorted((math.dist(v, query), i) for i, v in items.items())[:100]
+    picked = []
+    while near and len(picked) < k:
+        gaps = {i: min((math.dist(items[i], items[j]) for j, *_ in picked), default=0.0) for _, i in near}
+        best = max(gaps[i] - 2 * d for d, i in near)
+        i, d = min((i, d) for d, i in near if gaps[i] - 2 * d >= best - 1e-9)
+        picked.append((i, d, gaps[i] if picked else None))
+        near.remove((d, i))
+    return picked
+
+
+@pytest.mark.parametrize("folder", ["sf0001", "odd"])
+def test_varied_results_match_plain_picking(spark, request, folder):
+    folder = request.getfixturevalue(folder)
+    con = duck(folder)
+
+    def vectors(key, table):
+        return {i: v for i, v in con.execute(f"select {key}, embedding from {table} where len(embedding) = 64").fetchall()
+                if all(x is not None and math.isfinite(x) for x in v)}
+
+    items, queries = vectors("item_id", "vec_items"), vectors("query_id", "probe_vectors")
+    found = {q: [] for q in queries}
+    for r in J.diverse_search_job(spark, folder).orderBy("query_id", "rank").collect():
+        assert r.rank == len(found[r.query_id]) + 1
+        found[r.query_id].append((r.item_id, pytest.approx(r.dist), None if r.gap is None else pytest.approx(r.gap)))
+    assert queries
+    for q in sorted(queries)[:40]:
+        assert _varied(items, queries[q]) == found[q]

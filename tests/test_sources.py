@@ -18,6 +18,7 @@ CASES = [
     (J.validate_source_job, J.VALIDATE_SOURCE_SQL),
     (J.load_text_vectors_job, J.LOAD_TEXT_VECTORS_SQL),
     (J.merge_vector_dump_job, J.MERGE_VECTOR_DUMP_SQL),
+    (J.compact_vector_table_job, J.MERGE_VECTOR_DUMP_SQL),
 ]
 
 
@@ -78,6 +79,24 @@ def test_keyed_table_replay_is_idempotent(spark):
     assert sorted((r["item_key"], tuple(r["embedding"])) for r in table.read(spark).collect()) == got
 
 
+def test_compaction_keeps_the_table(spark):
+    """Made-up exports: one base replaces all batches, and later batches count as without it."""
+    def rows(*items):
+        return spark.createDataFrame([(k, [float(v)], "s", dt.datetime(2024, 1, day), f"[{v}]") for k, v, day in items],
+                                     J.VECTOR_TABLE_SCHEMA)
+
+    table = J.vector_table(work_path(spark, "compacted"))
+    table.upsert(rows(("a", 1, 1), ("b", 2, 5)), 0)
+    table.upsert(rows(("a", 3, 2), ("b", 4, 4)), 1)
+    before = sorted(table.read(spark).collect())
+    table.compact(spark, 1)
+    assert table._folders(spark) == ["base=000000000001"]
+    table.compact(spark, 1)
+    assert sorted(table.read(spark).collect()) == before
+    table.upsert(rows(("a", 5, 1), ("c", 6, 1)), 2)
+    assert {r.item_key: r.vec_text for r in table.read(spark).collect()} == {"a": "[3]", "b": "[2]", "c": "[6]"}
+
+
 def test_snapshot_is_complete_and_stable(spark, sf001):
     items = read_table(spark, sf001, "vec_items")
     a, b = work_path(spark, "snap-a"), work_path(spark, "snap-b")

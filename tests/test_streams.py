@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 import tempfile
 
@@ -93,7 +94,8 @@ def test_account_state_stream_keeps_late_events(spark, sf001):
     """Files out of time order, one source far ahead of the other, and a restart between them."""
     work = tempfile.mkdtemp(prefix="account-stream-")
     accounts = read_table(spark, sf001, "accounts")
-    table = S.account_state_table(os.path.join(work, "table"), accounts)
+    table = S.account_state_table(os.path.join(work, "table"), accounts, hold_days=10_000)
+    current = S.accounts_table(os.path.join(work, "accounts"), accounts)
     billing = _split(sf001, "billing_events", 4, [("ts", "descending")], copies=9)
     builds = _split(sf001, "build_requests", 4, [("requested_at", "ascending")])
     src_b, src_r = os.path.join(work, "billing"), os.path.join(work, "builds")
@@ -102,5 +104,31 @@ def test_account_state_stream_keeps_late_events(spark, sf001):
         _drop(builds, src_r, first, last)
         plan = A.classify_plan_events(S.read_stream(spark, src_b, "billing_events", 1), dedupe=False)
         events = S.account_events(S.read_stream(spark, src_r, "build_requests", 1), plan, accounts)
-        S.stream_account_state(events, table, os.path.join(work, "checkpoint"), compact_every=2)
-    assert_same(table.read(spark), duck(sf001), AJ.ACCOUNT_STATE_SQL)
+        S.stream_account_state(events, table, os.path.join(work, "checkpoint"), current, compact_every=2)
+    assert_same(table.read(spark).select(*S.ACCOUNT_STATE_COLUMNS), duck(sf001), AJ.ACCOUNT_STATE_SQL)
+    whole = current.read(spark)
+    assert whole.columns == accounts.columns
+    assert_same(whole.select(*S.ACCOUNT_STATE_COLUMNS), duck(sf001), AJ.ACCOUNT_STATE_SQL)
+
+
+def test_old_builds_of_an_account_are_summed_up(spark):
+    """A made-up account that never renews: its old builds take one row, and later events still count."""
+    start = dt.datetime(2024, 1, 1)
+
+    def events(rows):
+        return spark.createDataFrame(
+            [("u", start + dt.timedelta(days=day), A.BUILD_SECOND if build else A.BILLING_FIRST, i, build, int(build > 0), not build, not build,
+              None if build else "pro", None) for i, day, build in rows], S.EVENT_SCHEMA)
+
+    accounts = spark.createDataFrame([("u",), ("v",)], "user_id string")
+    table = S.account_state_table(tempfile.mkdtemp(prefix="events-"), accounts, hold_days=30)
+    table.upsert(events([(i, i, 10) for i in range(100)]), 0)
+    table.compact(spark, 0)
+    assert table.stored(spark).count() == 32
+    table.upsert(events([(200, 5, 7), (201, 101, 1)]), 1)
+    table.compact(spark, 1)
+    state = {r.user_id: (r.plan, r.monthly_projected_rows, r.monthly_projections) for r in table.read(spark).collect()}
+    assert state == {"u": ("free", 1008, 102), "v": ("free", 0, 0)}
+    table.upsert(events([(300, 102, 0), (301, 103, 4)]), 2)
+    table.compact(spark, 2)
+    assert table.read(spark).where("user_id = 'u'").first()[1:] == ("pro", None, 4, 1)

@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ..operators import published as P
+from ..operators.align import align_maps
 from ..session import prepare, work_path
 from ..sources.tables import read_table
 
@@ -36,6 +38,12 @@ def describe_map_regions_job(spark: SparkSession, folder: str) -> DataFrame:
     return P.describe_map_regions(_points(spark, folder))
 
 
+def align_rebuilt_map_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Maps rebuilt from the newer model's first two components, laid over the published ones."""
+    new = [F.get("embedding_new", F.lit(i)).alias(c) for i, c in enumerate("uv")]
+    return align_maps(_points(spark, folder).select("point_id", "map_id", "x", "y", *new))
+
+
 # Reference SQL (DuckDB dialect).
 
 
@@ -118,3 +126,26 @@ chosen as (select * from best qualify row_number() over (partition by map_id, re
 select s.map_id, s.region, s.cells, s.points, c.label, c.label_share, c.map_share
 from sizes s left join chosen c on c.map_id = s.map_id and c.region = s.region
 """
+
+# Both ways round, with the sums written out; the way that leaves the smaller sum of squares counts.
+ALIGN_REBUILT_MAP_SQL = """
+with p as (
+  select point_id, map_id, x::double as x, y::double as y, embedding_new[1]::double as u, embedding_new[2]::double as v,
+         coalesce(isfinite(x) and isfinite(y), false) as anchor
+  from map_points where isfinite(embedding_new[1]) and isfinite(embedding_new[2])),
+means as (select map_id, avg(x) as mx, avg(y) as my, avg(u) as mu, avg(v) as mv from p where anchor group by map_id),
+c as (
+  select p.map_id, x - mx as x, y - my as y, u - mu as u, (v - mv) * flip as v, flip
+  from p join means using (map_id), (values (1), (-1)) f(flip) where anchor),
+fits as (
+  select map_id, flip, sum(u * x + v * y) / sum(u * u + v * v) as re, sum(u * y - v * x) / sum(u * u + v * v) as im
+  from c group by map_id, flip having sum(u * u + v * v) > 0),
+best as (
+  select map_id, flip, any_value(re) as re, any_value(im) as im from fits join c using (map_id, flip) group by map_id, flip
+  qualify row_number() over (partition by map_id order by sum((re * u - im * v - x) ^ 2 + (re * v + im * u - y) ^ 2)) = 1),
+moved as (
+  select p.*, coalesce(coalesce(re, 1) * (u - mu) - coalesce(im, 0) * (v - mv) * coalesce(flip, 1) + mx, u) as new_x,
+         coalesce(coalesce(re, 1) * (v - mv) * coalesce(flip, 1) + coalesce(im, 0) * (u - mu) + my, v) as new_y
+  from p left join means using (map_id) left join best using (map_id))
+select point_id, map_id, new_x, new_y, case when anchor then sqrt((new_x - x) ^ 2 + (new_y - y) ^ 2) end as distance from moved
+"""

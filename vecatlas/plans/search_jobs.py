@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..operators import keywords
+from ..operators import diverse, keywords
 from ..operators import precision as P
 from ..operators import search as S
 from ..session import prepare, work_path
@@ -113,6 +113,12 @@ def keyword_vector_search_job(spark: SparkSession, folder: str) -> DataFrame:
     return keywords.keyword_vector_search(items, probes, K, dim=DIM)
 
 
+def diverse_search_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Ten items for every query that are near it but differ from each other."""
+    items, probes = _inputs(spark, folder)
+    return diverse.diverse_search(items, probes, K, dim=DIM)
+
+
 def train_ivf_cells_job(spark: SparkSession, folder: str) -> DataFrame:
     """Learn 64 cell centroids, refining the stored ones with Lloyd iterations."""
     items, _ = _inputs(spark, folder)

@@ -6,6 +6,7 @@ Each job takes ``(spark, folder)`` and returns a DataFrame.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ..session import prepare, work_path
 from ..sources import ingest as I
@@ -51,6 +52,21 @@ def merge_vector_dump_job(spark: SparkSession, folder: str) -> DataFrame:
     return table.read(spark).select(*VECTOR_COLUMNS)
 
 
+def compact_vector_table_job(spark: SparkSession, folder: str) -> DataFrame:
+    """The vector table merged month by month from the export, then folded into one base."""
+    prepare(spark)
+    loaded = I.load_text_vectors(read_table(spark, folder, "vec_dump"), keep_text=True).where("error is null")
+    month = F.date_format(F.convert_timezone(None, F.lit("UTC"), F.to_timestamp_ntz("dumped_at")), "yyyyMM").cast("int")
+    loaded = loaded.withColumn("month", month).checkpoint(eager=True)
+    months = sorted(r.month for r in loaded.select("month").distinct().collect())
+    table = vector_table(work_path(spark, "vectors"))
+    for m in months:
+        table.upsert(loaded.where(F.col("month") == m), m)
+    if months:
+        table.compact(spark, months[-1])
+    return table.read(spark).select(*VECTOR_COLUMNS)
+
+
 def snapshot_source_job(spark: SparkSession, folder: str) -> DataFrame:
     """The items table copied into 8 key-hash shards, read back with its shard."""
     prepare(spark)
@@ -95,7 +111,7 @@ from loaded
 MERGE_VECTOR_DUMP_SQL = f"""
 with {_PARSED}
 select item_key, vals as embedding, source_db, dumped_at from loaded where error is null
-qualify row_number() over (partition by item_key order by dumped_at desc, vec_text) = 1
+qualify row_number() over (partition by item_key order by dumped_at desc, vec_text, source_db) = 1
 """
 
 VALIDATE_SOURCE_SQL = """

@@ -64,12 +64,12 @@ def stream_vector_dump_job(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def stream_account_state_job(spark: SparkSession, folder: str) -> DataFrame:
-    """Account plans and counters kept current from the build and billing streams."""
+    """Plans and counters of the accounts table, kept current from the build and billing streams."""
     prepare(spark)
     root = work_path(spark, "account-state")
     accounts = read_table(spark, folder, "accounts")
     plan = A.classify_plan_events(_stream(spark, folder, "billing_events"), dedupe=False)
     events = S.account_events(_stream(spark, folder, "build_requests"), plan, accounts)
-    table = S.account_state_table(f"{root}/table", accounts)
-    S.stream_account_state(events, table, f"{root}/checkpoint")
-    return table.read(spark)
+    table = S.accounts_table(f"{root}/accounts", accounts)
+    S.stream_account_state(events, S.account_state_table(f"{root}/events", accounts), f"{root}/checkpoint", table)
+    return table.read(spark).select(*S.ACCOUNT_STATE_COLUMNS)

@@ -14,12 +14,14 @@ minimum, a de-duplication), so:
   in any order.
 
 ``compact`` folds the folders written so far into a base folder; later reads
-start from the newest base, which bounds their work.
+start from the newest base, which bounds their work. A base comes into use only
+once it is complete and holds as many rows as the table had.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable
+from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -28,21 +30,27 @@ Reducer = Callable[[DataFrame], DataFrame]
 
 
 class KeyedTable:
-    """A keyed table under ``root`` with merge rule ``reduce`` (rows -> one row per key)."""
+    """A keyed table under ``root`` with merge rule ``reduce`` (rows -> one row per key).
 
-    def __init__(self, root: str, schema: str, reduce: Reducer, view: Reducer | None = None):
+    ``fold`` may shorten the table further when it is compacted; it is ``reduce`` unless given.
+    """
+
+    def __init__(self, root: str, schema: str, reduce: Reducer, view: Reducer | None = None, fold: Reducer | None = None):
         self.root = root.rstrip("/")
         self.schema = schema
         self.reduce = reduce
         self.view = view
+        self.fold = fold or reduce
+
+    def _file_system(self, spark: SparkSession):
+        """(file system that holds the table, its class of paths)."""
+        Path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path
+        return Path(self.root).getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), Path
 
     def _folders(self, spark: SparkSession) -> list[str]:
         """Committed folders to read: the latest compacted base and the batches after it."""
-        jvm = spark.sparkContext._jvm
-        conf = spark.sparkContext._jsc.hadoopConfiguration()
-        Path = jvm.org.apache.hadoop.fs.Path
+        fs, Path = self._file_system(spark)
         path = Path(self.root)
-        fs = path.getFileSystem(conf)
         if not fs.exists(path):
             return []
         names = [s.getPath().getName() for s in fs.listStatus(path) if s.isDirectory()]
@@ -75,10 +83,20 @@ class KeyedTable:
     def compact(self, spark: SparkSession, batch_id: int) -> None:
         """Fold the base and batches up to ``batch_id`` into a new base.
 
-        Later reads start from that base. Older folders are left in place for
+        Later reads start from that base. It is written under another name and
+        gets its own once its rows are counted; if the count differs or the run
+        fails, the table stays as it was. Older folders are left in place for
         readers that are still using them.
         """
-        folded = self.reduce(self.stored(spark))
-        (folded.write.mode("overwrite").option("compression", "zstd")
-         .parquet(f"{self.root}/base={int(batch_id):012d}"))
-
+        fs, Path = self._file_system(spark)
+        base = f"{self.root}/base={int(batch_id):012d}"
+        if fs.exists(Path(base)):
+            return  # a repeated batch
+        folded = self.fold(self.stored(spark))
+        new = f"{self.root}/new-{uuid4().hex}"
+        folded.write.option("compression", "zstd").parquet(new)
+        before, after = folded.count(), spark.read.schema(self.schema).parquet(new).count()
+        if before != after:
+            raise RuntimeError(f"{new} holds {after} rows instead of {before}")
+        if not fs.rename(Path(new), Path(base)):
+            raise RuntimeError(f"{new} could not be renamed to {base}")

@@ -14,8 +14,9 @@ batch job over the whole input for any split into micro-batches.
   late rows lose against newer ones, and deleted maps drop out of the view.
 * vector export: parsed against a declared dimension, bad rows quarantined
   per batch, good rows merged newest-first.
-* account state: the table keeps each account's events since its last reset
-  and replays them on read, so late events count like any other.
+* account state: events are held per account since its last reset, and each
+  micro-batch writes the state of the accounts it touches to the accounts table.
+  Builds whose time is final are folded into one sum per account.
 """
 
 from __future__ import annotations
@@ -46,16 +47,20 @@ COMPACT_EVERY = 50
 def run_into(stream: DataFrame, table: KeyedTable, checkpoint: str,
              prepare_batch: Callable[[DataFrame, int], DataFrame] | None = None,
              output_mode: str = "append", available_now: bool = True, wait: bool = True,
-             compact_every: int = COMPACT_EVERY):
+             compact_every: int = COMPACT_EVERY,
+             then: Callable[[DataFrame, int], None] | None = None):
     """Upsert each micro-batch of ``stream`` into ``table``; returns the query.
 
     ``prepare_batch(batch, batch_id)`` may turn a micro-batch into table rows
-    (and write side outputs) first. Every ``compact_every`` batches the table
+    (and write side outputs) first, and ``then(rows, batch_id)`` may keep other
+    tables current after it; both run again if a batch is repeated. Every ``compact_every`` batches the table
     is folded into a new base, so reads never fold more than that many batches.
     """
     def write(batch: DataFrame, batch_id: int) -> None:
         rows = prepare_batch(batch, batch_id) if prepare_batch is not None else batch
         table.upsert(rows, batch_id)
+        if then is not None:
+            then(rows, batch_id)
         if compact_every and (batch_id + 1) % compact_every == 0:
             table.compact(batch.sparkSession, batch_id)
 
@@ -156,10 +161,16 @@ def stream_vector_dump(dump: DataFrame, table: KeyedTable, checkpoint: str, dim:
 
 # Account state -------------------------------------------------------------
 
-EVENT_SCHEMA = ("user_id string, ts timestamp, kind int, id bigint, rows bigint, reset boolean, "
+EVENT_SCHEMA = ("user_id string, ts timestamp, kind int, id bigint, rows bigint, maps int, reset boolean, "
                 "plan_change boolean, tier string, period_end timestamp")
 ACCOUNT_STATE_COLUMNS = ["user_id", "plan", "subscription_period_end", "monthly_projected_rows",
                          "monthly_projections"]
+STATE_SCHEMA = ("user_id string, plan string, subscription_period_end timestamp, monthly_projected_rows bigint, "
+                "monthly_projections int, batch bigint")
+# Kind of a row that sums up builds; it comes after a build of the same time.
+FOLDED_BUILDS = A.BUILD_SECOND + 1
+# Days after which an event's time is final.
+HOLD_DAYS = 90
 
 
 def account_events(builds: DataFrame, plan_events: DataFrame, accounts: DataFrame) -> DataFrame:
@@ -173,13 +184,13 @@ def account_events(builds: DataFrame, plan_events: DataFrame, accounts: DataFram
     owners = accounts.select(F.col("billing_id").alias("customer"), "user_id")
     changes = valid.join(owners, "customer").select(
         "user_id", "ts", F.lit(A.BILLING_FIRST).alias("kind"), F.col("event_id").alias("id"),
-        F.lit(0).cast("bigint").alias("rows"),
+        F.lit(0).cast("bigint").alias("rows"), F.lit(0).alias("maps"),
         (F.col("renewal") | (F.col("switch") == "pro_to_free")).alias("reset"),
         F.lit(True).alias("plan_change"), "tier", "period_end")
     built = builds.select(
         "user_id", F.col("requested_at").alias("ts"), F.lit(A.BUILD_SECOND).alias("kind"),
         F.col("request_id").alias("id"),
-        F.coalesce("actual_rows", "estimated_rows").cast("bigint").alias("rows"),
+        F.coalesce("actual_rows", "estimated_rows").cast("bigint").alias("rows"), F.lit(1).alias("maps"),
         F.lit(False).alias("reset"), F.lit(False).alias("plan_change"),
         F.lit(None).cast("string").alias("tier"), F.lit(None).cast("timestamp").alias("period_end"))
     return built.unionByName(changes)
@@ -196,27 +207,77 @@ def _since_reset(events: DataFrame) -> DataFrame:
             .select(*events.columns))
 
 
-def account_state_table(root: str, accounts: DataFrame) -> KeyedTable:
-    """Events that count for each account's current period, shown as the state of every account."""
-    def view(events: DataFrame) -> DataFrame:
-        change = F.when(F.col("plan_change"), F.struct("ts", "kind", "id"))
-        state = events.groupBy("user_id").agg(
-            F.max_by(F.struct("tier", "period_end"), change).alias("last"),
-            F.sum(F.when(~F.col("plan_change"), F.col("rows"))).alias("rows"),
-            F.count_if(~F.col("plan_change")).alias("maps"))
-        return accounts.select("user_id").join(state, "user_id", "left").select(
-            "user_id", F.coalesce("last.tier", F.lit("free")).alias("plan"),
-            F.col("last.period_end").alias("subscription_period_end"),
-            F.coalesce("rows", F.lit(0)).cast("bigint").alias("monthly_projected_rows"),
-            F.coalesce("maps", F.lit(0)).cast("int").alias("monthly_projections"))
-    return KeyedTable(root, EVENT_SCHEMA, _since_reset, view=view)
-
-
-def stream_account_state(events: DataFrame, table: KeyedTable, checkpoint: str, **kw):
-    """Keep ``table`` current from a stream of ``account_events``.
-
-    The table holds the events of each account since its last reset, so an event
-    counts however late it arrives and whichever source runs ahead, and a
-    redelivered one changes nothing. Monthly resets bound what is kept.
+def _fold_final_builds(hold_days: int):
+    """Sum up each account's builds that are over ``hold_days`` older than the newest event."""
+    def fold(events: DataFrame) -> DataFrame:
+        events = _since_reset(events)
+        newest = events.agg(F.max("ts")).first()[0]
+        if newest is None:
+            return events
+        final = ~F.col("plan_change") & (F.col("ts") < F.lit(newest) - F.make_dt_interval(F.lit(hold_days)))
+        sums = events.where(final).groupBy("user_id").agg(
+            F.max("ts").alias("ts"), F.lit(FOLDED_BUILDS).alias("kind"), F.lit(0).cast("bigint").alias("id"),
+            F.sum("rows").alias("rows"), F.sum("maps").cast("int").alias("maps"), F.lit(False).alias("reset"),
+            F.lit(False).alias("plan_change"), F.lit(None).cast("string").alias("tier"),
+            F.lit(None).cast("timestamp").alias("period_end"))
+        return events.where(~final).unionByName(sums)
+    return fold
+
+
+def _state(events: DataFrame) -> DataFrame:
+    """``ACCOUNT_STATE_COLUMNS`` of every account that has events."""
+    change = F.when(F.col("plan_change"), F.struct("ts", "kind", "id"))
+    state = events.groupBy("user_id").agg(
+        F.max_by(F.struct("tier", "period_end"), change).alias("last"),
+        F.sum("rows").alias("rows"), F.sum("maps").alias("maps"))
+    return state.select(
+        "user_id", F.coalesce("last.tier", F.lit("free")).alias("plan"),
+        F.col("last.period_end").alias("subscription_period_end"),
+        F.coalesce("rows", F.lit(0)).cast("bigint").alias("monthly_projected_rows"),
+        F.coalesce("maps", F.lit(0)).cast("int").alias("monthly_projections"))
+
+
+def _with_state(accounts: DataFrame, state: DataFrame) -> DataFrame:
+    """``accounts`` with the plan and counters of ``state``; free and unused where it has none."""
+    rest = accounts.drop(*ACCOUNT_STATE_COLUMNS[1:])
+    return (rest.join(state.select(*ACCOUNT_STATE_COLUMNS), "user_id", "left")
+            .fillna({"plan": "free", "monthly_projected_rows": 0, "monthly_projections": 0}))
+
+
+def account_state_table(root: str, accounts: DataFrame, hold_days: int = HOLD_DAYS) -> KeyedTable:
+    """Events that count for each account's current period, shown as the state of every account.
+
+    Compaction sums up builds older than ``hold_days``, counted back from the
+    newest event. A reset that arrives later than that no longer takes back
+    builds summed up before it; all other late events count as if in time.
     """
-    return run_into(events, table, checkpoint, **kw)
+    return KeyedTable(root, EVENT_SCHEMA, _since_reset, fold=_fold_final_builds(hold_days),
+                      view=lambda events: _with_state(accounts.select("user_id"), _state(events)))
+
+
+def accounts_table(root: str, accounts: DataFrame) -> KeyedTable:
+    """The accounts table with the plan and counters that :func:`stream_account_state` writes."""
+    def newest(rows: DataFrame) -> DataFrame:
+        return (rows.groupBy("user_id").agg(F.max_by(F.struct(*rows.columns), "batch").alias("row"))
+                .select("row.*"))
+    return KeyedTable(root, STATE_SCHEMA, newest, view=lambda state: _with_state(accounts, state).select(*accounts.columns))
+
+
+def stream_account_state(events: DataFrame, table: KeyedTable, checkpoint: str,
+                         accounts: KeyedTable | None = None, **kw):
+    """Keep ``table`` and ``accounts`` current from a stream of ``account_events``.
+
+    ``table`` holds the events of each account since its last reset, so an event
+    counts however the sources are out of step, and a redelivered one changes
+    nothing while it is held. After each micro-batch the accounts that it
+    touched get their new plan and counters in ``accounts``.
+    """
+    def write_state(rows: DataFrame, batch_id: int) -> None:
+        spark = rows.sparkSession
+        touched = rows.select("user_id").distinct()
+        held = table.stored(spark).join(touched, "user_id", "left_semi").select(*rows.columns)
+        accounts.upsert(_state(_since_reset(held)).withColumn("batch", F.lit(batch_id).cast("bigint")), batch_id)
+        if (batch_id + 1) % COMPACT_EVERY == 0:
+            accounts.compact(spark, batch_id)
+
+    return run_into(events, table, checkpoint, then=write_state if accounts is not None else None, **kw)
