@@ -24,21 +24,23 @@ def mixed(x: np.ndarray) -> np.ndarray:
 
 
 _KNOWN_POWERS: dict[int, np.ndarray] = {}
-MOST_KNOWN = 1 << 22
+MOST_KNOWN = 5 << 19  # a batch of 2 MB and the text that ends it
 
 
 def _powers(base: int, n: int) -> np.ndarray:
     """base^0 to base^(n - 1) modulo 2^64; a worker remembers up to ``MOST_KNOWN`` of each base."""
     known = _KNOWN_POWERS.get(base, np.ones(1, np.uint64))
     if known.size < n:
-        out = np.ones(1 << (n - 1).bit_length(), np.uint64)
+        out = np.ones(max(n, min(MOST_KNOWN, 1 << (n - 1).bit_length())), np.uint64)
         out[:known.size] = known
         size = known.size
         while size < out.size:
-            np.multiply(out[:size], np.uint64(pow(base, size, 2**64)), out=out[size:2 * size])
-            size *= 2
+            more = out[size:2 * size]
+            np.multiply(out[:more.size], np.uint64(pow(base, size, 2**64)), out=more)
+            size += more.size
+        if known.size < MOST_KNOWN:
+            _KNOWN_POWERS[base] = out[:MOST_KNOWN].copy()
         known = out
-        _KNOWN_POWERS[base] = out[:MOST_KNOWN].copy()
     return known[:n]
 
 
