@@ -17,7 +17,7 @@ from .words import Words, joined
 
 CAPACITY = 2048
 END_ID = 0
-BATCH_BYTES = 2 << 20
+BATCH_BYTES = 1 << 20
 # Words whose ids a worker remembers; about 50 bytes each.
 REMEMBERED_WORDS = 1_000_000
 # Pieces that one task packs, about.

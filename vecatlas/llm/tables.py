@@ -21,8 +21,8 @@ MOST_RANGES = 4096
 
 # Texts are much longer than table rows usually are, so fewer of them go to Python at once.
 TEXT_CONF = {
-    "spark.sql.execution.arrow.maxRecordsPerBatch": "2000",
-    "spark.sql.execution.arrow.maxBytesPerBatch": "8m",
+    "spark.sql.execution.arrow.maxRecordsPerBatch": "1000",
+    "spark.sql.execution.arrow.maxBytesPerBatch": "4m",
 }
 
 
