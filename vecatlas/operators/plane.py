@@ -6,6 +6,11 @@ import numpy as np
 
 # Pairs of a probe and a position that are looked at together.
 _MOST_PAIRS = 4_000_000
+# Positions of the smallest boxes, about, and probes that go through the boxes together.
+_LEAF = 8
+_PROBES = 50_000
+# Positions around a probe, for each one wanted, from which on they are a crowd.
+_CROWD = 100
 
 
 def distinct_positions(x: np.ndarray, y: np.ndarray, key: np.ndarray):
@@ -18,13 +23,78 @@ def distinct_positions(x: np.ndarray, y: np.ndarray, key: np.ndarray):
     return x[first], y[first], key[first], np.bincount(which, minlength=first.size), which
 
 
+def _boxes(x: np.ndarray, y: np.ndarray, least: int):
+    """Positions halved again and again across the longer side, down to boxes of ``least`` or a few more.
+
+    Returns the order of the positions and, for every level, where its boxes
+    start in that order and their bounds (x from, x to, y from, y to).
+    """
+    order, levels, boxes = np.arange(x.size), [], 1
+    while True:
+        start = np.arange(boxes + 1) * x.size // boxes
+        px, py = x[order], y[order]
+        bounds = [f.reduceat(v, start[:-1]) for v in (px, py) for f in (np.minimum, np.maximum)]
+        levels.append((start, bounds))
+        if x.size // (2 * boxes) < least:
+            return order, levels
+        wide = bounds[1] - bounds[0] >= bounds[3] - bounds[2]
+        box = np.repeat(np.arange(boxes), np.diff(start))
+        order = order[np.lexsort((np.where(wide[box], px, py), box))]
+        boxes *= 2
+
+
+def _by_boxes(px: np.ndarray, py: np.ndarray, x: np.ndarray, y: np.ndarray, key: np.ndarray, k: int):
+    """:func:`nearest` for probes beside crowds.
+
+    Every probe goes down a tree of boxes and leaves those that begin beyond the
+    far corner of another one, since each box holds at least ``k`` positions. So
+    the work for a probe doesn't grow with the crowd.
+    """
+    order, levels = _boxes(x, y, max(k, _LEAF))
+    out = []
+    for begin in range(0, px.size, _PROBES):
+        qx, qy = px[begin:begin + _PROBES], py[begin:begin + _PROBES]
+        probe, box = np.arange(qx.size), np.zeros(qx.size, np.int64)
+        for level, (start, (x0, x1, y0, y1)) in enumerate(levels):
+            if level:
+                probe, box = np.repeat(probe, 2), np.repeat(2 * box, 2)
+                box[1::2] += 1
+            ax, ay = qx[probe], qy[probe]
+            left, right, below, above = x0[box] - ax, ax - x1[box], y0[box] - ay, ay - y1[box]
+            near = np.maximum(np.maximum(left, right), 0) ** 2 + np.maximum(np.maximum(below, above), 0) ** 2
+            far = np.minimum(left, right) ** 2 + np.minimum(below, above) ** 2
+            # The pairs stay in order of probes, and each probe keeps one box at least.
+            first = np.searchsorted(probe, np.arange(qx.size))
+            reach = np.minimum.reduceat(far, first) * (1 + 1e-9)
+            kept = near <= reach[probe]
+            probe, box = probe[kept], box[kept]
+        sizes = np.diff(start)[box]
+        cuts = np.searchsorted(np.cumsum(sizes), np.arange(_MOST_PAIRS, sizes.sum(), _MOST_PAIRS))
+        # All boxes of a probe are looked at together.
+        cuts = np.unique(np.searchsorted(probe, probe[cuts]))
+        for some, these, many in zip(*(np.split(v, cuts) for v in (probe, box, sizes)), strict=True):
+            if not some.size:
+                continue
+            until = np.cumsum(many)
+            found = order[np.arange(until[-1]) + np.repeat(start[these] - (until - many), many)]
+            who = np.repeat(some, many)
+            distance = np.sqrt((qx[who] - x[found]) ** 2 + (qy[who] - y[found]) ** 2)
+            close = np.nonzero(distance <= np.sqrt(reach[who]) * (1 + 1e-9))[0]
+            close = close[np.lexsort((key[found[close]], distance[close], who[close]))]
+            rank = np.arange(close.size) - np.searchsorted(who[close], who[close])
+            best = close[rank < k]
+            out.append((begin + who[best], found[best], distance[best]))
+    return tuple(np.concatenate(v) for v in zip(*out, strict=True))
+
+
 def nearest(px: np.ndarray, py: np.ndarray, x: np.ndarray, y: np.ndarray, key: np.ndarray, k: int):
     """(probe, position, distance) of the ``k`` nearest positions of every probe, nearest first.
 
     Equal distances are in order of ``key``; with fewer than ``k`` positions,
     all are found. Positions are distinct and lie in a grid whose cells start so
     small that none is crowded and double in width until every probe has its
-    answer within the 3 x 3 cells around it.
+    answer within the 3 x 3 cells around it. Where these hold a crowd, as for
+    probes far from a dense spot, a tree of boxes finds the answer.
     """
     out = [np.zeros((3, 0))]
     if not (px.size and x.size):
@@ -49,8 +119,11 @@ def nearest(px: np.ndarray, py: np.ndarray, x: np.ndarray, y: np.ndarray, key: n
         edge = middle[:, None] + np.array([-line, 0, line])
         start, end = np.searchsorted(place, edge - 1), np.searchsorted(place, edge + 1, side="right")
         count = (end - start).sum(1)
-        ready = np.nonzero((count >= k) | (cells <= 1))[0]
-        done = np.zeros(pending.size, bool)
+        done = count > _CROWD * k
+        if done.any():
+            probe, found, distance = _by_boxes(px[pending[done]], py[pending[done]], x, y, key, k)
+            out.append(np.stack([pending[done][probe], found, distance]))
+        ready = np.nonzero(~done & ((count >= k) | (cells <= 1)))[0]
         cuts = np.searchsorted(np.cumsum(count[ready]), np.arange(0, count[ready].sum() + _MOST_PAIRS, _MOST_PAIRS))
         for part in np.split(ready, np.unique(cuts)):
             if not part.size:
