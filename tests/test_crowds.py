@@ -4,6 +4,7 @@ import numpy as np
 import pytest
 
 from vecatlas.operators import plane
+from vecatlas.operators import strips
 
 
 class CountingNumpy:
@@ -32,3 +33,13 @@ def test_probes_far_from_a_dense_spot_see_few_of_its_points(monkeypatch, k):
     assert np.array_equal(found.reshape(-1, k), np.argsort(every, axis=1, kind="stable")[:, :k])
     assert np.allclose(distance.reshape(-1, k), np.sort(every, axis=1)[:, :k])
     assert counting.distances < px.size * 1000
+
+
+def test_other_strips_are_found_for_all_probes_together(spark):
+    rows = [("a", s, s + d) for s in range(4) for d in (0.0, 0.9)] + [("b", 7, 0.0)]
+    edges = strips._Edges(spark.createDataFrame(rows, "t string, strip int, u double"))
+    tiles, u = np.array(["a", "b", "a", "c"], object), np.array([1.5, 3.0, -2.0, 0.0])
+    home = edges.home(tiles, u)
+    assert home.tolist() == [1, 7, 0, -1]
+    others = edges.touched(tiles[:3], u[:3], np.array([0.7, np.inf, 3.5]), home[:3])
+    assert others.to_pylist() == [[0, 2], [], [1]]

@@ -46,20 +46,38 @@ class _Edges:
             low, high, number = zip(*sorted(strips), strict=True)
             self.of_tile[t] = np.array(low), np.array(high), np.array(number)
 
-    def home(self, tiles: list[str], u: np.ndarray) -> np.ndarray:
+    def home(self, tiles: np.ndarray, u: np.ndarray) -> np.ndarray:
         """The strip that each probe lies in or behind; -1 for tiles without positions."""
         out = np.full(u.size, -1)
-        for i, (t, at) in enumerate(zip(tiles, u.tolist(), strict=True)):
+        for t, here in _by_tile(tiles):
             if t in self.of_tile:
                 low, _, number = self.of_tile[t]
-                out[i] = number[max(0, int(np.searchsorted(low, at, side="right")) - 1)]
+                out[here] = number[np.maximum(np.searchsorted(low, u[here], side="right") - 1, 0)]
         return out
 
-    def touched(self, t: str, u: float, reach: float, home: int) -> list[int]:
-        """Other strips of the tile that have a position within ``reach`` along the line."""
-        low, high, number = self.of_tile[t]
-        first, last = np.searchsorted(high, u - reach), np.searchsorted(low, u + reach, side="right")
-        return [int(s) for s in number[first:last] if s != home]
+    def touched(self, tiles: np.ndarray, u: np.ndarray, reach: np.ndarray, home: np.ndarray) -> pa.Array:
+        """For each probe, the other strips of its tile that have a position within ``reach`` along the line."""
+        probe, strip = [np.zeros(0, int)], [np.zeros(0, int)]
+        for t, here in _by_tile(tiles):
+            low, high, number = self.of_tile[t]
+            first = np.searchsorted(high, u[here] - reach[here])
+            many = np.maximum(np.searchsorted(low, u[here] + reach[here], side="right") - first, 0)
+            place = np.arange(many.sum()) - np.repeat(np.cumsum(many) - many - first, many)
+            probe.append(np.repeat(here, many))
+            strip.append(number[place])
+        probe, strip = np.concatenate(probe), np.concatenate(strip)
+        other = strip != home[probe]
+        probe, strip = probe[other], strip[other]
+        order = np.argsort(probe, kind="stable")
+        start = np.searchsorted(probe[order], np.arange(u.size + 1))
+        return pa.ListArray.from_arrays(pa.array(start, pa.int32()), pa.array(strip[order], pa.int32()))
+
+
+def _by_tile(tiles: np.ndarray):
+    """(tile, the places it has in ``tiles``) for each distinct tile."""
+    names, which = np.unique(tiles.astype(str), return_inverse=True)
+    ends = np.cumsum(np.bincount(which, minlength=names.size))
+    return zip(names.tolist(), np.split(np.argsort(which, kind="stable"), ends[:-1]), strict=True) if names.size else ()
 
 
 def _search(k: int, edges: _Edges | None):
@@ -69,8 +87,9 @@ def _search(k: int, edges: _Edges | None):
         c = {n: cands.column(n).to_numpy() for n in ("x", "y", "cid", "m")}
         probe_tiles, cand_tiles = (x.column("t").to_numpy() for x in (probes, cands))
         rows, found, dist = [], [], []
-        for t in np.unique(probe_tiles.astype(str)) if len(probe_tiles) else []:
-            mine, theirs = np.nonzero(probe_tiles == t)[0], np.nonzero(cand_tiles == t)[0]
+        held = dict(_by_tile(cand_tiles))
+        for t, mine in _by_tile(probe_tiles):
+            theirs = held.get(t, np.zeros(0, int))
             a, b, d = nearest(p["px"][mine], p["py"][mine], c["x"][theirs], c["y"][theirs], c["cid"][theirs], k)
             rows.append(mine[a])
             found.append(theirs[b])
@@ -87,10 +106,7 @@ def _search(k: int, edges: _Edges | None):
             reached = np.full(len(probe_tiles), np.inf)
             full = np.diff(start) == k
             reached[full] = dist[start[1:][full] - 1]
-            columns["others"] = pa.array([
-                edges.touched(t, u, r * (1 + 1e-9) + 1e-12, s) for t, u, r, s in zip(
-                    probe_tiles, p["u"].tolist(), reached.tolist(), p["strip"].tolist(), strict=True)],
-                pa.list_(pa.int32()))
+            columns["others"] = edges.touched(probe_tiles, p["u"], reached * (1 + 1e-9) + 1e-12, p["strip"])
         return pa.table(columns)
 
     return run
@@ -116,7 +132,7 @@ def nearest_positions(probes: DataFrame, cands: DataFrame, k: int, tile: list[st
     placed = (cands.repartitionByRange(strips, "t", "u").withColumn("strip", F.spark_partition_id())
               .checkpoint(eager=True))
     edges = _Edges(placed)
-    home = F.pandas_udf(lambda t, u: t.__class__(edges.home(t.tolist(), u.to_numpy())), "int")
+    home = F.pandas_udf(lambda t, u: t.__class__(edges.home(t.to_numpy(), u.to_numpy())), "int")
     asked = (probes.select(F.col("pid").cast("string").alias("pid"), name.alias("t"),
                            F.col("px").cast("double").alias("px"), F.col("py").cast("double").alias("py"))
              .withColumn("u", _along("px", "py")).withColumn("strip", home("t", "u")).where("strip >= 0"))
