@@ -2,8 +2,10 @@
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from vecatlas.operators import plane
+from vecatlas.operators import pyramid as Y
 from vecatlas.operators import strips
 
 
@@ -43,3 +45,15 @@ def test_other_strips_are_found_for_all_probes_together(spark):
     assert home.tolist() == [1, 7, 0, -1]
     others = edges.touched(tiles[:3], u[:3], np.array([0.7, np.inf, 3.5]), home[:3])
     assert others.to_pylist() == [[0, 2], [], [1]]
+
+
+def test_a_tile_is_not_brought_together_to_learn_its_size(spark, monkeypatch):
+    joined = []
+    join_small = Y.join_small
+    monkeypatch.setattr(Y, "join_small", lambda big, small, *how: joined.append(join_small(big, small, *how)) or joined[-1])
+    points = Y.with_root(spark.range(3000).select(
+        F.col("id").alias("ix"), (F.rand(1) * 100).alias("x"), (F.rand(2) * 100).alias("y"))).checkpoint()
+    assert Y.tile_sample(points, 500).distinct().count() == 500
+    assert joined
+    for frame in joined:
+        assert "BroadcastHashJoin" in frame._jdf.queryExecution().executedPlan().toString()

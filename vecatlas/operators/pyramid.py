@@ -9,7 +9,8 @@ and its leftovers are checkpointed before the next level.
 
 A tile with many points is never gathered into one task: sampling uses window
 top-m limits that Spark applies before the shuffle, and neighbour searches use
-the strips of :mod:`vecatlas.operators.strips`. Once a tile has at most
+the strips of :mod:`vecatlas.operators.strips`. Per-tile figures are joined to the
+points by broadcast, since a shuffle by tile would bring a tile together. Once a tile has at most
 ``SUBTREE_POINTS``, one task builds it with all tiles below it, so only the top
 levels of a large map take Spark jobs of their own.
 """
@@ -25,6 +26,7 @@ from pyspark.sql import functions as F
 
 from ..functions.hashing import uniform
 from . import plane
+from .joins import join_small
 from .layout import EXTENT, cell_at
 from .strips import kth_distance, nearest_point
 
@@ -94,9 +96,12 @@ def _top_per_tile(df: DataFrame, order_col, m, tile, rank: str | None = None,
         got = first.groupBy(*tile).agg(F.count(F.lit(1)).alias("_got"))
         short = (sizes.join(got, list(tile), "left")
                  .where(F.coalesce("_got", F.lit(0)) < F.least("_rows", "_want"))
-                 .select(*tile))
-        redo = top(df.join(short, list(tile), "left_semi"))
-        out = first.join(short, list(tile), "left_anti").unionByName(redo)
+                 .select(*tile).checkpoint(eager=True))
+        if short.isEmpty():
+            out = first
+        else:
+            redo = top(join_small(df, short, list(tile), "left_semi"))
+            out = join_small(first, short, list(tile), "left_anti").unionByName(redo)
     return out.withColumnRenamed("_rn", rank) if rank else out.drop("_rn")
 
 
@@ -113,9 +118,8 @@ def density_sample(points: DataFrame, densities: DataFrame, m: int, seed: int =
     """
     weight = F.lit(1.0 - beta) + F.lit(beta) * F.pow(F.col("density"), F.lit(-alpha))
     u = uniform("weighted", "ix", *tile, seed=seed)
-    counts = points.groupBy(*tile).agg(F.count(F.lit(1)).alias("_n"))
-    keyed = (points.select("ix", *tile).join(densities.select("ix", "density"), "ix")
-             .join(counts, list(tile))
+    counts = points.groupBy(*tile).agg(F.count(F.lit(1)).alias("_n")).checkpoint(eager=True)
+    keyed = (join_small(points.select("ix", *tile).join(densities.select("ix", "density"), "ix"), counts, list(tile))
              .withColumn("_key", -F.log(u) / weight))
     q = _expected_margin(m) / F.col("_n")
     cut = (q >= 1) | (F.col("_key") <= -F.log(F.lit(1.0) - q) / F.lit(1.0 - beta))
@@ -160,7 +164,7 @@ def tile_sample(points: DataFrame, cap: int, seed: int = 42, tile=TILE) -> DataF
     counts = points.groupBy(*tile).agg(F.count(F.lit(1)).alias("_n")).checkpoint(eager=True)
     if counts.where(F.col("_n") > cap).isEmpty():
         return points.select("ix", *tile)
-    sized = points.join(counts, list(tile))
+    sized = join_small(points, counts, list(tile))
     small = sized.where(F.col("_n") <= cap).select("ix", *tile)
     big = sized.where(F.col("_n") > cap).drop("_n")
     n_probes, n_weighted = split_sizes(cap)
@@ -171,9 +175,11 @@ def tile_sample(points: DataFrame, cap: int, seed: int = 42, tile=TILE) -> DataF
     have = chosen.groupBy(*tile).agg(F.count(F.lit(1)).alias("_have"))
     unused = (big.join(chosen.select("ix"), "ix", "left_anti")
               .withColumn("_u", uniform("fill", "ix", *tile, seed=seed)))
-    left = unused.groupBy(*tile).agg(F.count(F.lit(1)).alias("_left"))
-    unused = (unused.join(have, list(tile), "left").join(left, list(tile))
-              .withColumn("_need", F.lit(cap) - F.coalesce("_have", F.lit(0))))
+    # Chosen points are points of the tile, and no point is chosen twice.
+    figures = (counts.where(F.col("_n") > cap).join(have, list(tile), "left").select(
+        *tile, (F.lit(cap) - F.coalesce("_have", F.lit(0))).alias("_need"),
+        (F.col("_n") - F.coalesce("_have", F.lit(0))).alias("_left")).checkpoint(eager=True))
+    unused = join_small(unused, figures, list(tile))
     # The fill draws are uniform: keep those below the need's share, plus a margin.
     cut = F.col("_u") <= _expected_margin(F.col("_need").cast("double")) / F.col("_left")
     fill = (_top_per_tile(unused, "_u", F.col("_need"), tile, cut=cut)
@@ -243,7 +249,8 @@ def build_pyramid(points: DataFrame, cap: int = DEFAULT_CAP, seed: int = 42,
     schema = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in remaining.schema[:3]) + ", z int, tx int, ty int"
     placed = []
     for z in range(0, max_depth + 1):
-        sized = remaining.join(remaining.groupBy(*TILE).agg(F.count(F.lit(1)).alias("_n")), TILE)
+        counts = remaining.groupBy(*TILE).agg(F.count(F.lit(1)).alias("_n")).checkpoint(eager=True)
+        sized = join_small(remaining, counts, TILE)
         small = F.col("_n") <= subtree_points
         done = (sized.where(small).drop("_n").groupBy(*TILE).applyInArrow(_subtree(cap, seed, max_depth), schema)
                 .checkpoint(eager=True))
