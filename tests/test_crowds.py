@@ -4,6 +4,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from vecatlas.operators import graph as G
 from vecatlas.operators import plane
 from vecatlas.operators import pyramid as Y
 from vecatlas.operators import strips
@@ -57,3 +58,29 @@ def test_a_tile_is_not_brought_together_to_learn_its_size(spark, monkeypatch):
     assert joined
     for frame in joined:
         assert "BroadcastHashJoin" in frame._jdf.queryExecution().executedPlan().toString()
+
+
+def test_exact_graph_shuffles_a_row_once_for_each_block(spark, monkeypatch):
+    rng = np.random.default_rng(5)
+    vectors = rng.normal(size=(400, 4)).astype("f4")
+    vectors[50:60] = vectors[50]
+    df = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors)], "item_id long, embedding array<float>")
+    sizes = spark.sparkContext.accumulator(0)
+    search = G._pair_of_blocks
+
+    def counted(*args):
+        run = search(*args)
+
+        def group(table):
+            sizes.add(table.num_rows)
+            return run(table)
+        return group
+
+    monkeypatch.setattr(G, "_pair_of_blocks", counted)
+    got = {(r["src"], r["rank"]): r["dst"] for r in G.knn_graph(df, 5, 4).collect()}
+    assert sizes.value == 400 * G.LEAST_BLOCKS
+    wide = vectors.astype(float)
+    for i in range(400):
+        d = np.sqrt(((wide - wide[i]) ** 2).sum(1))
+        d[i] = -1
+        assert [got[i, r] for r in range(1, 6)] == np.lexsort((np.arange(400), d))[:5].tolist()
