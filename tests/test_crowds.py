@@ -5,6 +5,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from vecatlas.operators import graph as G
+from vecatlas.operators import keywords as K
 from vecatlas.operators import plane
 from vecatlas.operators import pyramid as Y
 from vecatlas.operators import strips
@@ -84,3 +85,15 @@ def test_exact_graph_shuffles_a_row_once_for_each_block(spark, monkeypatch):
         d = np.sqrt(((wide - wide[i]) ** 2).sum(1))
         d[i] = -1
         assert [got[i, r] for r in range(1, 6)] == np.lexsort((np.arange(400), d))[:5].tolist()
+
+
+def test_a_common_word_does_not_pair_all_items_with_all_queries(spark):
+    items = spark.range(2000).select(F.col("id").alias("item_id"), F.concat(
+        F.lit("Cup "), F.when(F.col("id") % 500 == 7, "rare").otherwise("")).alias("title"))
+    queries = spark.range(40).select(F.col("id").alias("query_id"), F.lit("rare cup").alias("text"))
+    ranked = K.keyword_ranking(items, queries, 10)
+    assert [r["item_id"] for r in ranked.where("query_id = 3").orderBy("rank").collect()] == [
+        7, 507, 1007, 1507, 0, 1, 2, 3, 4, 5]
+    assert ranked.count() == 400
+    plan = ranked._jdf.queryExecution().optimizedPlan().toString()
+    assert "FlatMapCoGroupsInArrow" in plan
