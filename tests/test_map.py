@@ -9,6 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from vecatlas.operators import layout as L
+from vecatlas.operators import plane
 from vecatlas.operators import pyramid as Y
 from vecatlas.operators import stats as ST
 from vecatlas.operators import strips
@@ -144,6 +145,22 @@ def test_too_many_coincident_points_are_an_error(spark, subtree):
         Y.build_pyramid(pts, cap=20, max_depth=3, subtree_points=subtree).count()
 
 
+def test_sampling_asks_for_the_density_of_few_points_and_draws_the_same(spark, monkeypatch):
+    rng = np.random.default_rng(5)
+    xy = np.r_[rng.random((3000, 2)) * 100, 30 + rng.random((3000, 2)) / 100, np.full((50, 2), 70.0)]
+    points = Y.with_root(spark.createDataFrame([(i, *p) for i, p in enumerate(xy.tolist())],
+                                               "ix bigint, x double, y double")).checkpoint()
+    asked, search = [], Y.nearest_positions
+    monkeypatch.setattr(Y, "nearest_positions", lambda probes, *rest: asked.append(probes.count()) or search(probes, *rest))
+    kept = [r.ix for r in Y.tile_sample(points, 200).collect()]
+    assert len(kept) == 200 == len(set(kept))
+    assert len(asked) == 1 and asked[0] < 600
+    drawn = {r.ix for r in Y.density_sample(points, Y.local_density(points), Y.split_sizes(200)[1]).collect()}
+    assert len(drawn) == 30 and drawn <= set(kept)
+    some = rng.permutation(len(xy))[:500]
+    assert (plane.kth_distance(*xy.T, 8, some) == plane.kth_distance(*xy.T, 8)[some]).all()
+
+
 @pytest.mark.parametrize("strip_rows", [7, 60, 50_000])
 def test_nearest_points_in_strips_match_all_pairs(spark, monkeypatch, strip_rows):
     """Two tiles, one with a dense spot and a pile on an axis; some probes lie outside of all points."""

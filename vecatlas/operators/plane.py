@@ -30,6 +30,9 @@ def _boxes(x: np.ndarray, y: np.ndarray, least: int):
     start in that order and their bounds (x from, x to, y from, y to).
     """
     order, levels, boxes = np.arange(x.size), [], 1
+    # Places in the order of x and of y: one whole number then sorts by box and position.
+    rank_x, rank_y = np.empty((2, x.size), np.int64)
+    rank_x[np.argsort(x, kind="stable")] = rank_y[np.argsort(y, kind="stable")] = order
     while True:
         start = np.arange(boxes + 1) * x.size // boxes
         px, py = x[order], y[order]
@@ -39,18 +42,18 @@ def _boxes(x: np.ndarray, y: np.ndarray, least: int):
             return order, levels
         wide = bounds[1] - bounds[0] >= bounds[3] - bounds[2]
         box = np.repeat(np.arange(boxes), np.diff(start))
-        order = order[np.lexsort((np.where(wide[box], px, py), box))]
+        order = order[np.argsort(box * x.size + np.where(wide[box], rank_x[order], rank_y[order]))]
         boxes *= 2
 
 
-def _by_boxes(px: np.ndarray, py: np.ndarray, x: np.ndarray, y: np.ndarray, key: np.ndarray, k: int):
+def _by_boxes(px: np.ndarray, py: np.ndarray, x: np.ndarray, y: np.ndarray, key: np.ndarray, k: int, boxes: tuple):
     """:func:`nearest` for probes beside crowds.
 
     Every probe goes down a tree of boxes and leaves those that begin beyond the
     far corner of another one, since each box holds at least ``k`` positions. So
     the work for a probe doesn't grow with the crowd.
     """
-    order, levels = _boxes(x, y, max(k, _LEAF))
+    order, levels = boxes
     out = []
     for begin in range(0, px.size, _PROBES):
         qx, qy = px[begin:begin + _PROBES], py[begin:begin + _PROBES]
@@ -107,7 +110,7 @@ def nearest(px: np.ndarray, py: np.ndarray, x: np.ndarray, y: np.ndarray, key: n
         if crowd.max() <= 3 * k + 2:
             break
         cells *= 2
-    pending = np.arange(px.size)
+    pending, boxes = np.arange(px.size), None
     while pending.size:
         width, line = size / cells, cells + 4
         place = ((y - y0) // width + 2).astype(np.int64) * line + ((x - x0) // width + 2).astype(np.int64)
@@ -121,7 +124,8 @@ def nearest(px: np.ndarray, py: np.ndarray, x: np.ndarray, y: np.ndarray, key: n
         count = (end - start).sum(1)
         done = count > _CROWD * k
         if done.any():
-            probe, found, distance = _by_boxes(px[pending[done]], py[pending[done]], x, y, key, k)
+            boxes = boxes or _boxes(x, y, max(k, _LEAF))
+            probe, found, distance = _by_boxes(px[pending[done]], py[pending[done]], x, y, key, k, boxes)
             out.append(np.stack([pending[done][probe], found, distance]))
         ready = np.nonzero(~done & ((count >= k) | (cells <= 1)))[0]
         cuts = np.searchsorted(np.cumsum(count[ready]), np.arange(0, count[ready].sum() + _MOST_PAIRS, _MOST_PAIRS))
@@ -150,14 +154,18 @@ def nearest(px: np.ndarray, py: np.ndarray, x: np.ndarray, y: np.ndarray, key: n
     return probe[order].astype(np.int64), found[order].astype(np.int64), distance[order]
 
 
-def kth_distance(x: np.ndarray, y: np.ndarray, k: int) -> np.ndarray:
-    """Distance from each point to its k-th nearest, itself and points at the same place included; NaN if there is none."""
+def kth_distance(x: np.ndarray, y: np.ndarray, k: int, of: np.ndarray | None = None) -> np.ndarray:
+    """Distance from each point to its k-th nearest, itself and points at the same place included; NaN if there is none.
+
+    With ``of``, only the points at these places are answered for; all points count as neighbours.
+    """
     ux, uy, key, many, which = distinct_positions(x, y, np.arange(x.size))
-    probe, found, distance = nearest(ux, uy, ux, uy, key, k)
-    start = np.searchsorted(probe, np.arange(ux.size + 1))
+    asked, which = np.unique(which if of is None else which[of], return_inverse=True)
+    probe, found, distance = nearest(ux[asked], uy[asked], ux, uy, key, k)
+    start = np.searchsorted(probe, np.arange(asked.size + 1))
     passed = np.r_[0, np.cumsum(many[found])]
     at = np.searchsorted(passed, passed[start[:-1]] + k) - 1
     have = at < start[1:]
-    out = np.full(ux.size, np.nan)
+    out = np.full(asked.size, np.nan)
     out[have] = distance[at[have]]
     return out[which]

@@ -28,7 +28,7 @@ from ..functions.hashing import uniform
 from . import plane
 from .joins import join_small
 from .layout import EXTENT, cell_at
-from .strips import kth_distance, nearest_point
+from .strips import Strips, kth_distance, nearest_point, nearest_positions
 
 TILE = ["z", "tx", "ty"]
 DEFAULT_CAP = 64_000
@@ -37,7 +37,7 @@ DENSITY_K = 8
 ALPHA = 0.1
 BETA = 0.05
 #: Most points of a tile that one task builds with all tiles below it.
-SUBTREE_POINTS = 200_000
+SUBTREE_POINTS = 1_000_000
 
 
 def split_sizes(cap: int) -> tuple[int, int]:
@@ -52,10 +52,11 @@ def with_root(points: DataFrame) -> DataFrame:
             .withColumn("ty", F.lit(0)))
 
 
-def local_density(points: DataFrame, k: int = DENSITY_K, tile=TILE) -> DataFrame:
+def local_density(points: DataFrame, k: int = DENSITY_K, tile=TILE, near: DataFrame | None = None) -> DataFrame:
     """Per point: r = distance to its k-th nearest point of its tile (itself
-    included) and ``density = 1 / (pi r^2 + 1e-12)``. Returns ``ix, r, density``."""
-    r = kth_distance(points.select("ix", *tile, "x", "y"), k, list(tile))
+    included) and ``density = 1 / (pi r^2 + 1e-12)``. Returns ``ix, r, density``.
+    ``near`` as in :func:`~vecatlas.operators.strips.kth_distance`."""
+    r = kth_distance(points.select("ix", *tile, "x", "y"), k, list(tile), near=near)
     return r.withColumn("density", F.lit(1.0) / (F.lit(math.pi) * F.col("r") ** 2 + F.lit(1e-12)))
 
 
@@ -66,7 +67,7 @@ def _expected_margin(m) -> Column:
 
 
 def _top_per_tile(df: DataFrame, order_col, m, tile, rank: str | None = None,
-                  cut: Column | None = None) -> DataFrame:
+                  cut: Column | None = None, sizes: DataFrame | None = None) -> DataFrame:
     """The m rows with the smallest ``order_col`` per tile (ties by ix).
 
     ``m`` is a number or a column (per-tile need). The literal-limit window lets
@@ -75,7 +76,8 @@ def _top_per_tile(df: DataFrame, order_col, m, tile, rank: str | None = None,
     per tile, the window sees only that subset, so the one task that ranks a
     large tile gets about m rows rather than m per input partition. Tiles where
     the cut kept fewer than ``min(m, tile rows)`` are ranked again in full, so
-    the result is the same as without the cut.
+    the result is the same as without the cut. ``sizes``, if known, has each tile's
+    rows and need (``_rows, _want``) and spares storing and counting all rows.
     """
     w = Window.partitionBy(*tile).orderBy(order_col, "ix")
     limit = m if isinstance(m, Column) else F.lit(m)
@@ -89,10 +91,11 @@ def _top_per_tile(df: DataFrame, order_col, m, tile, rank: str | None = None,
     if cut is None:
         out = top(df)
     else:
-        df = df.checkpoint(eager=True)
+        if sizes is None:
+            df = df.checkpoint(eager=True)
+            sizes = df.groupBy(*tile).agg(F.count(F.lit(1)).alias("_rows"),
+                                          F.first(limit).alias("_want"))
         first = top(df.where(cut)).checkpoint(eager=True)
-        sizes = df.groupBy(*tile).agg(F.count(F.lit(1)).alias("_rows"),
-                                      F.first(limit).alias("_want"))
         got = first.groupBy(*tile).agg(F.count(F.lit(1)).alias("_got"))
         short = (sizes.join(got, list(tile), "left")
                  .where(F.coalesce("_got", F.lit(0)) < F.least("_rows", "_want"))
@@ -142,47 +145,85 @@ def uniform_probes(points: DataFrame, m: int, seed: int = 42, tile=TILE) -> Data
         (F.col("y0") + uy * (F.col("y1") - F.col("y0"))).alias("py"))
 
 
-def snap_to_points(probes: DataFrame, points: DataFrame, tile=TILE) -> DataFrame:
+def _named(probes: DataFrame, tile) -> DataFrame:
+    """Add ``pid``, a name for each probe of all tiles."""
+    return probes.withColumn("pid", F.concat_ws("/", *[F.col(c).cast("string") for c in ("probe_id", *tile)]))
+
+
+def snap_to_points(probes: DataFrame, points: DataFrame, tile=TILE, near: DataFrame | None = None) -> DataFrame:
     """Nearest point of the same tile for each probe (ties to the smaller ix).
 
     ``probes`` has ``probe_id``, the tile columns, ``px`` and ``py``. Returns
-    ``probe_id``, the tile columns, ``ix`` and ``dist``.
+    ``probe_id``, the tile columns, ``ix`` and ``dist``. ``near`` as in
+    :func:`~vecatlas.operators.strips.nearest_point`.
     """
-    pid = F.concat_ws("/", F.col("probe_id").cast("string"), *[F.col(t).cast("string") for t in tile])
-    p = probes.withColumn("pid", pid)
+    p = _named(probes, tile)
     near = nearest_point(p.select("pid", *tile, "px", "py"), points.select("ix", *tile, "x", "y"),
-                         list(tile))
+                         list(tile), near=near)
     return p.join(near, "pid").select("probe_id", *tile, "ix", "dist")
 
 
+def _most_weight(reach):
+    """Bound of a point's weight in :func:`density_sample`, with all of its tile within ``reach``; over the least weight."""
+    return (1 - BETA + BETA * (math.pi * reach**2 + 1e-12)**ALPHA) / (1 - BETA) * (1 + 1e-9)
+
+
+def _likely_draws(points: DataFrame, counts: DataFrame, m: int, seed: int, tile) -> DataFrame:
+    """The points that :func:`density_sample` can draw, whatever their density: a little more than ``m`` per tile.
+
+    ``counts`` has each tile's number of points ``_n`` and a bound ``_reach`` of their distances.
+    A point's key is ``-ln(u) / weight``, and weights differ by a bounded factor. So
+    where ``m`` points have an ``-ln(u)`` of at most ``e``, no point beyond ``e`` times that factor is drawn.
+    """
+    u = uniform("weighted", "ix", *tile, seed=seed)
+    q = _expected_margin(m) / F.col("_n")
+    e = F.when(q < 1, -F.log(F.lit(1.0) - q)).otherwise(F.lit(float("inf")))
+    drawn = (join_small(points, counts, list(tile)).withColumn("_e", -F.log(u)).withColumn("_most", e)
+             .where(F.col("_e") <= F.col("_most") * _most_weight(F.col("_reach"))).checkpoint(eager=True))
+    got = drawn.groupBy(*tile).agg(F.count_if(F.col("_e") <= F.col("_most")).alias("_got"))
+    short = counts.join(got, list(tile), "left").where(F.coalesce("_got", F.lit(0)) < F.least("_n", F.lit(m)))
+    return (drawn if short.isEmpty() else points).select("ix", *tile, "x", "y")
+
+
 def tile_sample(points: DataFrame, cap: int, seed: int = 42, tile=TILE) -> DataFrame:
     """The points each tile keeps: all of them when it holds at most ``cap``,
     else exactly ``cap`` (weighted picks, snapped probes, random fill-up).
 
     Returns ``ix`` plus the tile columns.
     """
-    counts = points.groupBy(*tile).agg(F.count(F.lit(1)).alias("_n")).checkpoint(eager=True)
+    sides = [F.max(c).cast("double") - F.min(c).cast("double") for c in "xy"]
+    counts = (points.groupBy(*tile).agg(F.count(F.lit(1)).alias("_n"), F.hypot(*sides).alias("_reach"))
+              .checkpoint(eager=True))
     if counts.where(F.col("_n") > cap).isEmpty():
         return points.select("ix", *tile)
-    sized = join_small(points, counts, list(tile))
+    sized = join_small(points, counts.select(*tile, "_n"), list(tile))
     small = sized.where(F.col("_n") <= cap).select("ix", *tile)
     big = sized.where(F.col("_n") > cap).drop("_n")
+    counts = counts.where(F.col("_n") > cap)
     n_probes, n_weighted = split_sizes(cap)
-    dens = local_density(big, DENSITY_K, tile)
-    picked = density_sample(big, dens, n_weighted, seed, tile=tile)
-    snapped = snap_to_points(uniform_probes(big, n_probes, seed, tile), big, tile)
+    likely = _likely_draws(big, counts, n_weighted, seed, tile)
+    probes = uniform_probes(big, n_probes, seed, tile).checkpoint(eager=True)
+    # One search answers both for the points that can be drawn and for the probes.
+    asked = likely.select(F.col("ix").cast("string").alias("pid"), *tile, F.col("x").alias("px"), F.col("y").alias("py"))
+    asked = asked.unionByName(_named(probes, tile).select(*asked.columns))
+    near = nearest_positions(asked, Strips(big, list(tile)), DENSITY_K).checkpoint(eager=True)
+    # Names of probes hold a slash, keys of points none.
+    is_probe = F.contains("pid", F.lit("/"))
+    dens = local_density(big, DENSITY_K, tile, near.where(~is_probe))
+    picked = density_sample(likely, dens, n_weighted, seed, tile=tile)
+    snapped = snap_to_points(probes, big, tile, near.where(is_probe))
     chosen = picked.unionByName(snapped.select("ix", *tile)).distinct().checkpoint(eager=True)
     have = chosen.groupBy(*tile).agg(F.count(F.lit(1)).alias("_have"))
-    unused = (big.join(chosen.select("ix"), "ix", "left_anti")
-              .withColumn("_u", uniform("fill", "ix", *tile, seed=seed)))
     # Chosen points are points of the tile, and no point is chosen twice.
-    figures = (counts.where(F.col("_n") > cap).join(have, list(tile), "left").select(
+    figures = (counts.join(have, list(tile), "left").select(
         *tile, (F.lit(cap) - F.coalesce("_have", F.lit(0))).alias("_need"),
         (F.col("_n") - F.coalesce("_have", F.lit(0))).alias("_left")).checkpoint(eager=True))
-    unused = join_small(unused, figures, list(tile))
+    unused = join_small(big.withColumn("_u", uniform("fill", "ix", *tile, seed=seed)), figures, list(tile))
     # The fill draws are uniform: keep those below the need's share, plus a margin.
     cut = F.col("_u") <= _expected_margin(F.col("_need").cast("double")) / F.col("_left")
-    fill = (_top_per_tile(unused, "_u", F.col("_need"), tile, cut=cut)
+    unused = join_small(unused, chosen.select("ix"), "ix", "left_anti")
+    sizes = figures.select(*tile, F.col("_left").alias("_rows"), F.col("_need").alias("_want"))
+    fill = (_top_per_tile(unused, "_u", F.col("_need"), tile, cut=cut, sizes=sizes)
             .select("ix", *tile))
     return small.unionByName(chosen).unionByName(fill)
 
@@ -190,11 +231,15 @@ def tile_sample(points: DataFrame, cap: int, seed: int = 42, tile=TILE) -> DataF
 def pick_points(x: np.ndarray, y: np.ndarray, cap: int, rng: np.random.Generator) -> np.ndarray:
     """:func:`tile_sample` for one tile of more than ``cap`` points: the places of exactly ``cap`` of them."""
     probes, weighted = split_sizes(cap)
-    r = plane.kth_distance(x, y, DENSITY_K)
+    draw = rng.exponential(size=x.size)
+    # Weights differ by a bounded factor, so most points are out whatever their density.
+    most = np.partition(draw, weighted - 1)[weighted - 1] * _most_weight(math.hypot(np.ptp(x), np.ptp(y)))
+    likely = np.nonzero(draw <= most)[0] if x.size >= DENSITY_K else np.arange(x.size)
+    r = plane.kth_distance(x, y, DENSITY_K, likely)
     density = 1 / (math.pi * np.nan_to_num(r, nan=np.inf) ** 2 + 1e-12)
     weight = 1 - BETA + BETA * density**-ALPHA
     chosen = np.zeros(x.size, bool)
-    chosen[np.argsort(rng.exponential(size=x.size) / weight, kind="stable")[:weighted]] = True
+    chosen[likely[np.argsort(draw[likely] / weight, kind="stable")[:weighted]]] = True
     px, py = (rng.uniform(v.min(), v.max(), probes) for v in (x, y))
     ux, uy, first, _, _ = plane.distinct_positions(x, y, np.arange(x.size))
     chosen[first[plane.nearest(px, py, ux, uy, first, 1)[1]]] = True
@@ -259,8 +304,8 @@ def build_pyramid(points: DataFrame, cap: int = DEFAULT_CAP, seed: int = 42,
         if remaining.isEmpty():
             break
         kept = tile_sample(remaining, cap, seed).select("ix").checkpoint(eager=True)
-        placed.append(remaining.join(kept, "ix", "left_semi"))
-        rest = remaining.join(kept, "ix", "left_anti")
+        placed.append(join_small(remaining, kept, "ix", "left_semi"))
+        rest = join_small(remaining, kept, "ix", "left_anti")
         remaining = (rest.withColumn("z", F.lit(z + 1))
                      .withColumn("tx", cell_at(F.col("x"), z + 1))
                      .withColumn("ty", cell_at(F.col("y"), z + 1))

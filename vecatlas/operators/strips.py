@@ -112,26 +112,38 @@ def _search(k: int, edges: _Edges | None):
     return run
 
 
-def nearest_positions(probes: DataFrame, cands: DataFrame, k: int, tile: list[str]) -> DataFrame:
-    """The ``k`` nearest candidates of every probe: ``pid, nbrs``.
+class Strips:
+    """Distinct positions of all points, range-partitioned into strips.
 
-    ``probes``: ``pid, <tile>, px, py``. ``cands``: ``<tile>, x, y, m, cid``, at
-    distinct positions (m = multiplicity, cid = the position's id). ``nbrs`` is
-    an array of ``struct(d, cid, m)`` sorted by distance, then id; it holds all
-    candidates of a tile with fewer than ``k``. Probes of tiles without
-    candidates are dropped.
+    ``points`` has ``<key>, <tile>, x, y``. A position carries the number of its
+    points (``m``) and their smallest key (``cid``). The driver keeps the two ends of every
+    strip: about one row for every ``STRIP_ROWS`` positions, and one for each tile.
+    """
+
+    def __init__(self, points: DataFrame, tile: list[str], key: str = "ix"):
+        self.tile = tile
+        cands = points.groupBy(*tile, "x", "y").agg(F.count(F.lit(1)).alias("m"), F.min(key).alias("cid"))
+        cands = cands.select(_name(tile).alias("t"), F.col("x").cast("double").alias("x"),
+                             F.col("y").cast("double").alias("y"), "m", F.col("cid").cast("bigint").alias("cid"))
+        cands = cands.withColumn("u", _along("x", "y")).checkpoint(eager=True)
+        strips = max(1, -(-cands.count() // STRIP_ROWS))
+        self.placed = (cands.repartitionByRange(strips, "t", "u").withColumn("strip", F.spark_partition_id())
+                       .checkpoint(eager=True))
+        self.edges = _Edges(self.placed)
+
+
+def _name(tile: list[str]):
+    return F.concat_ws("/", *[F.col(t).cast("string") for t in tile])
+
+
+def nearest_positions(probes: DataFrame, strips: Strips, k: int) -> DataFrame:
+    """The ``k`` nearest positions of every probe: ``pid, nbrs``.
 
-    The driver keeps the two ends of every strip: about one row for every
-    ``STRIP_ROWS`` positions, and one for each tile.
+    ``probes``: ``pid, <tile>, px, py``. ``nbrs`` is an array of ``struct(d, cid, m)``
+    sorted by distance, then id; it holds all positions of a tile with fewer than
+    ``k``. Probes of tiles without positions are dropped.
     """
-    name = F.concat_ws("/", *[F.col(t).cast("string") for t in tile])
-    cands = cands.select(name.alias("t"), F.col("x").cast("double").alias("x"), F.col("y").cast("double").alias("y"),
-                         F.col("m").cast("bigint").alias("m"), F.col("cid").cast("bigint").alias("cid"))
-    cands = cands.withColumn("u", _along("x", "y")).checkpoint(eager=True)
-    strips = max(1, -(-cands.count() // STRIP_ROWS))
-    placed = (cands.repartitionByRange(strips, "t", "u").withColumn("strip", F.spark_partition_id())
-              .checkpoint(eager=True))
-    edges = _Edges(placed)
+    placed, edges, name = strips.placed, strips.edges, _name(strips.tile)
     home = F.pandas_udf(lambda t, u: t.__class__(edges.home(t.to_numpy(), u.to_numpy())), "int")
     asked = (probes.select(F.col("pid").cast("string").alias("pid"), name.alias("t"),
                            F.col("px").cast("double").alias("px"), F.col("py").cast("double").alias("py"))
@@ -159,31 +171,34 @@ def _kth(nbrs: str, k: int):
             .otherwise(acc["r"]).alias("r")))["r"]
 
 
-def kth_distance(points: DataFrame, k: int, tile: list[str], key: str = "ix") -> DataFrame:
+def kth_distance(points: DataFrame, k: int, tile: list[str], key: str = "ix", near: DataFrame | None = None) -> DataFrame:
     """Distance from each point to its k-th nearest point of the same tile.
 
     The point itself counts (at distance 0), and so do coincident points.
     Returns ``key, r``; r is null when the tile holds fewer than k points.
+    ``near`` may give the :func:`nearest_positions` of some points, by their keys;
+    then only these are answered for.
     """
-    positions = (points.groupBy(*tile, "x", "y")
-                 .agg(F.count(F.lit(1)).alias("m"), F.min(key).alias("cid")))
+    if near is not None:
+        return near.select(F.col("pid").cast("bigint").alias(key), _kth("nbrs", k).alias("r"))
+    positions = points.groupBy(*tile, "x", "y").agg(F.min(key).alias("cid"))
     probes = positions.select(F.col("cid").alias("pid"), *tile,
                               F.col("x").alias("px"), F.col("y").alias("py"))
-    r = nearest_positions(probes, positions, k, tile).select(
+    r = nearest_positions(probes, Strips(points, tile, key), k).select(
         F.col("pid").cast("bigint").alias("cid"), _kth("nbrs", k).alias("r"))
     with_cid = positions.join(r, "cid", "left").select(*tile, "x", "y", "r")
     return points.join(with_cid, [*tile, "x", "y"], "inner").select(key, "r")
 
 
 def nearest_point(probes: DataFrame, points: DataFrame, tile: list[str],
-                  key: str = "ix") -> DataFrame:
+                  key: str = "ix", near: DataFrame | None = None) -> DataFrame:
     """For each probe ``pid, <tile>, px, py``: the nearest point of its tile.
 
     Ties go to the smaller key; coincident points are separate candidates (the
-    smaller key wins). Returns ``pid, key, dist``.
+    smaller key wins). Returns ``pid, key, dist``. ``near`` are the probes'
+    :func:`nearest_positions`, if they are found already.
     """
-    positions = (points.groupBy(*tile, "x", "y")
-                 .agg(F.lit(1).cast("long").alias("m"), F.min(key).alias("cid")))
+    if near is None:
+        near = nearest_positions(probes, Strips(points, tile, key), 1)
     first = F.element_at("nbrs", 1)
-    return nearest_positions(probes, positions, 1, tile).select(
-        "pid", first["cid"].alias(key), first["d"].alias("dist"))
+    return near.select("pid", first["cid"].alias(key), first["d"].alias("dist"))
