@@ -1,9 +1,12 @@
 """Dense spots, common words and wide tables must not multiply the work of a search."""
 
+import tracemalloc
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from vecatlas.operators import blocks
 from vecatlas.operators import graph as G
 from vecatlas.operators import keywords as K
 from vecatlas.operators import plane
@@ -39,6 +42,16 @@ def test_probes_far_from_a_dense_spot_see_few_of_its_points(monkeypatch, k):
     assert counting.distances < px.size * 1000
 
 
+def test_equal_vectors_do_not_hold_all_differences_at_once():
+    same = np.ones((1000, 64))
+    tracemalloc.start()
+    row, found, distance = blocks.candidates(same, same, 15)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert row.size == found.size == 1_000_000 and not distance.any()
+    assert peak < 300 << 20
+
+
 def test_other_strips_are_found_for_all_probes_together(spark):
     rows = [("a", s, s + d) for s in range(4) for d in (0.0, 0.9)] + [("b", 7, 0.0)]
     edges = strips._Edges(spark.createDataFrame(rows, "t string, strip int, u double"))
