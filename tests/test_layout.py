@@ -152,6 +152,16 @@ def test_layout_keeps_neighbours_better_than_its_start(spark, sf001):
     assert U.neighbour_preservation(layout, exact) > U.neighbour_preservation(start, exact)
 
 
+def test_layout_does_not_depend_on_the_order_of_edges(spark):
+    X = np.random.default_rng(3).normal(size=(400, 8))
+    items = _vectors(spark, X)
+    graph = G.fuzzy_graph(G.knn_graph(items, 5, 8).checkpoint(eager=True), 5).checkpoint(eager=True)
+    one, two = (U.umap_layout(items, g, dim=8, rounds=2, epochs_per_round=3, rows_per_cell=100).toPandas().sort_values("ix")
+                for g in (graph.coalesce(1).orderBy("src"), graph.orderBy(F.rand(1))))
+    assert one["ix"].tolist() == two["ix"].tolist() == list(range(400))
+    assert np.allclose(one[["x", "y"]], two[["x", "y"]], atol=1e-3)
+
+
 def test_build_map_publishes_every_point_once(spark, sf0001):
     root = work_path(spark, "build-test")
     items = read_table(spark, sf0001, "vec_items")
