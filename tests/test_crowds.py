@@ -3,6 +3,7 @@
 import tracemalloc
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -52,6 +53,14 @@ def test_equal_vectors_do_not_hold_all_differences_at_once():
     assert peak < 300 << 20
 
 
+def test_items_beyond_a_querys_reach_do_not_leave_their_block():
+    items = pa.table({"item_id": np.arange(100), "embedding": [[float(i), 0.0] for i in range(100)]})
+    queries = pa.table({"query_id": [1, 2], "cell_rank": [3, 0], "embedding": [[0.0, 0.0]] * 2, "reach": [2.0, None]})
+    found = blocks._best_of_block(10, 2, "item_id", "embedding", False)(items, queries)
+    rows = list(zip(found["query_id"].to_pylist(), found["item_id"].to_pylist()))
+    assert sorted(rows) == [(1, i) for i in range(3)] + [(2, i) for i in range(10)]
+
+
 def test_other_strips_are_found_for_all_probes_together(spark):
     rows = [("a", s, s + d) for s in range(4) for d in (0.0, 0.9)] + [("b", 7, 0.0)]
     edges = strips._Edges(spark.createDataFrame(rows, "t string, strip int, u double"))
