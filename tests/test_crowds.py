@@ -119,3 +119,16 @@ def test_a_common_word_does_not_pair_all_items_with_all_queries(spark):
     assert ranked.count() == 400
     plan = ranked._jdf.queryExecution().optimizedPlan().toString()
     assert "FlatMapCoGroupsInArrow" in plan
+
+
+def test_a_large_tile_leaves_the_tiles_below_it_to_other_tasks():
+    rng = np.random.default_rng(3)
+    x, y = rng.random((2, 3000)) * 100
+    none = np.zeros(3000, np.int32)
+    tile = pa.table({"ix": np.arange(3000), "x": x, "y": y, "z": none, "tx": none, "ty": none})
+    alone = Y._subtree(100, 42, 30, 1000)(tile).to_pandas()
+    whole = Y._subtree(100, 42, 30, 3000)(tile).to_pandas()
+    assert not whole["open"].any() and (~alone["open"]).sum() == 100
+    assert set(alone["ix"][~alone["open"]]) == set(whole["ix"][whole["z"] == 0])
+    below = alone[alone["open"]]
+    assert (below["z"] == 1).all() and below.groupby(["tx", "ty"]).ngroups == 4

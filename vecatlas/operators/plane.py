@@ -11,6 +11,10 @@ _LEAF = 8
 _PROBES = 50_000
 # Positions around a probe, for each one wanted, from which on they are a crowd.
 _CROWD = 100
+# Times that the plane is halved, across both sides, down to the finest grid.
+_DEPTH = 24
+# A cell and the eight around it.
+_AROUND_X, _AROUND_Y = np.tile([-1, 0, 1], 3), np.repeat([-1, 0, 1], 3)
 
 
 def distinct_positions(x: np.ndarray, y: np.ndarray, key: np.ndarray):
@@ -23,6 +27,21 @@ def distinct_positions(x: np.ndarray, y: np.ndarray, key: np.ndarray):
     return x[first], y[first], key[first], np.bincount(which, minlength=first.size), which
 
 
+def _interleaved(cx: np.ndarray, cy: np.ndarray) -> np.ndarray:
+    """One number for a cell of the finest grid, from the bits of both places in turn.
+
+    In the order of these numbers, the positions of a cell are neighbours on every coarser grid too.
+    """
+    out = []
+    for v in (cx, cy):
+        v = v.astype(np.int64)
+        for by, mask in ((16, 0x0000FFFF0000FFFF), (8, 0x00FF00FF00FF00FF), (4, 0x0F0F0F0F0F0F0F0F),
+                         (2, 0x3333333333333333), (1, 0x5555555555555555)):
+            v = (v | v << by) & mask
+        out.append(v)
+    return out[0] | out[1] << 1
+
+
 def _boxes(x: np.ndarray, y: np.ndarray, least: int):
     """Positions halved again and again across the longer side, down to boxes of ``least`` or a few more.
 
@@ -104,23 +123,26 @@ def nearest(px: np.ndarray, py: np.ndarray, x: np.ndarray, y: np.ndarray, key: n
         return np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0)
     x0, y0 = min(x.min(), px.min()), min(y.min(), py.min())
     size = max(x.max() - x0, y.max() - y0, px.max() - x0, py.max() - y0, 1e-9) * (1 + 1e-9)
-    cells = 1
-    while cells < 1 << 24:
-        _, crowd = np.unique((y - y0) // (size / cells) * cells + (x - x0) // (size / cells), return_counts=True)
-        if crowd.max() <= 3 * k + 2:
-            break
-        cells *= 2
-    pending, boxes = np.arange(px.size), None
+    finest = size / (1 << _DEPTH)
+    place = _interleaved((x - x0) // finest, (y - y0) // finest)
+    order = np.argsort(place, kind="stable")
+    place = place[order]
+    # Positions that far apart in the order must lie in different cells, or a cell is crowded.
+    most = 3 * k + 2
+    closest = int((place[most:] ^ place[:-most]).min()) if place.size > most else 1 << 2 * _DEPTH
+    depth = min(_DEPTH, _DEPTH - (closest.bit_length() - 1) // 2) if closest else _DEPTH
+    fine_x, fine_y = ((p - p0) // finest for p, p0 in ((px, x0), (py, y0)))
+    # Neighbouring probes look at the same positions.
+    pending, boxes = np.argsort(_interleaved(fine_x, fine_y), kind="stable"), None
+    fine_x, fine_y = fine_x.astype(np.int64), fine_y.astype(np.int64)
     while pending.size:
-        width, line = size / cells, cells + 4
-        place = ((y - y0) // width + 2).astype(np.int64) * line + ((x - x0) // width + 2).astype(np.int64)
-        order = np.argsort(place, kind="stable")
-        place = place[order]
-        cx, cy = (px[pending] - x0) // width, (py[pending] - y0) // width
-        middle = (cy + 2).astype(np.int64) * line + (cx + 2).astype(np.int64)
-        # The three cells of a line of the grid are neighbours in the order of places.
-        edge = middle[:, None] + np.array([-line, 0, line])
-        start, end = np.searchsorted(place, edge - 1), np.searchsorted(place, edge + 1, side="right")
+        up, cells = _DEPTH - depth, 1 << depth
+        width = size / cells
+        cx, cy = ((v[pending] >> up)[:, None] + step for v, step in ((fine_x, _AROUND_X), (fine_y, _AROUND_Y)))
+        inside = (cx >= 0) & (cx < cells) & (cy >= 0) & (cy < cells)
+        cell = _interleaved(np.where(inside, cx, 0), np.where(inside, cy, 0))
+        start = np.searchsorted(place, cell << 2 * up)
+        end = np.where(inside, np.searchsorted(place, (cell + 1) << 2 * up), start)
         count = (end - start).sum(1)
         done = count > _CROWD * k
         if done.any():
@@ -139,7 +161,7 @@ def nearest(px: np.ndarray, py: np.ndarray, x: np.ndarray, y: np.ndarray, key: n
             here = pending[part]
             distance = np.sqrt((px[here][probe] - x[found]) ** 2 + (py[here][probe] - y[found]) ** 2)
             # What is within a cell's width lies in the nine cells for certain.
-            near = np.nonzero((distance <= width) | (cells <= 1))[0]
+            near = np.nonzero((distance <= width * (1 - 1e-6)) | (cells <= 1))[0]
             sure = (np.bincount(probe[near], minlength=part.size) >= k) | (cells <= 1)
             done[part[sure]] = True
             near = near[sure[probe[near]]]
@@ -148,18 +170,19 @@ def nearest(px: np.ndarray, py: np.ndarray, x: np.ndarray, y: np.ndarray, key: n
             best = near[rank < k]
             out.append(np.stack([here[probe[best]], found[best], distance[best]]))
         pending = pending[~done]
-        cells //= 2
+        depth -= 1
     probe, found, distance = np.concatenate(out, axis=1)
     order = np.argsort(probe, kind="stable")
     return probe[order].astype(np.int64), found[order].astype(np.int64), distance[order]
 
 
-def kth_distance(x: np.ndarray, y: np.ndarray, k: int, of: np.ndarray | None = None) -> np.ndarray:
+def kth_distance(x: np.ndarray, y: np.ndarray, k: int, of: np.ndarray | None = None, places: tuple | None = None) -> np.ndarray:
     """Distance from each point to its k-th nearest, itself and points at the same place included; NaN if there is none.
 
     With ``of``, only the points at these places are answered for; all points count as neighbours.
+    ``places`` are the points' :func:`distinct_positions`, if they are found already.
     """
-    ux, uy, key, many, which = distinct_positions(x, y, np.arange(x.size))
+    ux, uy, key, many, which = places or distinct_positions(x, y, np.arange(x.size))
     asked, which = np.unique(which if of is None else which[of], return_inverse=True)
     probe, found, distance = nearest(ux[asked], uy[asked], ux, uy, key, k)
     start = np.searchsorted(probe, np.arange(asked.size + 1))

@@ -11,8 +11,9 @@ A tile with many points is never gathered into one task: sampling uses window
 top-m limits that Spark applies before the shuffle, and neighbour searches use
 the strips of :mod:`vecatlas.operators.strips`. Per-tile figures are joined to the
 points by broadcast, since a shuffle by tile would bring a tile together. Once a tile has at most
-``SUBTREE_POINTS``, one task builds it with all tiles below it, so only the top
-levels of a large map take Spark jobs of their own.
+``SUBTREE_POINTS``, one task picks what it keeps, and once it has at most a fifth of
+them, one task builds it with all tiles below it. So only the top levels of a large map
+take Spark jobs of their own, and its dense parts still spread over tasks.
 """
 
 from __future__ import annotations
@@ -36,7 +37,7 @@ PROBE_SHARE = 0.85
 DENSITY_K = 8
 ALPHA = 0.1
 BETA = 0.05
-#: Most points of a tile that one task builds with all tiles below it.
+#: Most points of a tile that one task picks from; with all tiles below it, it builds one of a fifth of them.
 SUBTREE_POINTS = 1_000_000
 
 
@@ -235,13 +236,14 @@ def pick_points(x: np.ndarray, y: np.ndarray, cap: int, rng: np.random.Generator
     # Weights differ by a bounded factor, so most points are out whatever their density.
     most = np.partition(draw, weighted - 1)[weighted - 1] * _most_weight(math.hypot(np.ptp(x), np.ptp(y)))
     likely = np.nonzero(draw <= most)[0] if x.size >= DENSITY_K else np.arange(x.size)
-    r = plane.kth_distance(x, y, DENSITY_K, likely)
+    places = plane.distinct_positions(x, y, np.arange(x.size))
+    r = plane.kth_distance(x, y, DENSITY_K, likely, places)
     density = 1 / (math.pi * np.nan_to_num(r, nan=np.inf) ** 2 + 1e-12)
     weight = 1 - BETA + BETA * density**-ALPHA
     chosen = np.zeros(x.size, bool)
     chosen[likely[np.argsort(draw[likely] / weight, kind="stable")[:weighted]]] = True
     px, py = (rng.uniform(v.min(), v.max(), probes) for v in (x, y))
-    ux, uy, first, _, _ = plane.distinct_positions(x, y, np.arange(x.size))
+    ux, uy, first, _, _ = places
     chosen[first[plane.nearest(px, py, ux, uy, first, 1)[1]]] = True
     unused = np.nonzero(~chosen)[0]
     chosen[rng.permutation(unused)[:cap - int(chosen.sum())]] = True
@@ -253,12 +255,16 @@ def _cells(v: np.ndarray, z: int) -> np.ndarray:
     return np.maximum(np.ceil(v * (2.0**z / EXTENT)) - 1, 0).astype(np.int64)
 
 
-def _subtree(cap: int, seed: int, max_depth: int):
-    """Build a tile and all below it; points that find no place down to ``max_depth`` get a null level."""
+def _subtree(cap: int, seed: int, max_depth: int, whole: int):
+    """Build a tile and all below it; points that find no place down to ``max_depth`` get a null level.
+
+    Of a tile with more than ``whole`` points, only the tile itself is built; the others are ``open``
+    points of its children.
+    """
     def run(table: pa.Table) -> pa.Table:
         table = table.sort_by("ix")
         x, y = (table.column(c).to_numpy().astype(np.float64) for c in "xy")
-        level = np.full(x.size, -1)
+        level, further = np.full(x.size, -1), np.zeros(x.size, bool)
         tx, ty = np.zeros((2, x.size), np.int64)
         top = tuple(int(table.column(c)[0].as_py()) for c in TILE)
         open_ = [(*top, np.arange(x.size))]
@@ -271,13 +277,18 @@ def _subtree(cap: int, seed: int, max_depth: int):
                 kept = pick_points(x[rows], y[rows], cap, rng)
                 rest = np.delete(rows, kept)
                 rows = rows[kept]
-                child = np.stack([_cells(x[rest], z + 1), _cells(y[rest], z + 1)])
-                for ax, ay in np.unique(child, axis=1).T.tolist():
-                    open_.append((z + 1, ax, ay, rest[(child[0] == ax) & (child[1] == ay)]))
+                ax, ay = _cells(x[rest], z + 1), _cells(y[rest], z + 1)
+                if x.size > whole:
+                    level[rest], tx[rest], ty[rest], further[rest] = z + 1, ax, ay, True
+                else:
+                    for bx, by in {(bx, by) for bx in (2 * cx, 2 * cx + 1) for by in (2 * cy, 2 * cy + 1)}:
+                        inside = (ax == bx) & (ay == by)
+                        if inside.any():
+                            open_.append((z + 1, bx, by, rest[inside]))
             level[rows], tx[rows], ty[rows] = z, cx, cy
         return pa.table({"ix": table.column("ix"), "x": table.column("x"), "y": table.column("y"),
                          "z": pa.array(level, pa.int32(), mask=level < 0), "tx": pa.array(tx, pa.int32()),
-                         "ty": pa.array(ty, pa.int32())})
+                         "ty": pa.array(ty, pa.int32()), "open": further})
 
     return run
 
@@ -291,25 +302,32 @@ def build_pyramid(points: DataFrame, cap: int = DEFAULT_CAP, seed: int = 42,
     a chain of levels; needing more than ``max_depth`` levels is an error.
     """
     remaining = with_root(points.select("ix", "x", "y")).checkpoint(eager=True)
-    schema = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in remaining.schema[:3]) + ", z int, tx int, ty int"
+    schema = ", ".join(f"{f.name} {f.dataType.simpleString()}" for f in remaining.schema[:3])
+    schema += ", z int, tx int, ty int, open boolean"
     placed = []
     for z in range(0, max_depth + 1):
-        counts = remaining.groupBy(*TILE).agg(F.count(F.lit(1)).alias("_n")).checkpoint(eager=True)
-        sized = join_small(remaining, counts, TILE)
+        # One row for each tile of a level, and so few; each tile that fits gets a task of its own.
+        counts = remaining.groupBy(*TILE).agg(F.count(F.lit(1)).alias("_n")).withColumn(
+            "_task", F.row_number().over(Window.orderBy("_n", *TILE)) - 1).checkpoint(eager=True)
         small = F.col("_n") <= subtree_points
-        done = (sized.where(small).drop("_n").groupBy(*TILE).applyInArrow(_subtree(cap, seed, max_depth), schema)
-                .checkpoint(eager=True))
-        placed.append(done)
-        remaining = sized.where(~small).drop("_n").checkpoint(eager=True)
+        tasks = counts.where(small).count()
+        sized = join_small(remaining, counts, TILE)
+        built = (sized.where(small).drop("_n").repartitionById(max(1, tasks), "_task").groupBy("_task")
+                 .applyInArrow(_subtree(cap, seed, max_depth, subtree_points // 5), schema).checkpoint(eager=True))
+        placed.append(built.where(~F.col("open")))
+        below = built.where("open").drop("open")
+        if tasks < counts.count():
+            large = sized.where(~small).drop("_n", "_task").checkpoint(eager=True)
+            kept = tile_sample(large, cap, seed).select("ix").checkpoint(eager=True)
+            placed.append(join_small(large, kept, "ix", "left_semi"))
+            rest = join_small(large, kept, "ix", "left_anti")
+            below = below.unionByName(rest.withColumn("z", F.lit(z + 1))
+                                      .withColumn("tx", cell_at(F.col("x"), z + 1))
+                                      .withColumn("ty", cell_at(F.col("y"), z + 1)))
+            below = below.checkpoint(eager=True)
+        remaining = below
         if remaining.isEmpty():
             break
-        kept = tile_sample(remaining, cap, seed).select("ix").checkpoint(eager=True)
-        placed.append(join_small(remaining, kept, "ix", "left_semi"))
-        rest = join_small(remaining, kept, "ix", "left_anti")
-        remaining = (rest.withColumn("z", F.lit(z + 1))
-                     .withColumn("tx", cell_at(F.col("x"), z + 1))
-                     .withColumn("ty", cell_at(F.col("y"), z + 1))
-                     .checkpoint(eager=True))
     out = remaining.where("false").select("ix", "x", "y", *[F.col(c).cast("int").alias(c) for c in TILE])
     for p in placed:
         out = out.unionByName(p.select("ix", "x", "y", *[F.col(c).cast("int").alias(c) for c in TILE]))
