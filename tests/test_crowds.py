@@ -13,6 +13,7 @@ from vecatlas.operators import keywords as K
 from vecatlas.operators import plane
 from vecatlas.operators import pyramid as Y
 from vecatlas.operators import strips
+from vecatlas.plans.map_jobs import remaining_points_job
 
 
 class CountingNumpy:
@@ -132,3 +133,21 @@ def test_a_large_tile_leaves_the_tiles_below_it_to_other_tasks():
     assert set(alone["ix"][~alone["open"]]) == set(whole["ix"][whole["z"] == 0])
     below = alone[alone["open"]]
     assert (below["z"] == 1).all() and below.groupby(["tx", "ty"]).ngroups == 4
+
+
+def test_a_task_searches_few_strips_however_many_there_are(spark, monkeypatch):
+    monkeypatch.setattr(strips, "STRIP_ROWS", 50)
+    points = Y.with_root(spark.range(2000).select(
+        F.col("id").alias("ix"), (F.rand(1) * 100).alias("x"), (F.rand(2) * 100).alias("y"))).checkpoint()
+    found = strips.Strips(points, Y.TILE)
+    assert found.dealt(found.placed).count()._jdf.queryExecution().toRdd().getNumPartitions() == 40
+
+
+def test_remaining_points_meet_the_kept_ones_by_broadcast(spark, tmp_path):
+    rng = np.random.default_rng(4)
+    vectors = rng.normal(size=(2500, 64)).astype("f4").tolist()
+    (spark.createDataFrame(list(enumerate(vectors)), "item_id long, embedding array<float>")
+     .write.parquet(str(tmp_path / "vec_items.parquet")))
+    rest = remaining_points_job(spark, str(tmp_path))
+    assert rest.count() == 500
+    assert "BroadcastHashJoin" in rest._jdf.queryExecution().executedPlan().toString()

@@ -126,11 +126,16 @@ class Strips:
         cands = cands.select(_name(tile).alias("t"), F.col("x").cast("double").alias("x"),
                              F.col("y").cast("double").alias("y"), "m", F.col("cid").cast("bigint").alias("cid"))
         cands = cands.withColumn("u", _along("x", "y")).checkpoint(eager=True)
-        strips = max(1, -(-cands.count() // STRIP_ROWS))
-        self.placed = (cands.repartitionByRange(strips, "t", "u").withColumn("strip", F.spark_partition_id())
+        self.number = max(1, -(-cands.count() // STRIP_ROWS))
+        self.placed = (cands.repartitionByRange(self.number, "t", "u").withColumn("strip", F.spark_partition_id())
                        .checkpoint(eager=True))
         self.edges = _Edges(self.placed)
 
+    def dealt(self, rows: DataFrame):
+        """``rows`` grouped by ``strip``, in a task for each strip, about: tasks don't grow with the map."""
+        parts = max(self.number, int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+        return rows.repartition(parts, "strip").groupBy("strip")
+
 
 def _name(tile: list[str]):
     return F.concat_ws("/", *[F.col(t).cast("string") for t in tile])
@@ -148,13 +153,13 @@ def nearest_positions(probes: DataFrame, strips: Strips, k: int) -> DataFrame:
     asked = (probes.select(F.col("pid").cast("string").alias("pid"), name.alias("t"),
                            F.col("px").cast("double").alias("px"), F.col("py").cast("double").alias("py"))
              .withColumn("u", _along("px", "py")).withColumn("strip", home("t", "u")).where("strip >= 0"))
-    by_strip = placed.groupBy("strip")
-    first = (asked.groupBy("strip").cogroup(by_strip).applyInArrow(_search(k, edges), f"{_FOUND}, others array<int>")
+    by_strip = strips.dealt(placed)
+    first = (strips.dealt(asked).cogroup(by_strip).applyInArrow(_search(k, edges), f"{_FOUND}, others array<int>")
              .checkpoint(eager=True))
     beyond = F.size("others") > 0
-    again = (first.where(beyond).select("pid", "t", "px", "py", _along("px", "py").alias("u"),
+    visits = first.where(beyond).select("pid", "t", "px", "py", _along("px", "py").alias("u"),
                                         F.explode("others").alias("strip"))
-             .groupBy("strip").cogroup(by_strip).applyInArrow(_search(k, None), _FOUND))
+    again = strips.dealt(visits).cogroup(by_strip).applyInArrow(_search(k, None), _FOUND)
     merged = (first.where(beyond).select("pid", "nbrs").unionByName(again.select("pid", "nbrs"))
               .groupBy("pid").agg(F.slice(F.sort_array(F.flatten(F.collect_list("nbrs"))), 1, k).alias("nbrs")))
     return first.where(~beyond).select("pid", "nbrs").unionByName(merged)
