@@ -151,3 +151,15 @@ def test_remaining_points_meet_the_kept_ones_by_broadcast(spark, tmp_path):
     rest = remaining_points_job(spark, str(tmp_path))
     assert rest.count() == 500
     assert "BroadcastHashJoin" in rest._jdf.queryExecution().executedPlan().toString()
+
+
+def test_blocks_give_names_of_vectors_instead_of_vectors(spark):
+    items = pa.table({"item_id": [1, 2], "embedding": [[1.0, 0.0], [2.0, 0.0]], "_named": [11, 12]})
+    queries = pa.table({"query_id": [1], "cell_rank": [0], "embedding": [[0.0, 0.0]]})
+    found = blocks._best_of_block(2, 2, "item_id", "embedding", True)(items, queries)
+    assert found.column_names == ["query_id", "cell_rank", "item_id", "dist", "_named"]
+    # A key may repeat, and each row keeps its own vector.
+    rows = spark.createDataFrame([(1, [1.0, 0.0]), (1, [2.0, 0.0]), (2, [3.0, 0.0])], "item_id long, embedding array<float>")
+    asked = spark.createDataFrame([(7, [0.0, 0.0])], "query_id long, embedding array<float>")
+    best = blocks.block_topk(rows, asked, 3, 2, carry_vector=True).orderBy("rank").collect()
+    assert [(r["item_id"], r["dist"], r["embedding"][0]) for r in best] == [(1, 1.0, 1.0), (1, 2.0, 2.0), (2, 3.0, 3.0)]
