@@ -163,3 +163,12 @@ def test_blocks_give_names_of_vectors_instead_of_vectors(spark):
     asked = spark.createDataFrame([(7, [0.0, 0.0])], "query_id long, embedding array<float>")
     best = blocks.block_topk(rows, asked, 3, 2, carry_vector=True).orderBy("rank").collect()
     assert [(r["item_id"], r["dist"], r["embedding"][0]) for r in best] == [(1, 1.0, 1.0), (1, 2.0, 2.0), (2, 3.0, 3.0)]
+
+
+def test_exact_graph_sends_one_list_for_each_row_and_block():
+    rows = pa.table({"item_id": np.arange(20), "embedding": [[float(i), 0.0] for i in range(20)],
+                     "_b": np.arange(20) % 2, "gi": np.zeros(20, int), "gj": np.ones(20, int)})
+    found = G._pair_of_blocks(3, 2, "item_id", "embedding")(rows)
+    assert sorted(found["src"].to_pylist()) == list(range(20))
+    near = dict(zip(found["src"].to_pylist(), found["dst"].to_pylist(), strict=True))
+    assert near[0] == [1, 3, 5] and near[9] == [8, 10, 6]
